@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import journeys, reports
+from waybill.operators import journeys, quality, reports
 from waybill.sources.star import Star
 
 
@@ -129,3 +129,49 @@ def hub_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_transit_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.service_transit_percentiles(_star(spark, folder))
+
+
+# --------------------------------------------------------------------------- quality checks
+
+def orphan_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_carriers(_star(spark, folder))
+
+
+def orphan_scans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_scans(_star(spark, folder))
+
+
+def negative_transit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_transit(_star(spark, folder))
+
+
+def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_mismatch(_star(spark, folder))
+
+
+def duplicate_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_tracking(_star(spark, folder))
+
+
+def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sequence_gaps(_star(spark, folder))
+
+
+def date_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_key_mismatch(_star(spark, folder))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_violations(_star(spark, folder))
+
+
+def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rule_violations(_star(spark, folder))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_violations(_star(spark, folder))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(_star(spark, folder))
