@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill import schema as S
 from waybill.operators import journeys, quality, reports
+from waybill.plans import loads, maintenance, rollup, upsert
+from waybill.plans.store import TableStore, run_folder
+from waybill.sources import conform
 from waybill.sources.star import Star
 
 
@@ -18,6 +22,20 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return Star(spark, folder)
 
 
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, run_folder(spark, job))
+
+
+def _loaded(spark: SparkSession, folder: str, job: str) -> tuple[Star, TableStore]:
+    """Load dimensions and both facts into a fresh store; return the loaded star."""
+    star, store = _star(spark, folder), _store(spark, job)
+    loads.load_dimensions(star, store).collect()
+    with_dims = loads.loaded_star(star, store)
+    loads.load_fact(with_dims, store, "fact_shipment")
+    loads.load_fact(with_dims, store, "fact_scan_event")
+    return loads.loaded_star(star, store), store
+
+
 # --------------------------------------------------------------------------- reports
 
 def daily_facility_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,3 +193,116 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.foreign_key_violations(_star(spark, folder))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the rollup, then report the eight checks; failures are logged, not raised,
+    so the report can be returned (`quality.enforce_gate` raises)."""
+    star, store = _star(spark, folder), _store(spark, "quality_gate")
+    published = rollup.refresh_throughput(star, store)
+    report = quality.quality_report(star, published)
+    rows = quality.enforce_gate(report, raise_on_failure=False)
+    return spark.createDataFrame(rows, report.schema)
+
+
+def rollup_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "rollup_staleness")
+    return quality.rollup_staleness(star, rollup.refresh_throughput(star, store))
+
+
+# --------------------------------------------------------------------------- loads and tables
+
+def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_dimensions(_star(spark, folder), _store(spark, "load_dimensions"))
+
+
+def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "load_shipments")
+    out = loads.load_shipments(star, store)
+    rollup.refresh_throughput(loads.loaded_star(star, store), store)
+    return out
+
+
+def load_scans(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_scans(_star(spark, folder), _store(spark, "load_scans"))
+
+
+def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.rejection_summary(_star(spark, folder))
+
+
+def refresh_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.refresh_throughput(_star(spark, folder), _store(spark, "refresh_throughput"))
+
+
+def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load dimensions and facts, refresh the rollup, gate on the loaded tables.
+
+    Failed checks are logged and returned; `quality.enforce_gate` raises for them.
+    """
+    star, store = _loaded(spark, folder, "nightly_load")
+    published = rollup.refresh_throughput(star, store)
+    report = quality.quality_report(star, published)
+    rows = quality.enforce_gate(report, raise_on_failure=False)
+    return spark.createDataFrame(rows, report.schema)
+
+
+def upsert_shipment_landing(spark: SparkSession, folder: str) -> DataFrame:
+    out = rollup.apply_landing(_star(spark, folder), _store(spark, "upsert_shipment_landing"))
+    return out["applied"]
+
+
+def incremental_throughput_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the rollup, apply the landing files, then refresh only touched facility-days."""
+    star, store = _star(spark, folder), _store(spark, "incremental_throughput_refresh")
+    rollup.refresh_throughput(star, store)
+    applied = rollup.apply_landing(star, store)
+    after = star.with_tables(fact_shipment=applied["parcels"])
+    return rollup.incremental_refresh(after, store, applied["changes"], applied["watermark"])
+
+
+def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return upsert.assign_surrogate_keys(star.table("shipment_landing"),
+                                        star.table("fact_shipment"))
+
+
+def monthly_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.monthly_partitions(_star(spark, folder), "fact_shipment", "2023-01", 36)
+
+
+def unroutable_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.unroutable_rows(_star(spark, folder))
+
+
+def read_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return conform.read_time_range(spark, star.paths["fact_scan_event"], "fact_scan_event",
+                                   "2025-06-01 00:00:00", "2025-07-01 00:00:00")
+
+
+def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    conformed, _ = conform.conform_table(spark.read.parquet(star.paths["fact_shipment"]),
+                                         "fact_shipment")
+    return conformed
+
+
+def drop_months(spark: SparkSession, folder: str) -> DataFrame:
+    _, store = _loaded(spark, folder, "drop_months")
+    return maintenance.drop_months(store, "2023-07-01")
+
+
+def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    _, store = _loaded(spark, folder, "table_sizes")
+    return maintenance.table_sizes(store)
+
+
+def cluster_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "cluster_for_lookup")
+    return maintenance.cluster_for_lookup(store, star.table("fact_shipment"))
+
+
+__all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
+    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "conform", "journeys",
+    "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
