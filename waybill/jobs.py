@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schema as S
-from waybill.operators import journeys, quality, reports
+from waybill.operators import history, journeys, quality, reports
 from waybill.plans import loads, maintenance, rollup, upsert
 from waybill.plans.store import TableStore, run_folder
 from waybill.sources import conform
@@ -303,6 +303,35 @@ def cluster_for_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.cluster_for_lookup(store, star.table("fact_shipment"))
 
 
+# --------------------------------------------------------------------------- dimension history
+
+def facility_history(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "facility_history")
+    store.publish("facility_history", history.facility_history(star))
+    return store.read("facility_history")
+
+
+def service_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "service_level_history")
+    store.publish("service_level_history", history.service_level_history(star))
+    return store.read("service_level_history")
+
+
+def apply_facility_changes(spark: SparkSession, folder: str) -> DataFrame:
+    star, store = _star(spark, folder), _store(spark, "apply_facility_changes")
+    store.publish("dim_facility", history.apply_facility_changes(star))
+    store.publish("facility_changes_rejected", history.rejected_facility_changes(star))
+    return store.read("dim_facility")
+
+
+def utilisation_at_capacity_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    return history.utilisation_at_capacity_in_force(_star(spark, folder))
+
+
+def sla_breaches_as_of_ship_time(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sla_breaches_as_of_ship_time(_star(spark, folder))
+
+
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "conform", "journeys",
+    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
