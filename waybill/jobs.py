@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schema as S
-from waybill.operators import history, journeys, quality, reports
+from waybill.operators import builders, history, journeys, quality, reports
 from waybill.plans import loads, maintenance, rollup, upsert
 from waybill.plans.store import TableStore, run_folder
 from waybill.sources import conform
@@ -332,6 +332,65 @@ def sla_breaches_as_of_ship_time(spark: SparkSession, folder: str) -> DataFrame:
     return history.sla_breaches_as_of_ship_time(_star(spark, folder))
 
 
+# --------------------------------------------------------------------------- builders
+
+def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.calendar_like(_star(spark, folder))
+
+
+def build_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    n = _star(spark, folder).table("dim_facility").count()
+    return builders.build_facilities(spark, n)
+
+
+def build_customers(spark: SparkSession, folder: str) -> DataFrame:
+    n = _star(spark, folder).table("dim_customer").count()
+    return builders.build_customers(spark, n)
+
+
+def expand_by_weight(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.expand_by_weight(_star(spark, folder).table("dim_date"))
+
+
+def weighted_pick(spark: SparkSession, folder: str) -> DataFrame:
+    """One pool day per parcel id of the stored fact, so the work grows with the fact."""
+    star = _star(spark, folder)
+    pool = builders.expand_by_weight(star.table("dim_date"))
+    return builders.weighted_pick(builders.parcel_ids(star), pool)
+
+
+def assign_weighted_category(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return builders.assign_weighted_category(builders.parcel_ids(star), builders.STATUS_SHARES)
+
+
+def assign_skewed_key(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    n = star.table("dim_customer").count()
+    return builders.assign_skewed_key(builders.parcel_ids(star), n)
+
+
+def build_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """As many generated parcels as the stored fact has, over its calendar and dimensions."""
+    star = _star(spark, folder)
+    n = star.table("fact_shipment").count()
+    customers = star.table("dim_customer").count()
+    return builders.build_shipments(spark, n, star.table("dim_date"), star.table("dim_facility"),
+                                    customers)
+
+
+def expand_scans(spark: SparkSession, folder: str) -> DataFrame:
+    return builders.expand_scans(_star(spark, folder).table("fact_shipment"))
+
+
+def generate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate a warehouse the size of the given one, then load, refresh and gate it."""
+    from waybill.plans import generate
+    star = _star(spark, folder)
+    n = star.table("fact_shipment").count()
+    return generate.generate_warehouse(spark, _store(spark, "generate_warehouse"), n)
+
+
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "conform", "history", "journeys",
+    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "builders", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
