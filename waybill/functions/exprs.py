@@ -70,16 +70,19 @@ def rounded_ratio(num: Column | str, den: Column | str, places: int,
     """`round(factor * num / den, places)`, half away from zero, computed exactly.
 
     `num` and `den` must hold whole numbers (counts, or money made whole with
-    `unscaled`). The quotient is formed with integer division on decimal(38,0),
-    so no binary or intermediate-decimal rounding can move a result across a
-    half. NULL when either side is NULL or `den` is 0.
+    `unscaled`). The quotient is floor((2|a|s + |b|) / 2|b|), formed on
+    decimal(38,0) by removing the remainder before dividing, so the division is
+    exact and no binary or intermediate-decimal rounding can move a result
+    across a half. NULL when either side is NULL or `den` is 0.
     """
     a = col(num).cast("decimal(38,0)")
     b = col(den).cast("decimal(38,0)")
     scale = factor * 10**places
-    q = F.call_function("div", F.abs(a) * F.lit(2 * scale) + F.abs(b), F.abs(b) * F.lit(2))
+    x = F.abs(a) * F.lit(2 * scale) + F.abs(b)
+    y = F.abs(b) * F.lit(2)
+    q = ((x - x % y) / y).cast("decimal(38,0)")
     signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
-    out = signed.cast(f"decimal({precision},0)") / F.lit(10**places)
+    out = signed / F.lit(10**places)
     return F.when(b != 0, out.cast(f"decimal({precision},{places})"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schema as S
-from waybill.operators import builders, history, journeys, quality, reports
+from waybill.operators import approx, builders, history, journeys, quality, reports
 from waybill.plans import loads, maintenance, rollup, upsert
 from waybill.plans.store import TableStore, run_folder
 from waybill.sources import conform
@@ -332,6 +332,14 @@ def sla_breaches_as_of_ship_time(spark: SparkSession, folder: str) -> DataFrame:
     return history.sla_breaches_as_of_ship_time(_star(spark, folder))
 
 
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers(_star(spark, folder))
+
+
+def approx_top_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_lanes(_star(spark, folder))
+
+
 # --------------------------------------------------------------------------- builders
 
 def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,5 +400,5 @@ def generate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "builders", "conform", "history", "journeys",
+    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
