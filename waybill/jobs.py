@@ -399,6 +399,38 @@ def generate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_warehouse(spark, _store(spark, "generate_warehouse"), n)
 
 
+# --------------------------------------------------------------------------- streaming
+
+def stream_scan_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import scans
+    return scans.stream_scan_ingest(_star(spark, folder), folder,
+                                    run_folder(spark, "stream_scan_ingest"))
+
+
+def stream_facility_daily_scans(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import scans
+    return scans.stream_facility_daily_scans(_star(spark, folder), folder,
+                                             run_folder(spark, "stream_facility_daily_scans"))
+
+
+def stream_parcel_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import scans
+    return scans.stream_parcel_latest_status(_star(spark, folder), folder,
+                                             run_folder(spark, "stream_parcel_latest_status"))
+
+
+def stream_throughput_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import parcels
+    return parcels.stream_throughput_rollup(_star(spark, folder), folder,
+                                            run_folder(spark, "stream_throughput_rollup"))
+
+
+def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import parcels
+    return parcels.stream_shipment_upsert(_star(spark, folder), folder,
+                                          run_folder(spark, "stream_shipment_upsert"))
+
+
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})

@@ -331,3 +331,20 @@ SELECT dd.day_of_week, dd.is_peak_season, dd.day_name, dd.days,
        {rr('coalesce(pp.parcels, 0)', 'dd.days', 1, 1, 14)} AS avg_per_day
 FROM dd LEFT JOIN pp USING (day_of_week, is_peak_season)
 """
+
+STREAM_FACILITY_DAILY_SCANS_SQL = f"""
+WITH {SCANS}
+SELECT s.facility_key, CAST(s.scanned_at AS DATE) AS scan_date, s.scan_type, f.facility_code,
+       count(*) AS scans, count(DISTINCT s.shipment_id) AS parcels
+FROM scans s LEFT JOIN dim_facility f ON s.facility_key = f.facility_key
+WHERE s.facility_key IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_PARCEL_LATEST_STATUS_SQL = f"""
+WITH {SCANS}
+SELECT shipment_id, arg_max(scan_type, (scan_sequence, scanned_at, scan_id)) AS last_scan_type,
+       arg_max(scanned_at, (scan_sequence, scanned_at, scan_id)) AS last_scanned_at,
+       arg_max_null(facility_key, (scan_sequence, scanned_at, scan_id)) AS last_facility_key,
+       count(*) AS scan_count
+FROM scans GROUP BY shipment_id
+"""

@@ -76,9 +76,14 @@ def assign_surrogate_keys(landing: DataFrame, parcels: DataFrame) -> DataFrame:
     return numbered.select("tracking_number", "shipment_id")
 
 
-def plan_upsert(star: Star, landing: DataFrame | None = None) -> dict[str, DataFrame]:
+def plan_upsert(star: Star, landing: DataFrame | None = None,
+                keys: DataFrame | None = None) -> dict[str, DataFrame]:
     """The upsert as DataFrames: `applied` rows, the `merged` parcel table, `quarantine`,
-    and `changes` (old and new facility-day of every applied parcel)."""
+    and `changes` (old and new facility-day of every applied parcel).
+
+    `keys` (tracking_number, shipment_id) supplies the keys of new parcels; by
+    default they are assigned with `assign_surrogate_keys`.
+    """
     landing = landing if landing is not None else star.table("shipment_landing")
     parcels = star.table("fact_shipment")
     resolved = resolve_landing(star, landing)
@@ -132,7 +137,7 @@ def plan_upsert(star: Star, landing: DataFrame | None = None) -> dict[str, DataF
         "landed_at")
 
     # Inserts: new tracking numbers with every required field present.
-    keys = assign_surrogate_keys(landing, parcels)
+    keys = keys if keys is not None else assign_surrogate_keys(landing, parcels)
     ins = (clear.where((F.col("_matches") == 0) & (F.size(required_missing) == 0))
            .join(keys, "tracking_number"))
     inserted = ins.select(
