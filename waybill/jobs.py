@@ -23,7 +23,7 @@ def _star(spark: SparkSession, folder: str) -> Star:
 
 
 def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, job))
+    return TableStore(spark, run_folder(spark, job), new=True)
 
 
 def _loaded(spark: SparkSession, folder: str, job: str) -> tuple[Star, TableStore]:

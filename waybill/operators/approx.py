@@ -30,8 +30,7 @@ def approx_distinct_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFram
     return (p.join(fac, "origin_facility_key")
             .groupBy("region", month_start("shipped_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("parcels"),
-                 F.approx_count_distinct("customer_key", rsd).alias("approx_customers"))
-            .orderBy("region", "month"))
+                 F.approx_count_distinct("customer_key", rsd).alias("approx_customers")))
 
 
 def approx_top_lanes(star: Star, k: int = 20) -> DataFrame:

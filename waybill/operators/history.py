@@ -87,8 +87,7 @@ def facility_history(star: Star) -> DataFrame:
     fixed = dim.select("facility_key", "facility_code", "country_code")
     return (h.join(fixed, "facility_key")
             .select("facility_key", "facility_code", "facility_name", "facility_type", "city",
-                    "region", "country_code", "capacity_per_day", "valid_from", "valid_to")
-            .orderBy("facility_key", "valid_from"))
+                    "region", "country_code", "capacity_per_day", "valid_from", "valid_to"))
 
 
 def service_level_history(star: Star) -> DataFrame:
@@ -99,8 +98,7 @@ def service_level_history(star: Star) -> DataFrame:
     codes = dim.select("service_key", "service_code")
     return (h.join(codes, "service_key")
             .select("service_key", "service_code", "service_name", "sla_hours", "is_express",
-                    "valid_from", "valid_to")
-            .orderBy("service_key", "valid_from"))
+                    "valid_from", "valid_to"))
 
 
 def apply_facility_changes(star: Star, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -110,8 +108,7 @@ def apply_facility_changes(star: Star, as_of: str = "2026-01-01 00:00:00") -> Da
     latest = h.groupBy("facility_key").agg(F.max("valid_from").alias("valid_from"))
     current = h.join(latest, ["facility_key", "valid_from"])
     return current.select("facility_key", "facility_code", "facility_name", "facility_type",
-                          "city", "region", "country_code", "capacity_per_day"
-                          ).orderBy("facility_key")
+                          "city", "region", "country_code", "capacity_per_day")
 
 
 def rejected_facility_changes(star: Star) -> DataFrame:
@@ -139,7 +136,7 @@ def utilisation_at_capacity_in_force(star: Star) -> DataFrame:
         rounded_ratio("shipments_out", "capacity_in_force", 4, precision=14)
         .alias("utilisation_in_force"),
         (~F.col("capacity_per_day").eqNullSafe(F.col("capacity_in_force"))).alias("changed"),
-    ).orderBy("facility_key", "full_date")
+    )
 
 
 def sla_breaches_as_of_ship_time(star: Star, start="2025-07-01",

@@ -248,7 +248,7 @@ def carrier_scorecard(star: Star) -> DataFrame:
         rounded_ratio("on_time", "delivered", 2, factor=100, precision=7).alias("on_time_pct"),
         rounded_ratio("failed", "parcels", 2, factor=100, precision=7).alias("failed_pct"),
         F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-    ).orderBy("carrier_code", "month")
+    )
 
 
 def lane_on_time_rate(star: Star, start="2025-01-01", end="2026-01-01") -> DataFrame:
@@ -272,8 +272,7 @@ def lane_on_time_rate(star: Star, start="2025-01-01", end="2026-01-01") -> DataF
     )
     return g.select("origin_region", "dest_region", "carrier_code", "delivered", "on_time",
                     rounded_ratio("on_time", "delivered", 2, factor=100, precision=7)
-                    .alias("on_time_pct")).orderBy("origin_region", "dest_region",
-                                                   "carrier_code")
+                    .alias("on_time_pct"))
 
 
 def carrier_exceptions(star: Star, carrier_key: int = 1, start="2025-07-01",
@@ -349,7 +348,7 @@ def customer_monthly_spend(star: Star) -> DataFrame:
         F.col("declared_value").cast("decimal(22,2)").alias("declared_value"),
         rounded_ratio(unscaled("spend", 2), F.col("parcels") * 100, 2, precision=12)
         .alias("avg_cost"),
-    ).orderBy("customer_key", "month")
+    )
 
 
 # --------------------------------------------------------------------------- regions, lanes
@@ -384,7 +383,7 @@ def lane_volume_monthly(star: Star) -> DataFrame:
         (F.col("grams").cast("decimal(20,0)") / F.lit(1000)).cast("decimal(20,3)")
         .alias("weight_kg"),
         F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-    ).orderBy("origin_facility_key", "dest_facility_key", "month")
+    )
 
 
 def volume_by_weekday(star: Star) -> DataFrame:
@@ -400,7 +399,7 @@ def volume_by_weekday(star: Star) -> DataFrame:
     return out.select(
         "day_of_week", "is_peak_season", "day_name", "days", parcels.alias("parcels"),
         rounded_ratio(parcels, "days", 1, precision=14).alias("avg_per_day"),
-    ).orderBy("day_of_week", "is_peak_season")
+    )
 
 
 # --------------------------------------------------------------------------- lookups
@@ -409,7 +408,7 @@ def find_by_tracking(star: Star, tracking_number: str = "TRK000000000101") -> Da
     """Parcels whose tracking number equals the given text exactly."""
     p = distinct_parcels(star.table("fact_shipment")
                          .where(F.col("tracking_number") == tracking_number))
-    return p.orderBy("shipped_at", "shipment_id")
+    return p
 
 
 def parcel_history(star: Star, shipment_id: int = 101) -> DataFrame:

@@ -49,10 +49,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 class TableStore:
     """Versioned tables and their version log under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """`new` marks a root this process has just chosen, so its log starts empty."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list | None = None
+        self._entries: list | None = [] if new else None
 
     @property
     def log_path(self) -> str:

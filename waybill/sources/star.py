@@ -20,6 +20,9 @@ from waybill import schema as S
 SHIPMENT_KEY = ["shipment_id", "shipped_at"]
 SCAN_KEY = ["scan_id", "scanned_at"]
 
+# Verified dimension bounds per (application, path), so each file is checked once per session.
+_BOUND_CHECKS: dict[tuple[str, str, int], bool] = {}
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Session settings every job relies on: UTC wall-clock time and adaptive execution.
@@ -51,6 +54,7 @@ class Star:
         if paths:
             self.paths.update(paths)
         self._frames: dict[str, DataFrame] = {}
+        self._swapped: set[str] = set()
         self._broadcastable: dict[str, bool] = {}
 
     def with_tables(self, **frames: DataFrame) -> "Star":
@@ -58,6 +62,7 @@ class Star:
         other = Star(self.spark, paths=self.paths)
         other.folder = self.folder
         other._frames = {**self._frames, **frames}
+        other._swapped = self._swapped | set(frames)
         other._broadcastable = {k: v for k, v in self._broadcastable.items() if k not in frames}
         return other
 
@@ -77,8 +82,17 @@ class Star:
         if bound is None:
             return df
         if name not in self._broadcastable:
-            # A LIMIT-ed count stops reading once the bound is passed.
-            self._broadcastable[name] = df.limit(bound + 1).count() <= bound
+            key = (self.spark.sparkContext.applicationId, self.paths.get(name, ""), bound)
+            if name in self._swapped or name not in self.paths:
+                key = None
+            if key is None or key not in _BOUND_CHECKS:
+                # A LIMIT-ed count stops reading once the bound is passed.
+                verdict = df.limit(bound + 1).count() <= bound
+                if key is not None:
+                    _BOUND_CHECKS[key] = verdict
+            else:
+                verdict = _BOUND_CHECKS[key]
+            self._broadcastable[name] = verdict
         return F.broadcast(df) if self._broadcastable[name] else df
 
 
