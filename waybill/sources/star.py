@@ -99,9 +99,12 @@ class Star:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose row count is verified to be at most `max_rows`.
 
-    Use for small derived tables (version histories, one-row totals). Over the
-    bound, the side is returned unhinted and Spark chooses a shuffle join.
+    Use for small derived tables (version histories, sketches, one-row totals).
+    The side is cached before it is counted, so the join reuses what the check
+    computed instead of deriving it again. Over the bound, the side is returned
+    unhinted and Spark chooses a shuffle join.
     """
+    df = df.cache()
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
