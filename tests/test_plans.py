@@ -28,6 +28,8 @@ CASES = [
     ("assign_surrogate_keys", Q.ASSIGN_SURROGATE_KEYS_SQL),
     ("build_calendar", Q.BUILD_CALENDAR_SQL),
     ("expand_by_weight", Q.EXPAND_BY_WEIGHT_SQL),
+    ("nightly_load", Q.NIGHTLY_LOAD_SQL),
+    ("drop_months", Q.DROP_MONTHS_SQL),
 ]
 
 

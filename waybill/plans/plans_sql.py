@@ -119,3 +119,28 @@ o AS (SELECT *, coalesce(sum(w) OVER (ORDER BY full_date ROWS BETWEEN UNBOUNDED
 s AS (SELECT off, date_key, unnest(range(1, w + 1)) AS i FROM o)
 SELECT CAST(off + i AS BIGINT) AS slot, date_key FROM s
 """
+
+
+def _over_loaded(sql: str) -> str:
+    """Run a query written against the raw facts over the rows the loads would store."""
+    body = sql.replace("fact_shipment", "loaded_shipment").replace("fact_scan_event",
+                                                                     "loaded_scan")
+    return (f"WITH loaded_shipment AS (SELECT * EXCLUDE (ship_month) FROM ({LOAD_SHIPMENTS_SQL})), "
+            f"loaded_scan AS (SELECT * EXCLUDE (scan_month) FROM ({LOAD_SCANS_SQL})) "
+            f"SELECT * FROM ({body})")
+
+
+def _nightly_gate() -> str:
+    from waybill.operators.quality_sql import QUALITY_GATE_SQL
+    return _over_loaded(QUALITY_GATE_SQL)
+
+
+NIGHTLY_LOAD_SQL = _nightly_gate()
+
+DROP_MONTHS_SQL = f"""
+SELECT 'fact_shipment' AS table_name, ship_month AS month, count(*) AS rows_removed
+FROM ({LOAD_SHIPMENTS_SQL}) WHERE ship_month < DATE '2023-07-01' GROUP BY ALL
+UNION ALL
+SELECT 'fact_scan_event', scan_month, count(*) FROM ({LOAD_SCANS_SQL})
+WHERE scan_month < DATE '2023-07-01' GROUP BY ALL
+"""
