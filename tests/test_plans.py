@@ -30,6 +30,9 @@ CASES = [
     ("expand_by_weight", Q.EXPAND_BY_WEIGHT_SQL),
     ("nightly_load", Q.NIGHTLY_LOAD_SQL),
     ("drop_months", Q.DROP_MONTHS_SQL),
+    ("upsert_shipment_landing", Q.UPSERT_SHIPMENT_LANDING_SQL),
+    ("incremental_throughput_refresh", Q.INCREMENTAL_THROUGHPUT_REFRESH_SQL),
+    ("stream_shipment_upsert", Q.UPSERT_SHIPMENT_LANDING_SQL),
 ]
 
 

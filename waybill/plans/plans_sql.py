@@ -144,3 +144,89 @@ UNION ALL
 SELECT 'fact_scan_event', scan_month, count(*) FROM ({LOAD_SCANS_SQL})
 WHERE scan_month < DATE '2023-07-01' GROUP BY ALL
 """
+
+_CODE = "upper(trim({}))"
+
+UPSERT_CTES = f"""
+l AS (SELECT DISTINCT * FROM shipment_landing),
+r AS (SELECT l.*, c.carrier_key, s.service_key, o.facility_key AS origin_facility_key,
+             d.facility_key AS dest_facility_key, cu.customer_key
+      FROM l
+      LEFT JOIN dim_carrier c ON upper(trim(l.carrier_code)) = upper(trim(c.carrier_code))
+      LEFT JOIN dim_service_level s ON upper(trim(l.service_code)) = upper(trim(s.service_code))
+      LEFT JOIN dim_facility o ON upper(trim(l.origin_facility_code)) = upper(trim(o.facility_code))
+      LEFT JOIN dim_facility d ON upper(trim(l.dest_facility_code)) = upper(trim(d.facility_code))
+      LEFT JOIN dim_customer cu ON upper(trim(l.customer_code)) = upper(trim(cu.customer_code))),
+v AS (SELECT * FROM r WHERE carrier_key IS NOT NULL AND service_key IS NOT NULL
+        AND origin_facility_key IS NOT NULL AND dest_facility_key IS NOT NULL
+        AND customer_key IS NOT NULL
+        AND coalesce(status IN ('delivered', 'in_transit', 'delayed', 'lost', 'returned'), FALSE)),
+top AS (SELECT * FROM v QUALIFY rank() OVER (PARTITION BY tracking_number
+                                             ORDER BY landed_at DESC, batch_id DESC) = 1),
+single AS (SELECT * FROM top WHERE tracking_number IN
+           (SELECT tracking_number FROM top GROUP BY tracking_number HAVING count(*) = 1)),
+stored AS (SELECT DISTINCT * FROM fact_shipment),
+matches AS (SELECT tracking_number, count(*) AS n FROM stored GROUP BY tracking_number),
+newkeys AS (SELECT tracking_number,
+                   (SELECT max(shipment_id) FROM fact_shipment)
+                   + row_number() OVER (ORDER BY first_at, tracking_number) AS shipment_id
+            FROM (SELECT tracking_number, min(shipped_at) AS first_at FROM shipment_landing
+                  WHERE tracking_number NOT IN (SELECT tracking_number FROM fact_shipment)
+                  GROUP BY tracking_number)),
+upd AS (SELECT w.tracking_number, 'update' AS action, s.shipment_id,
+               coalesce(w.shipped_at, s.shipped_at) AS shipped_at,
+               coalesce(w.delivered_at, s.delivered_at) AS delivered_at,
+               coalesce(w.carrier_key, s.carrier_key) AS carrier_key,
+               coalesce(w.origin_facility_key, s.origin_facility_key) AS origin_facility_key,
+               coalesce(w.dest_facility_key, s.dest_facility_key) AS dest_facility_key,
+               coalesce(w.service_key, s.service_key) AS service_key,
+               coalesce(w.customer_key, s.customer_key) AS customer_key,
+               coalesce(w.weight_grams, s.weight_grams) AS weight_grams,
+               coalesce(w.declared_value, s.declared_value) AS declared_value,
+               coalesce(w.shipping_cost, s.shipping_cost) AS shipping_cost,
+               coalesce(w.zone_count, s.zone_count) AS zone_count,
+               coalesce(w.status, s.status) AS status,
+               s.shipped_at AS old_shipped_at
+        FROM single w JOIN stored s ON s.tracking_number = w.tracking_number
+        WHERE w.tracking_number IN (SELECT tracking_number FROM matches WHERE n = 1)),
+ins AS (SELECT w.tracking_number, 'insert' AS action, k.shipment_id, w.shipped_at,
+               w.delivered_at, w.carrier_key, w.origin_facility_key, w.dest_facility_key,
+               w.service_key, w.customer_key, w.weight_grams, w.declared_value,
+               w.shipping_cost, w.zone_count, w.status,
+               CAST(NULL AS TIMESTAMP) AS old_shipped_at
+        FROM single w JOIN newkeys k USING (tracking_number)
+        WHERE w.tracking_number NOT IN (SELECT tracking_number FROM matches)
+          AND w.status IS NOT NULL AND w.weight_grams IS NOT NULL
+          AND w.declared_value IS NOT NULL AND w.zone_count IS NOT NULL),
+applied AS (SELECT tracking_number, action, CAST(shipment_id AS BIGINT) AS shipment_id,
+                   shipped_at, delivered_at,
+                   CAST(strftime(shipped_at, '%Y%m%d') AS INTEGER) AS date_key, carrier_key,
+                   origin_facility_key, dest_facility_key, service_key, customer_key,
+                   weight_grams, declared_value, shipping_cost, zone_count, status,
+                   old_shipped_at
+            FROM (SELECT * FROM upd UNION ALL SELECT * FROM ins))"""
+
+UPSERT_SHIPMENT_LANDING_SQL = f"""
+WITH {UPSERT_CTES}
+SELECT * EXCLUDE (old_shipped_at) FROM applied
+"""
+
+_MERGED = f"""
+{UPSERT_CTES},
+merged AS (
+  SELECT * FROM fact_shipment f WHERE NOT EXISTS (
+    SELECT 1 FROM applied a WHERE a.action = 'update' AND a.shipment_id = f.shipment_id
+      AND a.old_shipped_at = f.shipped_at)
+  UNION ALL
+  SELECT shipment_id, tracking_number, shipped_at, delivered_at, date_key, carrier_key,
+         origin_facility_key, dest_facility_key, service_key, customer_key, weight_grams,
+         declared_value, shipping_cost, zone_count, status FROM applied)"""
+
+
+def _incremental() -> str:
+    from waybill.operators.reports_sql import ROLLUP_CTE
+    return (f"WITH {_MERGED}, parcels AS (SELECT DISTINCT * FROM merged), {ROLLUP_CTE} "
+            "SELECT * FROM rollup")
+
+
+INCREMENTAL_THROUGHPUT_REFRESH_SQL = _incremental()
