@@ -138,3 +138,47 @@ def test_load_rerun_replaces_rather_than_appends(spark):
     a = loads.load_fact(star, store, "fact_scan_event").count()
     b = loads.load_fact(star, store, "fact_scan_event").count()
     assert a == b
+
+
+def test_load_dimensions_rejects_planted_defects(spark):
+    # Made-up defective dimension rows, added to real rows for this test.
+    from pyspark.sql import functions as F
+
+    from waybill import schema as S
+    from waybill.plans import plans_sql
+
+    src = Star(spark, data_dir("sf0.001"))
+    folder = tempfile.mkdtemp(prefix="waybill-dims-")
+    carriers = src.table("dim_carrier")
+    extra = spark.createDataFrame(
+        [(11, "ZZ1", "Zed", "teleport", True),             # transport mode not allowed
+         (12, "ZZ2", None, "road", True),                  # NULL name
+         (13, "ZZ3", "Dup code A", "air", True),
+         (14, "ZZ3", "Dup code B", "air", True)],          # code shared by two rows
+        S.DIM_CARRIER)
+    (carriers.unionByName(carriers.limit(2)).unionByName(extra).drop("is_active")
+     .write.parquet(f"{folder}/dim_carrier.parquet"))
+    for t in ("dim_date", "dim_facility", "dim_service_level", "dim_customer"):
+        src.table(t).write.parquet(f"{folder}/{t}.parquet")
+    star = Star(spark, folder)
+    store = _store(spark)
+    got = loads.load_dimensions(star, store)
+    assert_same_rows(got, folder, plans_sql.LOAD_DIMENSIONS_SQL)
+    stored = store.read("dim_carrier")
+    assert stored.where(F.col("is_active").isNull() | ~F.col("is_active")).count() == 0
+    rejected = {r.carrier_code for r in store.read("dim_carrier_rejected").collect()}
+    assert {"ZZ1", "ZZ2", "ZZ3"} <= rejected
+
+
+def test_generated_warehouse_passes_the_gate_with_a_peak_near_double(spark):
+    from waybill.plans import generate
+
+    store = _store(spark)
+    report = generate.generate_warehouse(spark, store, n_parcels=60000)
+    rows = {r.check_name: r for r in report.collect()}
+    assert all(r.passed for r in rows.values()), rows
+    daily = (store.read("daily_facility_throughput").groupBy("full_date", "is_peak_season")
+             .agg(F.sum("shipments_out").alias("n")).groupBy("is_peak_season")
+             .agg(F.avg("n").alias("mean")).collect())
+    means = {r.is_peak_season: r["mean"] for r in daily}
+    assert 1.8 <= means[True] / means[False] <= 2.2, means

@@ -230,3 +230,34 @@ def _incremental() -> str:
 
 
 INCREMENTAL_THROUGHPUT_REFRESH_SQL = _incremental()
+
+_DIM_CHECKS = {
+    "dim_date": ("date_key", "full_date",
+                 "quarter BETWEEN 1 AND 4 AND month BETWEEN 1 AND 12 "
+                 "AND day_of_month BETWEEN 1 AND 31 AND day_of_week BETWEEN 0 AND 6"),
+    "dim_carrier": ("carrier_key", "carrier_code",
+                    "transport_mode IN ('road', 'air', 'rail', 'sea')"),
+    "dim_facility": ("facility_key", "facility_code",
+                     "facility_type IN ('sort_center', 'delivery_station', 'hub', 'depot') "
+                     "AND capacity_per_day > 0 AND length(country_code) = 2"),
+    "dim_service_level": ("service_key", "service_code", "sla_hours > 0"),
+    "dim_customer": ("customer_key", "customer_code",
+                     "segment IN ('enterprise', 'mid_market', 'sme', 'marketplace') "
+                     "AND length(country_code) = 2"),
+}
+
+
+def _dimension_load(table: str, key: str, code: str, rules: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {table}) AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d
+        WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT * FROM {table}) x
+                          WHERE x IS DISTINCT FROM d AND (x.{key} = d.{key} OR x.{code} = d.{code}))
+          AND COLUMNS(*) IS NOT NULL AND coalesce({rules}, TRUE)) AS rows_written,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows"""
+
+
+LOAD_DIMENSIONS_SQL = (
+    "SELECT table_name, rows_read, rows_written, distinct_rows - rows_written AS rows_rejected "
+    "FROM (" + " UNION ALL ".join(_dimension_load(t, *v) for t, v in _DIM_CHECKS.items()) + ")")
