@@ -56,3 +56,18 @@ def test_time_range_reads_only_overlapping_months(spark):
     assert "PartitionFilters: [" in plan and "scan_month" in plan.split("PartitionFilters: [")[1]
     files = {r[0] for r in df.selectExpr("input_file_name()").distinct().collect()}
     assert files and all("scan_month=2025-06-01" in f for f in files)
+
+
+def test_reports_over_loaded_facts_skip_deduplication(spark):
+    from waybill.operators import reports
+    from waybill.plans import loads as L
+
+    star = Star(spark, data_dir("sf0.001"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="waybill-store-"))
+    L.load_fact(star, store, "fact_shipment")
+    loaded = L.loaded_star(star, store)
+    fast = reports.daily_facility_throughput(loaded)
+    forced = reports.daily_facility_throughput(
+        star.with_tables(fact_shipment=loaded.table("fact_shipment")))
+    assert fast.exceptAll(forced).count() == 0 and forced.exceptAll(fast).count() == 0
+    assert _plan(fast).count("Exchange") < _plan(forced).count("Exchange")

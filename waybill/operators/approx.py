@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.exprs import month_start
-from waybill.sources.star import Star, distinct_parcels
+from waybill.sources.star import Star
 
 DISTINCT_RSD = 0.01
 
@@ -22,7 +22,7 @@ def approx_distinct_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFram
     The parcel count is exact; the merchant estimate has a relative standard
     error of `rsd`, so the allowed 5% is five standard errors at the default.
     """
-    p = distinct_parcels(star.table("fact_shipment").where(F.col("customer_key").isNotNull())
+    p = star.parcels_once(star.table("fact_shipment").where(F.col("customer_key").isNotNull())
                          .select("shipment_id", "shipped_at", "customer_key",
                                  "origin_facility_key"))
     fac = star.dim("dim_facility").select(F.col("facility_key").alias("origin_facility_key"),
@@ -41,7 +41,7 @@ def approx_top_lanes(star: Star, k: int = 20) -> DataFrame:
     one pass and fixed memory; the reported counts therefore carry no error,
     which is inside any sketch's allowance.
     """
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "origin_facility_key",
                                  "dest_facility_key"))
     lanes = (p.groupBy("origin_facility_key", "dest_facility_key")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exprs import exceeds_hours, in_range, rounded_ratio, ts
 from waybill.operators.reports import daily_facility_throughput
-from waybill.sources.star import Star, bounded_broadcast, distinct_parcels
+from waybill.sources.star import Star, bounded_broadcast
 
 HISTORY_START = "2023-01-01 00:00:00"
 MAX_BROADCAST_VERSIONS = 5_000_000
@@ -143,7 +143,7 @@ def sla_breaches_as_of_ship_time(star: Star, start="2025-07-01",
                                  end="2025-10-01") -> DataFrame:
     """Late parcels per carrier, judged against today's SLA and the SLA in force at
     ship time."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .where(F.col("delivered_at").isNotNull()
                                 & in_range("shipped_at", start, end))
                          .select("shipment_id", "shipped_at", "delivered_at", "carrier_key",

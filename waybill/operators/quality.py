@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill import schema as S
 from waybill.functions.exprs import MICROS_PER_SECOND, day_key, micros_between
-from waybill.sources.star import Star, distinct_parcels, distinct_scans
+from waybill.sources.star import Star
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +31,14 @@ def _row_ref(table: str) -> list:
 
 def _distinct(star: Star, table: str) -> DataFrame:
     df = star.table(table)
-    return distinct_parcels(df) if table == "fact_shipment" else distinct_scans(df)
+    return star.parcels_once(df) if table == "fact_shipment" else star.scans_once(df)
 
 
 # --------------------------------------------------------------------------- the eight checks
 
 def orphan_carriers(star: Star) -> DataFrame:
     """Parcels whose carrier key has no carrier dimension row (inactive carriers are fine)."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "carrier_key"))
     return p.join(star.dim("dim_carrier").select("carrier_key"), "carrier_key", "left_anti") \
         .select("shipment_id", "shipped_at", "carrier_key")
@@ -50,7 +50,7 @@ def orphan_scans(star: Star) -> DataFrame:
     A fact-to-fact anti-join: both sides shuffle on shipment_id; adaptive
     execution splits a skewed shipment_id on the scan side.
     """
-    s = distinct_scans(star.table("fact_scan_event")
+    s = star.scans_once(star.table("fact_scan_event")
                        .select("scan_id", "scanned_at", "shipment_id"))
     ids = star.table("fact_shipment").select("shipment_id")
     return s.join(ids, "shipment_id", "left_anti").select("scan_id", "scanned_at", "shipment_id")
@@ -58,7 +58,7 @@ def orphan_scans(star: Star) -> DataFrame:
 
 def negative_transit(star: Star) -> DataFrame:
     """Parcels delivered strictly before they were shipped."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .where(F.col("delivered_at") < F.col("shipped_at"))
                          .select("shipment_id", "shipped_at", "delivered_at"))
     secs = F.call_function("div", micros_between("shipped_at", "delivered_at"),
@@ -71,7 +71,7 @@ def status_mismatch(star: Star) -> DataFrame:
     status, at = F.col("status"), F.col("delivered_at")
     problem = (F.when((status == "delivered") & at.isNull(), F.lit("delivered_without_time"))
                .when((status == "in_transit") & at.isNotNull(), F.lit("in_transit_with_time")))
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "status", "delivered_at")
                          .where(problem.isNotNull()))
     return p.select("shipment_id", "shipped_at", "status", "delivered_at", problem.alias("problem"))
@@ -79,7 +79,7 @@ def status_mismatch(star: Star) -> DataFrame:
 
 def duplicate_tracking(star: Star) -> DataFrame:
     """Tracking numbers carried by two or more distinct parcels, across all months."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "tracking_number"))
     return (p.groupBy("tracking_number").agg(F.count(F.lit(1)).alias("parcels"))
             .where(F.col("parcels") > 1))
@@ -91,7 +91,7 @@ def sequence_gaps(star: Star, sample_mod: int = 997, strict: bool = False) -> Da
     Whole parcels are sampled by `shipment_id % sample_mod == 0`. With `strict`,
     repeated sequence numbers (1, 1, 3) are violations too.
     """
-    s = distinct_scans(star.table("fact_scan_event")
+    s = star.scans_once(star.table("fact_scan_event")
                        .where(F.col("shipment_id") % sample_mod == 0)
                        .select("scan_id", "scanned_at", "shipment_id", "scan_sequence"))
     g = s.groupBy("shipment_id").agg(
@@ -108,7 +108,7 @@ def sequence_gaps(star: Star, sample_mod: int = 997, strict: bool = False) -> Da
 def date_key_mismatch(star: Star) -> DataFrame:
     """Parcels whose stored day key differs from the UTC day of their ship time."""
     expected = day_key("shipped_at")
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "date_key")
                          .where(~F.col("date_key").eqNullSafe(expected)))
     return p.select("shipment_id", "shipped_at", "date_key", expected.alias("expected_date_key"))
@@ -122,7 +122,7 @@ def rollup_staleness(star: Star, rollup: DataFrame, strict: bool = False,
     `strict`, the row is also returned when the published rows and a fresh
     rollup (`fresh`) differ as multisets.
     """
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .select("shipment_id", "shipped_at", "origin_facility_key",
                                  "date_key"))
     pairs = (p.join(star.dim("dim_date").select("date_key", "full_date"), "date_key")

@@ -24,7 +24,7 @@ from waybill.functions.exprs import (
     rounded_ratio,
     unscaled,
 )
-from waybill.sources.star import Star, distinct_parcels, distinct_scans
+from waybill.sources.star import Star
 
 FAILED_STATUSES = ("lost", "returned")
 
@@ -35,7 +35,7 @@ def _parcels(star: Star, *cols: str, where=None) -> DataFrame:
     if where is not None:
         df = df.where(where)
     keep = list(dict.fromkeys(["shipment_id", "shipped_at", *cols]))
-    return distinct_parcels(df.select(*keep))
+    return star.parcels_once(df.select(*keep))
 
 
 # --------------------------------------------------------------------------- rollup
@@ -278,7 +278,7 @@ def lane_on_time_rate(star: Star, start="2025-01-01", end="2026-01-01") -> DataF
 def carrier_exceptions(star: Star, carrier_key: int = 1, start="2025-07-01",
                        end="2025-10-01") -> DataFrame:
     """A carrier's parcels in a time range whose status is anything but 'delivered'."""
-    p = distinct_parcels(star.table("fact_shipment").where(
+    p = star.parcels_once(star.table("fact_shipment").where(
         (F.col("carrier_key") == carrier_key) & in_range("shipped_at", start, end)
         & (F.col("status") != "delivered")))
     return p.orderBy("shipped_at", "shipment_id")
@@ -327,7 +327,7 @@ def customer_totals(star: Star, customer_key: int = 17) -> DataFrame:
 def customer_recent_shipments(star: Star, customer_key: int = 17,
                               limit: int | None = None) -> DataFrame:
     """One merchant's parcels, newest first, as whole parcel rows."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .where(F.col("customer_key") == customer_key))
     out = p.orderBy(F.col("shipped_at").desc(), "shipment_id")
     return out.limit(limit) if limit is not None else out
@@ -406,14 +406,14 @@ def volume_by_weekday(star: Star) -> DataFrame:
 
 def find_by_tracking(star: Star, tracking_number: str = "TRK000000000101") -> DataFrame:
     """Parcels whose tracking number equals the given text exactly."""
-    p = distinct_parcels(star.table("fact_shipment")
+    p = star.parcels_once(star.table("fact_shipment")
                          .where(F.col("tracking_number") == tracking_number))
     return p
 
 
 def parcel_history(star: Star, shipment_id: int = 101) -> DataFrame:
     """One parcel's tracking scans in sequence order."""
-    s = distinct_scans(star.table("fact_scan_event")
+    s = star.scans_once(star.table("fact_scan_event")
                        .where(F.col("shipment_id") == shipment_id))
     return (s.orderBy("scan_sequence", "scanned_at", "scan_id")
             .select("scan_sequence", "scan_type", "scanned_at"))

@@ -106,15 +106,24 @@ def load_dimensions(star: Star, store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+UNIQUE_NOTE = "unique"
+
+
 def loaded_star(star: Star, store: TableStore) -> Star:
-    """The star with every table the store holds swapped in for the given files."""
-    frames = {}
+    """The star with every table the store holds swapped in for the given files.
+
+    Facts published by the loads are unique on their primary key, so reports
+    over this star skip the de-duplication shuffle for them.
+    """
+    frames, unique = {}, []
     for table in S.SCHEMAS:
         if store.has(table):
             schema = S.SCHEMAS[table]
             df = store.read(table)
             frames[table] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return star.with_tables(**frames)
+            if table in S.MONTHLY and store.note(table) == UNIQUE_NOTE:
+                unique.append(table)
+    return star.with_tables(unique=unique, **frames)
 
 
 # --------------------------------------------------------------------------- facts
@@ -129,7 +138,11 @@ def load_fact(star: Star, store: TableStore, table: str) -> DataFrame:
     tagged = tagged.checkpoint(eager=True)
     month_col = S.MONTHLY[table][1]
     good = _with_month(accepted(tagged), table)
-    store.publish(table, good.repartition(month_col), partition_by=[month_col])
+    # Range partitions on (month, id): balanced tasks that each write one or two months,
+    # rather than one task per month.
+    ident = S.FACT_ID_TIME[table][0]
+    laid = good.repartitionByRange(month_col, ident)
+    store.publish(table, laid, partition_by=[month_col], note=UNIQUE_NOTE)
     store.publish(f"{table}_rejected", rejected(tagged))
     return store.read(table)
 

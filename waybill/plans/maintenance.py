@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from waybill import schema as S
 from waybill.functions.exprs import month_start, pretty_size
 from waybill.plans.store import TableStore
-from waybill.sources.star import Star, distinct_parcels, distinct_scans
+from waybill.sources.star import Star
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:
@@ -81,7 +81,7 @@ def unroutable_rows(star: Star) -> DataFrame:
         t = F.col(time_col)
         df = star.table(table).where((t < F.lit(lo).cast("timestamp_ntz"))
                                      | (t >= F.lit(hi).cast("timestamp_ntz")))
-        df = distinct_parcels(df) if table == "fact_shipment" else distinct_scans(df)
+        df = star.parcels_once(df) if table == "fact_shipment" else star.scans_once(df)
         parts.append(df.select(F.lit(table).alias("table_name"), F.col(ident).alias("row_id"),
                                t.alias("row_time")))
     return reduce(DataFrame.unionByName, parts)

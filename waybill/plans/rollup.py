@@ -33,8 +33,8 @@ def apply_landing(star: Star, store: TableStore) -> dict[str, DataFrame]:
     changes = plan["changes"].checkpoint(eager=True)
     mark = changes.agg(F.max("landed_at")).first()[0]
     note = mark.isoformat(sep=" ") if mark is not None else store.note("shipment_changes")
-    store.publish("fact_shipment", with_ship_month(plan["merged"]).repartition("ship_month"),
-                  partition_by=["ship_month"], note=note)
+    merged = with_ship_month(plan["merged"]).repartitionByRange("ship_month", "shipment_id")
+    store.publish("fact_shipment", merged, partition_by=["ship_month"], note=note)
     store.publish("shipment_applied", plan["applied"], note=note)
     store.publish("shipment_landing_rejected", plan["quarantine"], note=note)
     store.publish("shipment_changes", changes, note=note)

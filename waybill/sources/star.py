@@ -54,14 +54,20 @@ class Star:
         if paths:
             self.paths.update(paths)
         self._frames: dict[str, DataFrame] = {}
+        self._unique: set[str] = set()
         self._swapped: set[str] = set()
         self._broadcastable: dict[str, bool] = {}
 
-    def with_tables(self, **frames: DataFrame) -> "Star":
-        """A copy of this star in which some tables are replaced by given DataFrames."""
+    def with_tables(self, unique=(), **frames: DataFrame) -> "Star":
+        """A copy of this star in which some tables are replaced by given DataFrames.
+
+        `unique` names replaced facts already unique on their primary key (as the
+        loads store them), so reports over them skip the de-duplication shuffle.
+        """
         other = Star(self.spark, paths=self.paths)
         other.folder = self.folder
         other._frames = {**self._frames, **frames}
+        other._unique = (self._unique - set(frames)) | set(unique)
         other._swapped = self._swapped | set(frames)
         other._broadcastable = {k: v for k, v in self._broadcastable.items() if k not in frames}
         return other
@@ -96,6 +102,15 @@ class Star:
         return F.broadcast(df) if self._broadcastable[name] else df
 
 
+    def parcels_once(self, df: DataFrame) -> DataFrame:
+        """Parcels with repeated keys kept once; free when the stored fact is already unique."""
+        return df if "fact_shipment" in self._unique else distinct_parcels(df)
+
+    def scans_once(self, df: DataFrame) -> DataFrame:
+        """Scans with repeated keys kept once; free when the stored fact is already unique."""
+        return df if "fact_scan_event" in self._unique else distinct_scans(df)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose row count is verified to be at most `max_rows`.
 
