@@ -27,6 +27,7 @@ CASES = [
     ("find_by_tracking", Q.FIND_BY_TRACKING_SQL),
     ("customer_monthly_spend", Q.CUSTOMER_MONTHLY_SPEND_SQL),
     ("carrier_scorecard", Q.CARRIER_SCORECARD_SQL),
+    ("customer_sla_breaches", Q.CUSTOMER_SLA_BREACHES_SQL),
     ("service_transit_percentiles", Q.SERVICE_TRANSIT_PERCENTILES_SQL),
     ("hub_hourly_load", Q.HUB_HOURLY_LOAD_SQL),
     ("lane_volume_monthly", Q.LANE_VOLUME_MONTHLY_SQL),

@@ -99,6 +99,10 @@ def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_monthly_spend(_star(spark, folder))
 
 
+def customer_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_sla_breaches(_star(spark, folder))
+
+
 def carrier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.carrier_scorecard(_star(spark, folder))
 

@@ -351,6 +351,28 @@ def customer_monthly_spend(star: Star) -> DataFrame:
     )
 
 
+def customer_sla_breaches(star: Star) -> DataFrame:
+    """Per merchant and ship month: delivered parcels, those late against their service
+    level, and the breach rate, for account reviews.
+
+    Delivered means status 'delivered' with a delivery time; a breach is transit
+    strictly above the service level's hours.
+    """
+    p = _parcels(star, "delivered_at", "customer_key", "service_key",
+                 where=(F.col("status") == "delivered") & F.col("delivered_at").isNotNull()
+                 & F.col("customer_key").isNotNull())
+    cust = star.dim("dim_customer").select("customer_key", "customer_code")
+    s = star.dim("dim_service_level").select("service_key", "sla_hours")
+    g = (p.join(s, "service_key").groupBy("customer_key", month_start("shipped_at").alias("month"))
+         .agg(F.count(F.lit(1)).alias("delivered"),
+              F.count_if(exceeds_hours("shipped_at", "delivered_at", "sla_hours"))
+              .alias("sla_breaches")))
+    return g.join(cust, "customer_key").select(
+        "customer_key", "month", "customer_code", "delivered", "sla_breaches",
+        rounded_ratio("sla_breaches", "delivered", 2, factor=100, precision=7)
+        .alias("breach_pct"))
+
+
 # --------------------------------------------------------------------------- regions, lanes
 
 def regional_revenue_direct(star: Star, year: int = 2025) -> DataFrame:

@@ -348,3 +348,16 @@ SELECT shipment_id, arg_max(scan_type, (scan_sequence, scanned_at, scan_id)) AS
        count(*) AS scan_count
 FROM scans GROUP BY shipment_id
 """
+
+CUSTOMER_SLA_BREACHES_SQL = f"""
+WITH {PARCELS},
+j AS (SELECT p.customer_key, CAST(date_trunc('month', p.shipped_at) AS DATE) AS month,
+             {TRANSIT_US} > s.sla_hours * 3600000000::BIGINT AS late
+      FROM parcels p JOIN dim_service_level s ON p.service_key = s.service_key
+      WHERE p.status = 'delivered' AND p.delivered_at IS NOT NULL AND p.customer_key IS NOT NULL)
+SELECT j.customer_key, j.month, c.customer_code, count(*) AS delivered,
+       count(*) FILTER (WHERE late) AS sla_breaches,
+       {rr('count(*) FILTER (WHERE late)', 'count(*)', 2, 100, 7)} AS breach_pct
+FROM j JOIN dim_customer c ON j.customer_key = c.customer_key
+GROUP BY j.customer_key, j.month, c.customer_code
+"""
