@@ -25,9 +25,8 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        folder = session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "ckpt")
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

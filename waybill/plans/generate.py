@@ -10,12 +10,11 @@ from waybill.plans.store import TableStore
 from waybill.sources.star import Star
 
 
-def generate_warehouse(spark: SparkSession, store: TableStore, n_parcels: int,
-                       n_facilities: int = 60, n_customers: int = 5000, seed: int = 42,
-                       start: str = "2023-01-01", end: str = "2025-12-31",
-                       fail_on_gate: bool = False) -> DataFrame:
-    """Build calendar, dimensions, parcels and scans, write them as landing files, then
-    load, refresh and gate them exactly as real data. Returns the gate's report."""
+def write_generated(spark: SparkSession, folder: str, n_parcels: int, n_facilities: int = 60,
+                    n_customers: int = 5000, seed: int = 42, start: str = "2023-01-01",
+                    end: str = "2025-12-31") -> Star:
+    """Build calendar, dimensions, parcels and scans and write them as `<folder>/<table>.parquet`
+    landing files; returns the star over them."""
     calendar = builders.build_calendar(spark, start, end)
     facilities = builders.build_facilities(spark, n_facilities, seed)
     tables = {
@@ -25,16 +24,18 @@ def generate_warehouse(spark: SparkSession, store: TableStore, n_parcels: int,
         "dim_facility": facilities,
         "dim_customer": builders.build_customers(spark, n_customers, seed),
     }
-    landing = f"{store.root}/landing"
     for name, df in tables.items():
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{landing}/{name}.parquet")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     parcels = builders.build_shipments(spark, n_parcels, calendar, facilities, n_customers, seed)
-    parcels.write.mode("errorifexists").parquet(f"{landing}/fact_shipment.parquet")
-    written = spark.read.parquet(f"{landing}/fact_shipment.parquet")
+    parcels.write.mode("errorifexists").parquet(f"{folder}/fact_shipment.parquet")
+    written = spark.read.parquet(f"{folder}/fact_shipment.parquet")
     builders.expand_scans(written, n_facilities, seed).write.mode("errorifexists") \
-        .parquet(f"{landing}/fact_scan_event.parquet")
+        .parquet(f"{folder}/fact_scan_event.parquet")
+    return Star(spark, folder)
+
 
-    given = Star(spark, landing)
+def load_and_gate(given: Star, store: TableStore, fail_on_gate: bool = False) -> DataFrame:
+    """Load dimensions and facts, publish the rollup and return the gate's report."""
     loads.load_dimensions(given, store).collect()
     with_dims = loads.loaded_star(given, store)
     loads.load_fact(with_dims, store, "fact_shipment")
@@ -43,4 +44,15 @@ def generate_warehouse(spark: SparkSession, store: TableStore, n_parcels: int,
     published = rollup.refresh_throughput(loaded, store)
     report = quality.quality_report(loaded, published)
     rows = quality.enforce_gate(report, raise_on_failure=fail_on_gate)
-    return spark.createDataFrame(rows, report.schema)
+    return given.spark.createDataFrame(rows, report.schema)
+
+
+def generate_warehouse(spark: SparkSession, store: TableStore, n_parcels: int,
+                       n_facilities: int = 60, n_customers: int = 5000, seed: int = 42,
+                       start: str = "2023-01-01", end: str = "2025-12-31",
+                       fail_on_gate: bool = False) -> DataFrame:
+    """Generate a warehouse of `n_parcels` parcels, then load, refresh and gate it exactly as
+    real data. Returns the gate's report."""
+    given = write_generated(spark, f"{store.root}/landing", n_parcels, n_facilities,
+                            n_customers, seed, start, end)
+    return load_and_gate(given, store, fail_on_gate)

@@ -33,8 +33,9 @@ LOG_SCHEMA = T.StructType([
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder the cluster names in `spark.checkpoint.dir`."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in `spark.checkpoint.dir` (or, failing that, the
+    checkpoint directory set on the SparkContext)."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return folder
