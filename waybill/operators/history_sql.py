@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimension histories and as-of reports."""
+"""Independent SQL (DuckDB dialect) for the dimension histories and as-of reports."""
 
 from __future__ import annotations
 

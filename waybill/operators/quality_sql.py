@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, used by the tests as oracles."""
+"""Independent SQL (DuckDB dialect) for the data-quality checks, used by the tests as oracles."""
 
 from __future__ import annotations
 

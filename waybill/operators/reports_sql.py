@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, used by the tests as independent oracles.
+"""Independent SQL (DuckDB dialect) for the reports, used by the tests as independent oracles.
 
 Each constant states what one report returns over the raw tables, registered
 as views under their table names. Rounded ratios are computed with integer

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loads, table maintenance and builders."""
+"""Independent SQL (DuckDB dialect) for the loads, table maintenance and builders."""
 
 from __future__ import annotations
 
