@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.sources.star import reliable_checkpoint
+
 
 def consecutive_ids(df: DataFrame, order_cols: Sequence[str], name: str = "seq",
                     start: F.Column | int = 1) -> DataFrame:
@@ -22,7 +24,7 @@ def consecutive_ids(df: DataFrame, order_cols: Sequence[str], name: str = "seq",
     """
     order = list(order_cols)
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))

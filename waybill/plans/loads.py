@@ -21,7 +21,7 @@ from waybill.functions.exprs import month_start
 from waybill.plans.maintenance import declared_range
 from waybill.plans.store import TableStore
 from waybill.sources.conform import conform_table
-from waybill.sources.star import Star
+from waybill.sources.star import Star, reliable_checkpoint
 
 REASONS = "reasons"
 
@@ -135,7 +135,7 @@ def load_fact(star: Star, store: TableStore, table: str) -> DataFrame:
     """
     months = S.DECLARED_MONTHS[table]
     tagged = tag_rejections(star, star.table(table), table, months)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = reliable_checkpoint(tagged)
     month_col = S.MONTHLY[table][1]
     good = _with_month(accepted(tagged), table)
     # Range partitions on (month, id): balanced tasks that each write one or two months,

@@ -9,7 +9,7 @@ from waybill import schema as S
 from waybill.operators.reports import daily_facility_throughput
 from waybill.plans.store import TableStore
 from waybill.plans.upsert import plan_upsert, with_ship_month
-from waybill.sources.star import Star
+from waybill.sources.star import Star, reliable_checkpoint
 
 ROLLUP = "daily_facility_throughput"
 ROLLUP_KEY = ["facility_key", "full_date"]
@@ -30,7 +30,7 @@ def apply_landing(star: Star, store: TableStore) -> dict[str, DataFrame]:
     the quarantine and the change list. The newest landed_at applied is logged as
     the load watermark on the change list."""
     plan = plan_upsert(star)
-    changes = plan["changes"].checkpoint(eager=True)
+    changes = reliable_checkpoint(plan["changes"])
     mark = changes.agg(F.max("landed_at")).first()[0]
     note = mark.isoformat(sep=" ") if mark is not None else store.note("shipment_changes")
     merged = with_ship_month(plan["merged"]).repartitionByRange("ship_month", "shipment_id")

@@ -123,6 +123,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the session's checkpoint folder and cut its lineage.
+
+    The folder is the one the cluster names in `spark.checkpoint.dir`; a lost
+    executor then costs a re-read of the checkpoint, not a recomputation of the
+    shuffles that built it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def distinct_parcels(df: DataFrame) -> DataFrame:
     """Parcels with rows repeated in (shipment_id, shipped_at) kept once.
 

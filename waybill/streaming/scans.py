@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from waybill import schema as S
 from waybill.functions.exprs import month_start
 from waybill.plans.loads import accepted, rejected, tag_rejections
-from waybill.sources.star import Star
+from waybill.sources.star import Star, reliable_checkpoint
 from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
@@ -50,7 +50,7 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
         seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
                 .select(*SCAN_COLUMNS).distinct())
         tagged = tag_rejections(star, seen, "fact_scan_event", months_declared)
-        tagged = tagged.withColumn("scan_month", month_start("scanned_at")).checkpoint(eager=True)
+        tagged = reliable_checkpoint(tagged.withColumn("scan_month", month_start("scanned_at")))
         good = accepted(tagged)
         write_partitions(good, table, ["scan_month"])
         write_partitions(rejected(tagged), quarantine, ["scan_month"])
