@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill import schema as S
 from waybill.operators import approx, builders, history, journeys, quality, reports
 from waybill.plans import loads, maintenance, rollup, upsert
 from waybill.plans.store import TableStore, run_folder
@@ -436,5 +435,5 @@ def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "S", "Star", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
+    "DataFrame", "SparkSession", "Star", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
