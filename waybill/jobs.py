@@ -8,11 +8,14 @@ fresh sub-folder so runs never overwrite each other.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import approx, builders, history, journeys, quality, reports
 from waybill.plans import loads, maintenance, rollup, upsert
-from waybill.plans.store import TableStore, run_folder
+from waybill.plans.store import TableStore, run_folder, shared_folder
 from waybill.sources import conform
 from waybill.sources.star import Star
 
@@ -25,6 +28,16 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, run_folder(spark, job), new=True)
 
 
+def _published(spark: SparkSession, folder: str) -> TableStore:
+    """The long-lived store of rollups published for one input folder."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, os.path.join(shared_folder(spark), "waybill", "published", tag))
+
+
+def _rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return rollup.published_rollup(_star(spark, folder), _published(spark, folder))
+
+
 def _loaded(spark: SparkSession, folder: str, job: str) -> tuple[Star, TableStore]:
     """Load dimensions and both facts into a fresh store; return the loaded star."""
     star, store = _star(spark, folder), _store(spark, job)
@@ -54,16 +67,18 @@ def top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facility_utilisation(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.facility_utilisation(reports.daily_facility_throughput(_star(spark, folder)))
+    """From the published rollup (refreshed first if its input files changed)."""
+    return reports.facility_utilisation(_rollup(spark, folder))
 
 
 def peak_season_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.peak_season_effect(reports.daily_facility_throughput(_star(spark, folder)))
+    """From the published rollup (refreshed first if its input files changed)."""
+    return reports.peak_season_effect(_rollup(spark, folder))
 
 
 def regional_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.regional_revenue_rollup(
-        reports.daily_facility_throughput(_star(spark, folder)))
+    """From the published rollup (refreshed first if its input files changed)."""
+    return reports.regional_revenue_rollup(_rollup(spark, folder))
 
 
 def regional_revenue_direct(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +250,10 @@ def load_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.refresh_throughput(_star(spark, folder), _store(spark, "refresh_throughput"))
+    """Recompute and publish a new rollup version for this folder; readers move to it."""
+    star = _star(spark, folder)
+    return rollup.refresh_throughput(star, _published(spark, folder),
+                                     note=rollup.source_fingerprint(star))
 
 
 def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,5 +453,5 @@ def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "Star", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
+    "DataFrame", "SparkSession", "Star", "hashlib", "os", "shared_folder", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})

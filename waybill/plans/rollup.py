@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schema as S
@@ -25,6 +27,45 @@ def refresh_throughput(star: Star, store: TableStore, note: str | None = None) -
     return store.read(ROLLUP)
 
 
+ROLLUP_SOURCES = ("fact_shipment", "dim_date", "dim_facility")
+
+
+def source_fingerprint(star: Star, tables=ROLLUP_SOURCES) -> str:
+    """A digest of the files behind the rollup's inputs: paths, sizes and modification times.
+
+    Listing file metadata reads no data, so checking it is cheap however large
+    the tables are.
+    """
+    digest = hashlib.sha1()
+    for table in tables:
+        for entry in sorted(_list_files(star.spark, star.paths[table])):
+            digest.update(repr(entry).encode())
+    return "sources:" + digest.hexdigest()
+
+
+def _list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    it = fs.listFiles(jpath, True)
+    out = []
+    while it.hasNext():
+        f = it.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return out
+
+
+def published_rollup(star: Star, store: TableStore) -> DataFrame:
+    """The rollup as last published for these inputs, refreshed first if they changed.
+
+    Like a materialised view: readers share one stored rollup instead of
+    recomputing it, and a change to any input file triggers a full refresh.
+    """
+    mark = source_fingerprint(star)
+    if store.has(ROLLUP) and store.note(ROLLUP) == mark:
+        return store.read(ROLLUP)
+    return refresh_throughput(star, store, note=mark)
+
+
 def apply_landing(star: Star, store: TableStore) -> dict[str, DataFrame]:
     """Run the landing upsert and publish the merged parcel table, the applied rows,
     the quarantine and the change list. The newest landed_at applied is logged as
