@@ -182,3 +182,25 @@ def test_generated_warehouse_passes_the_gate_with_a_peak_near_double(spark):
              .agg(F.avg("n").alias("mean")).collect())
     means = {r.is_peak_season: r["mean"] for r in daily}
     assert 1.8 <= means[True] / means[False] <= 2.2, means
+
+
+def test_published_rollup_refreshes_when_an_input_file_changes(spark):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="waybill-inputs-")
+    for t in ("fact_shipment", "dim_date", "dim_facility"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), folder)
+    store = _store(spark)
+    first = rollup.published_rollup(Star(spark, folder), store).count()
+    rollup.published_rollup(Star(spark, folder), store).count()
+    assert len(store.versions(rollup.ROLLUP)) == 1
+    path = os.path.join(folder, "fact_shipment.parquet")
+    table = pq.read_table(path)
+    pq.write_table(table.slice(0, table.num_rows // 2), path)
+    second = rollup.published_rollup(Star(spark, folder), store)
+    assert len(store.versions(rollup.ROLLUP)) == 2
+    fresh = reports.daily_facility_throughput(Star(spark, folder))
+    assert second.count() < first
+    assert second.exceptAll(fresh).count() == 0 and fresh.exceptAll(second).count() == 0
