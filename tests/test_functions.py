@@ -159,3 +159,29 @@ def test_expand_scans_follows_the_position_rules(spark):
     assert typed.where((F.col("scan_sequence") == 1) & (F.col("scan_type") != "accepted")).count() == 0
     assert typed.where((F.col("scan_sequence") == F.col("n") - 1) & (F.col("n") > 2)
                        & (F.col("scan_type") != "out_for_delivery")).count() == 0
+
+
+def test_approx_dwell_quantiles_rank_error_within_one_percent(spark):
+    import bisect
+
+    folder = data_dir("sf0.01")
+    got = {r.facility_key: r for r in jobs.approx_dwell_quantiles(spark, folder).collect()}
+    _, gaps = duck(folder, """
+        WITH s AS (SELECT DISTINCT * FROM fact_scan_event),
+        g AS (SELECT facility_key,
+                     (epoch_us(lead(scanned_at) OVER (PARTITION BY shipment_id
+                        ORDER BY scan_sequence, scanned_at, scan_id)) - epoch_us(scanned_at))
+                     / 3600000000.0 AS h FROM s)
+        SELECT facility_key, list(h ORDER BY h) FROM g
+        WHERE h IS NOT NULL AND facility_key IS NOT NULL GROUP BY facility_key""")
+    assert set(got) == {k for k, _ in gaps}
+    for key, values in gaps:
+        r = got[key]
+        n = len(values)
+        assert r.gaps == n
+        for q, p in ((r.approx_median_hours, 0.5), (r.approx_p95_hours, 0.95)):
+            lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q) - 1
+            assert lo <= hi, "not a value that occurs"
+            target = p * (n - 1)
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) \
+                <= 0.01 * n + 1
