@@ -34,6 +34,7 @@ CASES = [
     ("lane_on_time_rate", Q.LANE_ON_TIME_RATE_SQL),
     ("parcel_journey_summary", Q.PARCEL_JOURNEY_SUMMARY_SQL),
     ("facility_dwell_stats", Q.FACILITY_DWELL_STATS_SQL),
+    ("dwell_by_hour_of_day", Q.DWELL_BY_HOUR_OF_DAY_SQL),
     ("exception_backlog", Q.EXCEPTION_BACKLOG_SQL),
     ("stalled_parcels", Q.STALLED_PARCELS_SQL),
     ("volume_by_weekday", Q.VOLUME_BY_WEEKDAY_SQL),

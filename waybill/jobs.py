@@ -147,6 +147,10 @@ def facility_dwell_stats(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.facility_dwell_stats(_star(spark, folder))
 
 
+def dwell_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.dwell_by_hour_of_day(_star(spark, folder))
+
+
 def approx_dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.approx_dwell_quantiles(_star(spark, folder))
 

@@ -361,3 +361,15 @@ SELECT j.customer_key, j.month, c.customer_code, count(*) AS delivered,
 FROM j JOIN dim_customer c ON j.customer_key = c.customer_key
 GROUP BY j.customer_key, j.month, c.customer_code
 """
+
+DWELL_BY_HOUR_OF_DAY_SQL = f"""
+WITH {SCANS},
+g AS (SELECT facility_key, CAST(hour(scanned_at) AS INTEGER) AS hour,
+             (epoch_us(lead(scanned_at) OVER (PARTITION BY shipment_id
+                ORDER BY scan_sequence, scanned_at, scan_id)) - epoch_us(scanned_at))
+             / 3600000000.0 AS h
+      FROM scans)
+SELECT facility_key, hour, count(*) AS gaps, quantile_cont(h, 0.5) AS median_hours,
+       quantile_cont(h, 0.95) AS p95_hours
+FROM g WHERE h IS NOT NULL AND facility_key IS NOT NULL GROUP BY facility_key, hour
+"""
