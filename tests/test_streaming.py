@@ -111,3 +111,33 @@ def test_shipment_upsert_stream_equals_batch_upsert(spark):
     updates = result.where("action = 'update'")
     assert updates.exceptAll(batch.where("action = 'update'")).count() == 0
     assert result.select("shipment_id").distinct().count() == result.count()
+
+
+def test_late_conflicting_version_rejects_an_accepted_scan(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from waybill import schema as S
+
+    # Made-up scans: key (1, t) arrives clean, then in a conflicting version, then resent.
+    t = dt.datetime(2025, 3, 1, 10, 0)
+    first = [(1, 10, t, 1, "accepted", 1), (2, 10, t, 1, "departed", 2)]
+    conflict = [(1, 10, t, 2, "accepted", 1)]
+    staged = tempfile.mkdtemp(prefix="waybill-stage-")
+    star = Star(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="waybill-stream-")
+    for i, rows in enumerate([first, conflict, first]):
+        (spark.createDataFrame(rows, S.FACT_SCAN_EVENT).coalesce(1).write
+         .parquet(os.path.join(staged, f"part{i}")))
+        for name in os.listdir(os.path.join(staged, f"part{i}")):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(staged, f"part{i}", name),
+                        os.path.join(staged, f"fact_scan_event-{i}.parquet"))
+        got = scans.stream_scan_ingest(star, staged, out)
+        ids = sorted(r.scan_id for r in got.collect())
+        assert ids == ([1, 2] if i == 0 else [2]), (i, ids)
+    log = spark.read.parquet(os.path.join(out, "fact_scan_event_log"))
+    rejected = scans.scan_quarantine(log).where(F.col("scan_id") == 1)
+    assert rejected.count() == 2
+    assert all("conflicting_key" in r.reasons for r in rejected.collect())

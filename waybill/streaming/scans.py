@@ -11,11 +11,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from waybill import schema as S
 from waybill.functions.exprs import month_start
 from waybill.plans.loads import accepted, rejected, tag_rejections
-from waybill.sources.star import Star, reliable_checkpoint
+from waybill.sources.star import Star
 from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
-    delete_partition,
     exists,
     history_upto,
     run_available,
@@ -31,14 +30,18 @@ SCAN_KEY = ["scan_id", "scanned_at"]
 def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
     """Ingest the scan feed into the month-partitioned scan table, validating each scan.
 
-    A month touched by a batch is revalidated from every distinct scan seen for
-    it, so a resend in a later file is dropped and a conflicting version that
-    arrives later rejects both versions, exactly as the batch load would.
-    Late scans simply touch an older month; nothing is dropped for lateness.
-    Returns the stored scans.
+    A scan's outcome can only change when another version of its key arrives,
+    so each batch decides just the keys it carries: it gathers every version of
+    those keys seen so far (from the history of their months), validates them
+    exactly as the batch load does, and appends the decisions, partitioned by
+    month, to the scan table's log. A resend in a later file decides the same
+    again; a conflicting version arriving later turns both versions into
+    rejections. Late scans are accepted however late they arrive. The stored
+    scans are the newest accepted decision per key. Writes per batch are the
+    size of the batch, never a rewrite of whole months.
     """
     spark = star.spark
-    raw, table, quarantine = f"{out}/raw", f"{out}/fact_scan_event", f"{out}/rejected"
+    raw, log = f"{out}/raw", f"{out}/fact_scan_event_log"
     months_declared = S.DECLARED_MONTHS["fact_scan_event"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -47,24 +50,31 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
         if not touched:
             return
+        keys = rows.select(*SCAN_KEY).distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
-                .select(*SCAN_COLUMNS).distinct())
+                .join(keys, SCAN_KEY, "left_semi").select(*SCAN_COLUMNS).distinct())
         tagged = tag_rejections(star, seen, "fact_scan_event", months_declared)
-        tagged = reliable_checkpoint(tagged.withColumn("scan_month", month_start("scanned_at")))
-        good = accepted(tagged)
-        write_partitions(good, table, ["scan_month"])
-        write_partitions(rejected(tagged), quarantine, ["scan_month"])
-        kept = {r[0] for r in good.select("scan_month").distinct().collect()}
-        for month in touched:
-            if month is not None and month not in kept:
-                delete_partition(spark, f"{table}/scan_month={month.isoformat()}")
+        append_epoch(tagged.withColumn("scan_month", month_start("scanned_at")), log, epoch,
+                     ["scan_month"])
 
     run_available(table_stream(spark, feed_folder, "fact_scan_event", S.FACT_SCAN_EVENT),
                   handle, f"{out}/_checkpoint", None)
-    if not exists(spark, table):
+    if not exists(spark, log):
         return spark.createDataFrame([], S.FACT_SCAN_EVENT).withColumn(
             "scan_month", F.lit(None).cast("date"))
-    return spark.read.parquet(table).select(*SCAN_COLUMNS, "scan_month")
+    return accepted(newest_decisions(spark.read.parquet(log))).select(*SCAN_COLUMNS,
+                                                                      "scan_month")
+
+
+def newest_decisions(log: DataFrame) -> DataFrame:
+    """The decisions of the newest epoch that decided each key (accepted or rejected)."""
+    newest = log.groupBy(*SCAN_KEY).agg(F.max(EPOCH).alias(EPOCH))
+    return log.join(newest, [*SCAN_KEY, EPOCH]).drop(EPOCH)
+
+
+def scan_quarantine(log: DataFrame) -> DataFrame:
+    """Scans currently rejected by the stream, with every reason."""
+    return rejected(newest_decisions(log))
 
 
 def stream_facility_daily_scans(star: Star, feed_folder: str, out: str) -> DataFrame:
