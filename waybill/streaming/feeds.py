@@ -3,11 +3,12 @@
 Each micro-batch is handled in `foreachBatch`. Its rows are first appended to
 an epoch-partitioned history (`epoch` = the batch id) with dynamic partition
 overwrite, so a batch replayed after a failure rewrites exactly its own
-partitions and never doubles a row. Derived tables are then recomputed only
-for the partitions (months, days) the batch touched, from the history of
-epochs up to the current one, and written with dynamic partition overwrite as
-well. Together with the query's checkpoint, a stop and restart at any point
-ends in the same tables as one uninterrupted run.
+partitions and never doubles a row. The batch then re-decides only what it
+can change (its keys, its cells, its facility-days) from the history of
+epochs up to its own, and appends those decisions to an epoch-partitioned
+log the same way; a table is the newest decision per key. Writes per batch
+stay the size of the batch. Together with the query's checkpoint, a stop and
+restart at any point ends in the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -37,13 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def delete_partition(spark: SparkSession, path: str) -> None:
-    """Remove one partition directory of a table this stream writes."""
-    jpath, fs = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
     """The files of `table` as a stream in arrival order.

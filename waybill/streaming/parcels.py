@@ -18,7 +18,6 @@ from waybill.streaming.feeds import (
     run_available,
     table_stream,
     values_filter,
-    write_partitions,
 )
 
 PARCEL_COLUMNS = S.column_names("fact_shipment")
@@ -32,12 +31,14 @@ def _month_key(date_key: F.Column) -> F.Column:
 def stream_throughput_rollup(star: Star, feed_folder: str, out: str) -> DataFrame:
     """The daily facility rollup maintained from the parcel table read as a stream.
 
-    Each batch recomputes the ship months it touched from every distinct parcel
-    seen for them, so repeated rows count once across batches, parcels for old
-    days update those days, and utilisation is recomputed from the final count.
+    Each batch recomputes only the (origin facility, ship day) rows its parcels
+    fall in, from every distinct parcel seen for them, and appends those rows
+    to a log; the rollup is the newest row per facility and day. Repeated rows
+    count once across batches, parcels for old days update those days, and
+    utilisation is recomputed from the final count.
     """
     spark = star.spark
-    raw, table = f"{out}/raw", f"{out}/daily_facility_throughput"
+    raw, log = f"{out}/raw", f"{out}/daily_facility_throughput_log"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.distinct().withColumn("month_key", _month_key(F.col("date_key")))
@@ -45,17 +46,21 @@ def stream_throughput_rollup(star: Star, feed_folder: str, out: str) -> DataFram
         touched = [r[0] for r in rows.select("month_key").distinct().collect()]
         if not touched:
             return
+        days = rows.select("origin_facility_key", "date_key").distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("month_key", touched))
+                .join(days, ["origin_facility_key", "date_key"], "left_semi")
                 .select(*PARCEL_COLUMNS).dropDuplicates(SHIPMENT_KEY))
-        rollup = daily_facility_throughput(star.with_tables(fact_shipment=seen))
-        write_partitions(rollup.withColumn("month_key", _month_key(
-            F.year("full_date") * 10000 + F.month("full_date") * 100)), table, ["month_key"])
+        rows_now = daily_facility_throughput(star.with_tables(fact_shipment=seen))
+        append_epoch(rows_now.withColumn("month_key", _month_key(
+            F.year("full_date") * 10000 + F.month("full_date") * 100)), log, epoch, ["month_key"])
 
     run_available(table_stream(spark, feed_folder, "fact_shipment", S.FACT_SHIPMENT),
                   handle, f"{out}/_checkpoint")
-    if not exists(spark, table):
+    if not exists(spark, log):
         return daily_facility_throughput(star).limit(0)
-    return spark.read.parquet(table).select(*ROLLUP_COLUMNS)
+    entries = spark.read.parquet(log)
+    newest = entries.groupBy("facility_key", "full_date").agg(F.max(EPOCH).alias(EPOCH))
+    return entries.join(newest, ["facility_key", "full_date", EPOCH]).select(*ROLLUP_COLUMNS)
 
 
 def stream_shipment_upsert(star: Star, feed_folder: str, out: str) -> DataFrame:

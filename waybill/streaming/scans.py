@@ -20,7 +20,6 @@ from waybill.streaming.feeds import (
     run_available,
     table_stream,
     values_filter,
-    write_partitions,
 )
 
 SCAN_COLUMNS = S.column_names("fact_scan_event")
@@ -80,15 +79,16 @@ def scan_quarantine(log: DataFrame) -> DataFrame:
 def stream_facility_daily_scans(star: Star, feed_folder: str, out: str) -> DataFrame:
     """Running scan and parcel counts per facility, day and scan type from the scan feed.
 
-    Each batch recomputes the months it touched from the distinct scans seen
-    so far, so a late scan updates its own day and a scan sent twice, in any
-    two batches, counts once. History and counts are partitioned by month, so
-    a batch rewrites a few month directories rather than one per day. Returns
-    the counts table.
+    Each batch recounts only the (facility, day, type) cells its scans fall in,
+    from the distinct scans seen so far for those days, and appends the new
+    counts to a log; the table is the newest count per cell. A late scan
+    updates its own day's cell, and a scan sent twice, in any two batches,
+    counts once.
     """
     spark = star.spark
-    raw, counts = f"{out}/raw", f"{out}/facility_daily_scans"
+    raw, log = f"{out}/raw", f"{out}/facility_daily_scans_log"
     codes = star.dim("dim_facility").select("facility_key", "facility_code")
+    cell = ["facility_key", "scan_date", "scan_type"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = (batch.where(F.col("facility_key").isNotNull()).distinct()
@@ -97,20 +97,27 @@ def stream_facility_daily_scans(star: Star, feed_folder: str, out: str) -> DataF
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
         if not touched:
             return
+        cells = rows.select(*cell[:1], F.to_date("scanned_at").alias("scan_date"),
+                            "scan_type").distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
-                .dropDuplicates(SCAN_KEY).withColumn("scan_date", F.to_date("scanned_at")))
-        cells = seen.groupBy("scan_month", "facility_key", "scan_date", "scan_type").agg(
+                .dropDuplicates(SCAN_KEY).withColumn("scan_date", F.to_date("scanned_at"))
+                .join(cells, cell, "left_semi"))
+        counts = seen.groupBy(*cell).agg(
             F.count(F.lit(1)).alias("scans"), F.count_distinct("shipment_id").alias("parcels"))
-        write_partitions(cells.join(codes, "facility_key", "left"), counts, ["scan_month"])
+        append_epoch(counts.join(codes, "facility_key", "left")
+                     .withColumn("scan_month", F.trunc("scan_date", "month")), log, epoch,
+                     ["scan_month"])
 
     run_available(table_stream(spark, feed_folder, "fact_scan_event", S.FACT_SCAN_EVENT),
                   handle, f"{out}/_checkpoint")
     schema = "facility_key int, scan_date date, scan_type string, facility_code string, " \
              "scans bigint, parcels bigint"
-    if not exists(spark, counts):
+    if not exists(spark, log):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(counts).select("facility_key", "scan_date", "scan_type",
-                                             "facility_code", "scans", "parcels")
+    entries = spark.read.parquet(log)
+    newest = entries.groupBy(*cell).agg(F.max(EPOCH).alias(EPOCH))
+    return entries.join(newest, [*cell, EPOCH]).select(
+        "facility_key", "scan_date", "scan_type", "facility_code", "scans", "parcels")
 
 
 LATEST_OUTPUT = T.StructType([
