@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from waybill import schema as S
 from waybill.functions.exprs import month_start
 from waybill.plans.loads import accepted, rejected, tag_rejections
+from waybill.plans.store import TableStore
 from waybill.sources.star import Star
 from waybill.streaming.feeds import (
     EPOCH,
@@ -37,7 +38,9 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
     again; a conflicting version arriving later turns both versions into
     rejections. Late scans are accepted however late they arrive. The stored
     scans are the newest accepted decision per key. Writes per batch are the
-    size of the batch, never a rewrite of whole months.
+    size of the batch, never a rewrite of whole months; when the feed is
+    drained, the decisions are compacted into a published month-partitioned
+    version of the table.
     """
     spark = star.spark
     raw, log = f"{out}/raw", f"{out}/fact_scan_event_log"
@@ -59,10 +62,41 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
     run_available(table_stream(spark, feed_folder, "fact_scan_event", S.FACT_SCAN_EVENT),
                   handle, f"{out}/_checkpoint", None)
     if not exists(spark, log):
-        return spark.createDataFrame([], S.FACT_SCAN_EVENT).withColumn(
-            "scan_month", F.lit(None).cast("date"))
-    return accepted(newest_decisions(spark.read.parquet(log))).select(*SCAN_COLUMNS,
-                                                                      "scan_month")
+        return spark.createDataFrame([], STORED_SCANS)
+    return compact_scan_table(spark, log, TableStore(spark, f"{out}/store"))
+
+
+STORED_SCANS = T.StructType(S.FACT_SCAN_EVENT.fields
+                            + [T.StructField("scan_month", T.DateType())])
+
+
+def compact_scan_table(spark: SparkSession, log_path: str, store: TableStore,
+                       name: str = "fact_scan_event") -> DataFrame:
+    """Fold the decisions logged since the last compaction into a published version of the
+    month-partitioned scan table, and return that version.
+
+    The previous version keeps every key no newer batch decided; keys decided
+    since are replaced by their newest decision (accepted rows only). The epoch
+    compacted up to is logged with the version, so a later compaction reads
+    only newer log entries. Readers of the compacted table need no per-key
+    aggregation over the log.
+    """
+    log = spark.read.parquet(log_path)
+    done = store.note(name)
+    newer = log.where(F.col(EPOCH) > (int(done) if done is not None else -1))
+    top = newer.agg(F.max(EPOCH)).first()[0]
+    if top is None:
+        return store.read(name, schema=STORED_SCANS)
+    fresh = accepted(newest_decisions(newer)).select(*STORED_SCANS.fieldNames())
+    if store.has(name):
+        decided = newer.select(*SCAN_KEY).distinct()
+        table = (store.read(name, schema=STORED_SCANS).join(decided, SCAN_KEY, "left_anti")
+                 .unionByName(fresh))
+    else:
+        table = fresh
+    store.publish(name, table.repartitionByRange("scan_month", "scan_id"),
+                  partition_by=["scan_month"], note=str(top))
+    return store.read(name, schema=STORED_SCANS)
 
 
 def newest_decisions(log: DataFrame) -> DataFrame:
