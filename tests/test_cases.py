@@ -170,3 +170,37 @@ def test_last_month_routing(tiny, spark):
                                                    "fact_scan_event",
                                                    S.DECLARED_MONTHS["fact_scan_event"]))
     assert ok_scans.count() == 1
+
+
+def test_backlog_follows_stays_and_deliveries(tiny):
+    def scan(i, sid, at, fac, seq):
+        return (i, sid, t(at), fac, "arrived", seq)
+
+    ships = [
+        _ship(1, "2025-03-01 08:00:00", None, "in_transit"),
+        _ship(2, "2025-03-01 08:00:00", "2025-03-02 12:00:00"),
+        _ship(3, "2025-03-01 08:00:00", None, "delivered"),   # delivered, time unknown
+        _ship(4, "2025-03-02 06:00:00", None, "lost"),
+    ]
+    scans = [
+        scan(11, 1, "2025-03-01 10:00:00", 1, 1),
+        scan(12, 1, "2025-03-01 20:00:00", 1, 2),     # same facility: one stay
+        scan(13, 1, "2025-03-02 08:00:00", 2, 3),
+        scan(14, 1, "2025-03-03 09:00:00", None, 4),  # no facility: leaves Beta
+        scan(21, 2, "2025-03-01 09:00:00", 1, 1),
+        scan(22, 2, "2025-03-03 10:00:00", 2, 2),     # after delivery: no stay
+        scan(31, 3, "2025-03-01 11:00:00", 2, 1),
+        scan(32, 3, "2025-03-02 11:00:00", 2, 2),
+        scan(41, 4, "2025-03-02 07:00:00", 3, 1),     # lost: stays to the last day
+        scan(91, 99, "2025-03-04 07:00:00", 1, 1),    # parcel not in the fact table
+    ]
+    rows = journeys.facility_backlog_by_day(tiny(ships, scans)).collect()
+    got = sorted((r.facility_code, r.backlog_date.day, r.arrivals, r.departures, r.backlog)
+                 for r in rows)
+    assert got == [
+        ("FAC0001", 1, 2, 0, 2), ("FAC0001", 2, 0, 2, 0), ("FAC0001", 3, 0, 0, 0),
+        ("FAC0001", 4, 0, 0, 0),
+        ("FAC0002", 1, 1, 0, 1), ("FAC0002", 2, 1, 1, 1), ("FAC0002", 3, 0, 1, 0),
+        ("FAC0002", 4, 0, 0, 0),
+        ("FAC0003", 2, 1, 0, 1), ("FAC0003", 3, 0, 0, 1), ("FAC0003", 4, 0, 0, 1),
+    ]

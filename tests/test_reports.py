@@ -37,6 +37,7 @@ CASES = [
     ("dwell_by_hour_of_day", Q.DWELL_BY_HOUR_OF_DAY_SQL),
     ("exception_backlog", Q.EXCEPTION_BACKLOG_SQL),
     ("stalled_parcels", Q.STALLED_PARCELS_SQL),
+    ("facility_backlog_by_day", Q.FACILITY_BACKLOG_BY_DAY_SQL),
     ("volume_by_weekday", Q.VOLUME_BY_WEEKDAY_SQL),
 ]
 

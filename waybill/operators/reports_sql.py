@@ -320,6 +320,53 @@ SELECT shipment_id, shipped_at, tracking_number, last_event_at,
 FROM j WHERE epoch_us(TIMESTAMP '2026-01-01') - epoch_us(last_event_at) > 72 * 3600000000::BIGINT
 """
 
+FACILITY_BACKLOG_BY_DAY_SQL = f"""
+WITH {PARCELS}, {SCANS},
+o AS (SELECT s.shipment_id, s.scanned_at, s.scan_sequence, s.scan_id, s.facility_key,
+             p.status, p.delivered_at,
+             lag(s.facility_key) OVER w AS prev_fk, row_number() OVER w AS rn,
+             max(s.scanned_at) OVER (PARTITION BY s.shipment_id) AS last_at,
+             CASE WHEN lead(s.scanned_at) OVER w IS NOT NULL
+                  THEN least(lead(s.scanned_at) OVER w, p.delivered_at)
+                  WHEN p.delivered_at IS NOT NULL THEN p.delivered_at
+                  WHEN p.status = 'delivered' THEN s.scanned_at END AS end_at
+      FROM scans s JOIN parcels p ON s.shipment_id = p.shipment_id
+      WINDOW w AS (PARTITION BY s.shipment_id
+                   ORDER BY s.scanned_at, s.scan_sequence, s.scan_id)),
+cover AS (SELECT shipment_id, facility_key, CAST(scanned_at AS DATE) AS a,
+                 CAST(end_at AS DATE) AS b
+          FROM o WHERE facility_key IS NOT NULL AND (end_at IS NULL OR end_at >= scanned_at)),
+ch AS (SELECT *, lead(scanned_at) OVER (PARTITION BY shipment_id
+                 ORDER BY scanned_at, scan_sequence, scan_id) AS next_change
+       FROM o WHERE rn = 1 OR facility_key IS DISTINCT FROM prev_fk),
+st AS (SELECT facility_key, scanned_at,
+              CASE WHEN next_change IS NOT NULL THEN least(next_change, delivered_at)
+                   WHEN delivered_at IS NOT NULL THEN delivered_at
+                   WHEN status = 'delivered' THEN last_at END AS stay_end
+       FROM ch WHERE facility_key IS NOT NULL),
+stays AS (SELECT facility_key, CAST(scanned_at AS DATE) AS a, CAST(stay_end AS DATE) AS b
+          FROM st WHERE stay_end IS NULL OR stay_end >= scanned_at),
+lastd AS (SELECT max(d) AS last_day FROM (
+            SELECT CAST(scanned_at AS DATE) AS d FROM fact_scan_event
+            UNION ALL SELECT CAST(delivered_at AS DATE) FROM fact_shipment)),
+fd AS (SELECT facility_key, min(a) AS first_day FROM stays GROUP BY facility_key),
+grid AS (SELECT facility_key,
+                CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP),
+                     CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+         FROM fd, lastd),
+bl AS (SELECT g.facility_key, g.d, count(DISTINCT c.shipment_id) AS backlog
+       FROM grid g LEFT JOIN cover c ON c.facility_key = g.facility_key AND c.a <= g.d
+                                     AND (c.b IS NULL OR g.d < c.b)
+       GROUP BY g.facility_key, g.d),
+arr AS (SELECT facility_key, a AS d, count(*) AS n FROM stays GROUP BY ALL),
+dep AS (SELECT facility_key, b AS d, count(*) AS n FROM stays WHERE b IS NOT NULL GROUP BY ALL)
+SELECT bl.facility_key, f.facility_code, bl.d AS backlog_date,
+       coalesce(arr.n, 0) AS arrivals, coalesce(dep.n, 0) AS departures, bl.backlog
+FROM bl LEFT JOIN arr ON bl.facility_key = arr.facility_key AND bl.d = arr.d
+LEFT JOIN dep ON bl.facility_key = dep.facility_key AND bl.d = dep.d
+LEFT JOIN dim_facility f ON bl.facility_key = f.facility_key
+"""
+
 VOLUME_BY_WEEKDAY_SQL = f"""
 WITH {PARCELS},
 dd AS (SELECT day_of_week, is_peak_season, count(*) AS days, min(day_name) AS day_name
