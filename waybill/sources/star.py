@@ -144,12 +144,23 @@ def distinct_parcels(df: DataFrame) -> DataFrame:
     """Parcels with rows repeated in (shipment_id, shipped_at) kept once.
 
     Repeated keys are whole-row copies, so filters and projections may run before
-    this step; it is a hash aggregate with a map-side combine, which also folds a
-    hot group of copies down to one row per task before the shuffle.
+    this step, and a plain distinct over a projection that keeps the key drops
+    exactly the repeats. Unlike a de-duplication on the key alone, whose first()
+    buffers for string columns force a sort-based aggregate, it stays a hash
+    aggregate with a map-side combine, which also folds a hot group of copies
+    down to one row per task before the shuffle.
     """
-    return df.dropDuplicates(SHIPMENT_KEY)
+    _require_key(df, SHIPMENT_KEY)
+    return df.distinct()
 
 
 def distinct_scans(df: DataFrame) -> DataFrame:
     """Scans with rows repeated in (scan_id, scanned_at) kept once."""
-    return df.dropDuplicates(SCAN_KEY)
+    _require_key(df, SCAN_KEY)
+    return df.distinct()
+
+
+def _require_key(df: DataFrame, key) -> None:
+    missing = [c for c in key if c not in df.columns]
+    if missing:
+        raise ValueError(f"de-duplication needs the key columns {missing} in the projection")
