@@ -22,10 +22,10 @@ from waybill.llm.text import id_and_text, read_table
 
 BUCKETS, RANK, ROUNDS = 1 << 14, 96, 2
 # The space is fitted on the passages of about this many documents, in as many tasks.
-FIT_DOCUMENTS, FIT_TASKS, FIT_WORDS = 5_000, 8, 32
-# Cosine from which on a passage is a candidate; shares of an item's words, in order, that
+FIT_DOCUMENTS, FIT_TASKS, FIT_WORDS, ITEM_WEIGHT = 4_000, 8, 32, 100
+# Cosine from which on a passage is a candidate (as a share of the item's with itself); shares of an item's words, in order, that
 # confirm it alone or together with its answer.
-COSINE, MATCH, MATCH_WITH_ANSWER = 0.5, 0.8, 0.6
+COSINE, MATCH, MATCH_WITH_ANSWER = 0.65, 0.8, 0.6
 TRIM = b".,;:!?\"'()[]{}"
 
 
@@ -33,7 +33,7 @@ class Buckets(dict):
     """Buckets of words in lower case without punctuation around them."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         out = self[word] = zlib.crc32(word.strip(TRIM)) % BUCKETS
         return out
@@ -117,7 +117,7 @@ def latent_space(docs: DataFrame, items: list[Item], idf: np.ndarray) -> np.ndar
     """An orthonormal basis of the leading right singular vectors, by randomised subspace rounds.
 
     Fitted on passages of a bounded sample of documents, spread over the executors, and on all
-    items, which weigh as much as the sample.
+    items, which weigh ITEM_WEIGHT times as much as the sample.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs)
@@ -141,10 +141,10 @@ def latent_space(docs: DataFrame, items: list[Item], idf: np.ndarray) -> np.ndar
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
         total = np.zeros((BUCKETS, RANK), np.float32)
-        for row in sample.mapInArrow(summed, "total binary").toLocalIterator():
+        for row in sample.mapInArrow(summed, "total binary").collect():  # one row for each of FIT_TASKS
             total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
         own = _gram(queries, idf, basis)
-        scale = np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9)
+        scale = ITEM_WEIGHT * np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9)
         basis = np.linalg.qr(total + own * np.float32(max(1.0, scale)))[0].astype(np.float32)
     sample.unpersist()
     return basis
@@ -163,10 +163,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return spark.createDataFrame([], schema)
     idf = inverse_frequencies(docs)
-    vectors = latent_space(docs, items, idf) * idf[:, None]
+    # The last column adds up to a passage's squared length before it was mapped to the space.
+    vectors = np.hstack([latent_space(docs, items, idf) * idf[:, None], idf[:, None] ** 2])
     buckets = Buckets()
-    queries = np.stack([vectors[buckets.of(i.words)].sum(axis=0) for i in items])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    sums = np.stack([vectors[buckets.of(i.words)].sum(axis=0) for i in items])
+    queries = sums[:, :-1] * (np.sqrt(sums[:, -1:]) / np.maximum((sums[:, :-1] ** 2).sum(axis=1, keepdims=True), 1e-9))
     # Items of like length share one width of passage.
     widths = np.array([max(8, 1 << round(np.log2(len(i.words)))) for i in items])
     shared = spark.sparkContext.broadcast((items, vectors, queries, widths))
@@ -198,21 +199,16 @@ def _matches(words, buckets, items, vectors, queries, groups) -> Iterator[tuple[
     sums = np.zeros((len(words) + 1, vectors.shape[1]), np.float32)
     np.cumsum(vectors[buckets.of(words)], axis=0, out=sums[1:])
     for width, own in groups:
-        starts = np.arange(0, max(1, len(words) - width // 2), max(1, width // 4))
+        starts = np.arange(0, max(1, len(words) - width // 2), width // 4)
         passages = sums[np.minimum(starts + width, len(words))] - sums[starts]
-        cosine = passages @ queries[own].T
-        near = cosine >= COSINE * np.maximum(np.linalg.norm(passages, axis=1), 1e-6)[:, None]
-        for i in np.flatnonzero(near.any(axis=0)):
-            item, last = items[own[i]], -1
-            for start in starts[near[:, i]]:
-                if start < last:
-                    continue  # inside the stretch just compared
-                last = start + width
-                passage = [w.strip(TRIM) for w in words[max(0, start - width): start + 3 * width]]
-                share = common_subsequence(item.words, passage) / len(item.words)
-                if share >= MATCH or share >= MATCH_WITH_ANSWER and \
-                        common_subsequence(item.answer, passage) == len(item.answer):
-                    yield item.item_id, share
+        near = passages[:, :-1] @ queries[own].T >= COSINE * np.sqrt(np.maximum(passages[:, -1:], 1e-6))
+        for window, i in np.argwhere(near) if near.any() else ():
+            item, start = items[own[i]], starts[window]
+            passage = [w.strip(TRIM) for w in words[max(0, start - width): start + 2 * width]]
+            share = common_subsequence(item.words, passage) / len(item.words)
+            if share >= MATCH or share >= MATCH_WITH_ANSWER and \
+                    common_subsequence(item.answer, passage) == len(item.answer):
+                yield item.item_id, share
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
