@@ -74,9 +74,9 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
     """
     spark = versions.sparkSession
     texts = id_and_text(versions).withColumn("blob", F.sha2("text", 256))
-    unseen = (texts.select("blob", "text")
-              .join(_ledger(spark, ledger_path).select("blob"), "blob", "left_anti")
-              .dropDuplicates(["blob"]))
+    # Each task drops its copies first, so a text with very many copies travels a few times.
+    unseen = (texts.select("blob", "text").dropDuplicates(["blob"])
+              .join(_ledger(spark, ledger_path).select("blob"), "blob", "left_anti"))
     unseen.mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
     # Only ids and names of blobs travel here; a blob with very many copies is split by the
     # adaptive skew join, since its side of findings has one row.
