@@ -8,9 +8,9 @@ both. One left-out shingle costs a row for each shingle, fewer than lists would
 from the size on where two may be left out, rows would grow with the square, and lists are
 cheaper. That sets the boundary.
 
-Equal sets are one node from the start. Then each list links its sets to its first one, which
-joins large groups of near copies without their pairs; only sets that are still apart are
-compared with each other. Links are confirmed on the sets themselves.
+Equal sets are one node from the start. Then each list links its sets to one of them, in a few
+rounds, which joins large groups of near copies without their pairs; only sets that are still
+apart are compared with each other. Links are confirmed on the sets themselves.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 4
 # Sets link when 100 * |A & B| >= PERCENT * |A | B|.
 PERCENT = 85
 SKETCH_LONGS = 8
+# How often each list links its sets to one of them before all that are apart are compared.
+STAR_ROUNDS = 4
 LEVEL_RATIO = 1.4
 
 
@@ -141,8 +143,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
     nodes = stored(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ["n", *_SKETCH])), "nodes")
 
     listed = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature").distinct()
-    firsts = listed.groupBy("signature").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = stored(listed.join(firsts, "signature").select("signature", "node", "first"), "shared")
+    several = listed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1").select("signature")
+    shared = stored(listed.join(several, "signature"), "shared")
 
     # Shingles of the sets that share a list with another.
     wanted = nodes.select("doc_id", "node").join(shared.select("node").distinct(), "node")
@@ -157,24 +159,36 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
         return (pairs.join(one, "a").join(other, "b")
                 .where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"))
 
-    a, b = nodes.alias("a"), nodes.alias("b")
-    to_first = (shared.where("node <> first").select(F.col("node").alias("later"), "first").distinct()
-                .join(a, F.col("later") == F.col("a.node")).join(b, F.col("first") == F.col("b.node"))
-                .where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    links = stored(confirmed(to_first), "first-links")
-    groups = connected_components(links)
-
-    # Lists that still hold more than one group, and their sets compared across groups.
-    placed = (shared.select("signature", "node").join(groups, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(placed.join(mixed.select("signature"), "signature", "left_semi").join(nodes.drop("doc_id"), "node"), "apart")
+    def mixed(groups: DataFrame | None) -> DataFrame:
+        """Lists that hold more than one group, with their sets and the sets' groups."""
+        placed = shared.withColumn("root", F.col("node")) if groups is None else \
+            shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        return placed.join(several.select("signature"), "signature", "left_semi")
+
+    links, groups = None, None
+    for turn in range(STAR_ROUNDS):
+        lists = stored(mixed(groups), "lists")
+        heads = lists.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("head"),
+                                                             F.col("root").alias("head_root"))).alias("h")).select("signature", "h.*")
+        a, b = nodes.alias("a"), nodes.alias("b")
+        to_head = (lists.join(heads, "signature").where("root <> head_root").select(F.col("node").alias("other"), "head").distinct()
+                   .join(a, F.col("other") == F.col("a.node")).join(b, F.col("head") == F.col("b.node"))
+                   .where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+        found = stored(confirmed(to_head), "star-links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+
+    # Sets that share a list and are still apart are all compared.
+    apart = stored(mixed(groups).join(nodes.drop("doc_id"), "node"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") < F.col("b.root")) & _may_link(percent))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     more = stored(confirmed(across), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    if groups is None or not more.isEmpty():
+        groups = connected_components(more if links is None else links.union(more))
 
     rooted = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
