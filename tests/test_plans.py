@@ -174,7 +174,7 @@ def test_generated_warehouse_passes_the_gate_with_a_peak_near_double(spark):
     from waybill.plans import generate
 
     store = _store(spark)
-    report = generate.generate_warehouse(spark, store, n_parcels=60000)
+    report = generate.generate_warehouse(Star(spark, data_dir("sf0.001")), store, n_parcels=60000)
     rows = {r.check_name: r for r in report.collect()}
     assert all(r.passed for r in rows.values()), rows
     daily = (store.read("daily_facility_throughput").groupBy("full_date", "is_peak_season")
@@ -191,7 +191,7 @@ def test_published_rollup_refreshes_when_an_input_file_changes(spark):
 
     folder = tempfile.mkdtemp(prefix="waybill-inputs-")
     for t in ("fact_shipment", "dim_date", "dim_facility"):
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     store = _store(spark)
     first = rollup.published_rollup(Star(spark, folder), store).count()
     rollup.published_rollup(Star(spark, folder), store).count()

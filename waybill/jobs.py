@@ -228,8 +228,10 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_staleness(spark: SparkSession, folder: str) -> DataFrame:
-    star, store = _star(spark, folder), _store(spark, "rollup_staleness")
-    return quality.rollup_staleness(star, rollup.refresh_throughput(star, store))
+    """The last published rollup against the parcels as they are now; published first if never."""
+    star, store = _star(spark, folder), _published(spark, folder)
+    last = store.read(rollup.ROLLUP) if store.has(rollup.ROLLUP) else _rollup(spark, folder)
+    return quality.rollup_staleness(star, last)
 
 
 # --------------------------------------------------------------------------- loads and tables
@@ -308,8 +310,9 @@ def read_time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_table(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    conformed, _ = conform.conform_table(spark.read.parquet(star.paths["fact_shipment"]),
-                                         "fact_shipment")
+    conformed, rejected = conform.conform_table(spark.read.parquet(star.paths["fact_shipment"]),
+                                                "fact_shipment")
+    _store(spark, "conform_table").publish("fact_shipment_rejected", rejected)
     return conformed
 
 
@@ -372,8 +375,8 @@ def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_facilities(spark: SparkSession, folder: str) -> DataFrame:
-    n = _star(spark, folder).table("dim_facility").count()
-    return builders.build_facilities(spark, n)
+    facilities = _star(spark, folder).table("dim_facility")
+    return builders.build_facilities(spark, facilities.count(), *builders.places(facilities))
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,10 +389,9 @@ def expand_by_weight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_pick(spark: SparkSession, folder: str) -> DataFrame:
-    """One pool day per parcel id of the stored fact, so the work grows with the fact."""
-    star = _star(spark, folder)
-    pool = builders.expand_by_weight(star.table("dim_date"))
-    return builders.weighted_pick(builders.parcel_ids(star), pool)
+    """One pool day for each id from 1 to 2,000,000."""
+    pool = builders.expand_by_weight(_star(spark, folder).table("dim_date"))
+    return builders.weighted_pick(spark.range(1, 2_000_001), pool)
 
 
 def assign_weighted_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,9 +409,8 @@ def build_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """As many generated parcels as the stored fact has, over its calendar and dimensions."""
     star = _star(spark, folder)
     n = star.table("fact_shipment").count()
-    customers = star.table("dim_customer").count()
-    return builders.build_shipments(spark, n, star.table("dim_date"), star.table("dim_facility"),
-                                    customers)
+    return builders.build_shipments(spark, n, *(star.table(f"dim_{t}") for t in
+                                                ("date", "carrier", "facility", "service_level", "customer")))
 
 
 def expand_scans(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,7 +422,7 @@ def generate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.plans import generate
     star = _star(spark, folder)
     n = star.table("fact_shipment").count()
-    return generate.generate_warehouse(spark, _store(spark, "generate_warehouse"), n)
+    return generate.generate_warehouse(star, _store(spark, "generate_warehouse"), n)
 
 
 # --------------------------------------------------------------------------- streaming

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exprs import exceeds_hours, in_range, rounded_ratio, ts
 from waybill.operators.reports import daily_facility_throughput
-from waybill.sources.star import Star, bounded_broadcast
+from waybill.sources.star import Star
 
 HISTORY_START = "2023-01-01 00:00:00"
-MAX_BROADCAST_VERSIONS = 5_000_000
 
 FACILITY_ATTRS = ["facility_name", "facility_type", "city", "region", "capacity_per_day"]
 SERVICE_ATTRS = ["service_name", "sla_hours", "is_express"]
@@ -121,10 +120,8 @@ def rejected_facility_changes(star: Star) -> DataFrame:
 def utilisation_at_capacity_in_force(star: Star) -> DataFrame:
     """Daily facility utilisation against the capacity in force that day and today's."""
     r = daily_facility_throughput(star)
-    h = bounded_broadcast(
-        facility_history(star).select("facility_key", "valid_from", "valid_to",
-                                      F.col("capacity_per_day").alias("capacity_in_force")),
-        MAX_BROADCAST_VERSIONS)
+    h = (facility_history(star).select("facility_key", "valid_from", "valid_to",
+                                      F.col("capacity_per_day").alias("capacity_in_force")))
     day = F.col("full_date").cast("timestamp_ntz")
     j = r.join(h, (r["facility_key"] == h["facility_key"]) & (h["valid_from"] <= day)
                & (h["valid_to"].isNull() | (day < h["valid_to"])), "left").drop(h["facility_key"])
@@ -150,10 +147,9 @@ def sla_breaches_as_of_ship_time(star: Star, start="2025-07-01",
                                  "service_key"))
     c = star.dim("dim_carrier").select("carrier_key", "carrier_code")
     s = star.dim("dim_service_level").select("service_key", "sla_hours")
-    h = bounded_broadcast(
-        service_level_history(star).select(
+    h = (service_level_history(star).select(
             F.col("service_key").alias("_hk"), "valid_from", "valid_to",
-            F.col("sla_hours").alias("sla_at_ship")), MAX_BROADCAST_VERSIONS)
+            F.col("sla_hours").alias("sla_at_ship")))
     j = p.join(c, "carrier_key").join(s, "service_key")
     j = j.join(h, (F.col("service_key") == F.col("_hk"))
                & (F.col("valid_from") <= F.col("shipped_at"))

@@ -331,6 +331,7 @@ o AS (SELECT s.shipment_id, s.scanned_at, s.scan_sequence, s.scan_id, s.facility
                   WHEN p.delivered_at IS NOT NULL THEN p.delivered_at
                   WHEN p.status = 'delivered' THEN s.scanned_at END AS end_at
       FROM scans s JOIN parcels p ON s.shipment_id = p.shipment_id
+      WHERE s.scanned_at < TIMESTAMP '2026-04-01'
       WINDOW w AS (PARTITION BY s.shipment_id
                    ORDER BY s.scanned_at, s.scan_sequence, s.scan_id)),
 cover AS (SELECT shipment_id, facility_key, CAST(scanned_at AS DATE) AS a,
@@ -348,7 +349,8 @@ stays AS (SELECT facility_key, CAST(scanned_at AS DATE) AS a, CAST(stay_end AS D
           FROM st WHERE stay_end IS NULL OR stay_end >= scanned_at),
 lastd AS (SELECT max(d) AS last_day FROM (
             SELECT CAST(scanned_at AS DATE) AS d FROM fact_scan_event
-            UNION ALL SELECT CAST(delivered_at AS DATE) FROM fact_shipment)),
+            UNION ALL SELECT CAST(delivered_at AS DATE) FROM fact_shipment)
+          WHERE d < DATE '2026-04-01'),
 fd AS (SELECT facility_key, min(a) AS first_day FROM stays GROUP BY facility_key),
 grid AS (SELECT facility_key,
                 CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP),

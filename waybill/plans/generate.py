@@ -10,23 +10,28 @@ from waybill.plans.store import TableStore
 from waybill.sources.star import Star
 
 
-def write_generated(spark: SparkSession, folder: str, n_parcels: int, n_facilities: int = 60,
+def write_generated(source: Star, folder: str, n_parcels: int, n_facilities: int = 60,
                     n_customers: int = 5000, seed: int = 42, start: str = "2023-01-01",
                     end: str = "2025-12-31") -> Star:
     """Build calendar, dimensions, parcels and scans and write them as `<folder>/<table>.parquet`
-    landing files; returns the star over them."""
+    landing files; returns the star over them. Carriers, service levels and place names are
+    those of `source`."""
+    spark = source.spark
+    carriers, service_levels = source.table("dim_carrier"), source.table("dim_service_level")
     calendar = builders.build_calendar(spark, start, end)
-    facilities = builders.build_facilities(spark, n_facilities, seed)
+    facilities = builders.build_facilities(spark, n_facilities, *builders.places(source.table("dim_facility")),
+                                           seed=seed)
     tables = {
         "dim_date": calendar,
-        "dim_carrier": builders.build_carriers(spark),
-        "dim_service_level": builders.build_service_levels(spark),
+        "dim_carrier": carriers,
+        "dim_service_level": service_levels,
         "dim_facility": facilities,
-        "dim_customer": builders.build_customers(spark, n_customers, seed),
+        "dim_customer": (customers := builders.build_customers(spark, n_customers, seed)),
     }
     for name, df in tables.items():
         df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    parcels = builders.build_shipments(spark, n_parcels, calendar, facilities, n_customers, seed)
+    parcels = builders.build_shipments(spark, n_parcels, calendar, carriers, facilities, service_levels,
+                                       customers, seed)
     parcels.write.mode("errorifexists").parquet(f"{folder}/fact_shipment.parquet")
     written = spark.read.parquet(f"{folder}/fact_shipment.parquet")
     builders.expand_scans(written, n_facilities, seed).write.mode("errorifexists") \
@@ -47,12 +52,12 @@ def load_and_gate(given: Star, store: TableStore, fail_on_gate: bool = False) ->
     return given.spark.createDataFrame(rows, report.schema)
 
 
-def generate_warehouse(spark: SparkSession, store: TableStore, n_parcels: int,
+def generate_warehouse(source: Star, store: TableStore, n_parcels: int,
                        n_facilities: int = 60, n_customers: int = 5000, seed: int = 42,
                        start: str = "2023-01-01", end: str = "2025-12-31",
                        fail_on_gate: bool = False) -> DataFrame:
     """Generate a warehouse of `n_parcels` parcels, then load, refresh and gate it exactly as
     real data. Returns the gate's report."""
-    given = write_generated(spark, f"{store.root}/landing", n_parcels, n_facilities,
+    given = write_generated(source, f"{store.root}/landing", n_parcels, n_facilities,
                             n_customers, seed, start, end)
     return load_and_gate(given, store, fail_on_gate)

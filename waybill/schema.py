@@ -187,16 +187,6 @@ DECLARED_MONTHS: dict[str, tuple[str, int]] = {
     "fact_scan_event": ("2023-01-01", 39),
 }
 
-# Upper bounds on dimension rows, used to decide when a dimension may be broadcast.
-# Dimensions do not grow with the facts; a dimension over its bound is joined by shuffle.
-DIMENSION_ROW_BOUNDS: dict[str, int] = {
-    "dim_date": 100_000,
-    "dim_carrier": 10_000,
-    "dim_facility": 100_000,
-    "dim_service_level": 10_000,
-    "dim_customer": 2_000_000,
-}
-
 
 def required_columns(table: str) -> list[str]:
     """Declared columns of a table that may not hold NULL."""

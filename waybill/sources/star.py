@@ -2,9 +2,7 @@
 
 Tables are Parquet, one path per table. Facts are read lazily with their declared
 schema, so no schema-inference job runs and Catalyst can push filters and
-column pruning into the scan. Dimensions are broadcast only after their row
-count is verified to be under a declared bound; a dimension over its bound is
-left to an ordinary shuffle join.
+column pruning into the scan. Spark picks each join by the sizes of its sides.
 """
 
 from __future__ import annotations
@@ -20,9 +18,6 @@ from waybill import schema as S
 SHIPMENT_KEY = ["shipment_id", "shipped_at"]
 SCAN_KEY = ["scan_id", "scanned_at"]
 
-# Verified dimension bounds per (application, path), so each file is checked once per session.
-_BOUND_CHECKS: dict[tuple[str, str, int], bool] = {}
-
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Session settings every job relies on: UTC wall-clock time and adaptive execution.
@@ -55,8 +50,6 @@ class Star:
             self.paths.update(paths)
         self._frames: dict[str, DataFrame] = {}
         self._unique: set[str] = set()
-        self._swapped: set[str] = set()
-        self._broadcastable: dict[str, bool] = {}
 
     def with_tables(self, unique=(), **frames: DataFrame) -> "Star":
         """A copy of this star in which some tables are replaced by given DataFrames.
@@ -68,8 +61,6 @@ class Star:
         other.folder = self.folder
         other._frames = {**self._frames, **frames}
         other._unique = (self._unique - set(frames)) | set(unique)
-        other._swapped = self._swapped | set(frames)
-        other._broadcastable = {k: v for k, v in self._broadcastable.items() if k not in frames}
         return other
 
     def table(self, name: str) -> DataFrame:
@@ -82,25 +73,8 @@ class Star:
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension, hinted for broadcast when its row count is within its declared bound."""
-        df = self.table(name)
-        bound = S.DIMENSION_ROW_BOUNDS.get(name)
-        if bound is None:
-            return df
-        if name not in self._broadcastable:
-            key = (self.spark.sparkContext.applicationId, self.paths.get(name, ""), bound)
-            if name in self._swapped or name not in self.paths:
-                key = None
-            if key is None or key not in _BOUND_CHECKS:
-                # A LIMIT-ed count stops reading once the bound is passed.
-                verdict = df.limit(bound + 1).count() <= bound
-                if key is not None:
-                    _BOUND_CHECKS[key] = verdict
-            else:
-                verdict = _BOUND_CHECKS[key]
-            self._broadcastable[name] = verdict
-        return F.broadcast(df) if self._broadcastable[name] else df
-
+        """A dimension; Spark broadcasts it or not by its size in bytes."""
+        return self.table(name)
 
     def parcels_once(self, df: DataFrame) -> DataFrame:
         """Parcels with repeated keys kept once; free when the stored fact is already unique."""
@@ -111,18 +85,6 @@ class Star:
         return df if "fact_scan_event" in self._unique else distinct_scans(df)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is verified to be at most `max_rows`.
-
-    Use for small derived tables (version histories, sketches, one-row totals).
-    The side is cached before it is counted, so the join reuses what the check
-    computed instead of deriving it again. Over the bound, the side is returned
-    unhinted and Spark chooses a shuffle join.
-    """
-    df = df.cache()
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise `df` in the session's checkpoint folder and cut its lineage.
 

@@ -84,7 +84,7 @@ def append_epoch(df: DataFrame, path: str, epoch: int, partition_by: list[str])
                      [*partition_by, EPOCH])
 
 
-def history_upto(spark: SparkSession, path: str, epoch: int, schema: T.StructType | None = None
+def history_upto(spark: SparkSession, path: str, epoch: int, schema: T.StructType | str | None = None
                  ) -> DataFrame:
     """History rows of every epoch up to and including `epoch`."""
     reader = spark.read

@@ -84,7 +84,8 @@ def stream_shipment_upsert(star: Star, feed_folder: str, out: str) -> DataFrame:
         numbers = rows.select("tracking_number").distinct()
         landing = (history_upto(spark, history, epoch).drop(EPOCH)
                    .join(numbers, "tracking_number", "left_semi"))
-        known = (history_upto(spark, keys_path, epoch - 1).drop(EPOCH)
+        known = (history_upto(spark, keys_path, epoch - 1,
+                              f"tracking_number string, shipment_id bigint, {EPOCH} bigint").drop(EPOCH)
                  if exists(spark, keys_path) else
                  spark.createDataFrame([], "tracking_number string, shipment_id bigint"))
         fresh = (landing.groupBy("tracking_number").agg(F.min("shipped_at").alias("_first"))
