@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.text import id_and_text, read_table
 
-BUCKETS, RANK, ROUNDS = 1 << 14, 96, 2
+BUCKETS, RANK, ROUNDS = 1 << 14, 64, 2
 # The space is fitted on the passages of about this many documents, in as many tasks.
 FIT_DOCUMENTS, FIT_TASKS, FIT_WORDS, ITEM_WEIGHT = 4_000, 8, 32, 100
 # Cosine from which on a passage is a candidate (as a share of the item's with itself); shares of an item's words, in order, that
@@ -113,6 +113,14 @@ def _gram(rows: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndar
     return out
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BUCKETS * RANK, np.float32)
+    for batch in batches:
+        for part in batch.column("total"):
+            total += np.frombuffer(part.as_buffer(), np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+
 def latent_space(docs: DataFrame, items: list[Item], idf: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the leading right singular vectors, by randomised subspace rounds.
 
@@ -140,9 +148,9 @@ def latent_space(docs: DataFrame, items: list[Item], idf: np.ndarray) -> np.ndar
                         total += _gram(np.split(part, range(FIT_WORDS, len(part), FIT_WORDS)), idf, shared.value)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
-        total = np.zeros((BUCKETS, RANK), np.float32)
-        for row in sample.mapInArrow(summed, "total binary").collect():  # one row for each of FIT_TASKS
-            total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
+        # One matrix from each of FIT_TASKS tasks; a last task adds them up for the driver.
+        parts = sample.mapInArrow(summed, "total binary").repartition(1).mapInArrow(_added, "total binary")
+        total = np.frombuffer(parts.first()["total"], np.float32).reshape(BUCKETS, RANK)
         own = _gram(queries, idf, basis)
         scale = ITEM_WEIGHT * np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9)
         basis = np.linalg.qr(total + own * np.float32(max(1.0, scale)))[0].astype(np.float32)
