@@ -46,17 +46,21 @@ def lowered(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").split()
 
 
-def common_subsequence(item: list[bytes], passage: list[bytes]) -> int:
-    """Length of the longest common subsequence, with one bit for each word of the item."""
-    places: dict[bytes, int] = {}
+def places_of(item: list) -> dict:
+    """For each word the bits of its places in an item."""
+    places: dict = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
-    row = full
+    return places
+
+
+def common_subsequence(places: dict, n: int, passage: list) -> int:
+    """Length of the longest common subsequence with an item of n words, a bit for each."""
+    row = full = (1 << n) - 1
     for word in passage:
-        if match := places.get(word, 0) & row:
+        if word in places and (match := places[word] & row):
             row = (row + match | row - match) & full
-    return len(item) - row.bit_count()
+    return n - row.bit_count()
 
 
 @dataclass
@@ -64,6 +68,7 @@ class Item:
     item_id: int
     words: list[bytes]
     answer: list[bytes]
+    buckets: dict[int, int]
 
 
 def items_of(benchmark: DataFrame) -> list[Item]:
@@ -77,7 +82,8 @@ def items_of(benchmark: DataFrame) -> list[Item]:
         words = [w.strip(TRIM) for w in lowered(r["text"])]
         last = r["text"].strip().rstrip(".!?").replace("\n", ". ").split(". ")[-1]
         if words:
-            out.append(Item(r["item_id"], words, [w.strip(TRIM) for w in lowered(last)]))
+            out.append(Item(r["item_id"], words, [w.strip(TRIM) for w in lowered(last)],
+                            places_of(Buckets().of(words).tolist())))
     return out
 
 
@@ -205,17 +211,26 @@ def _matches(words, buckets, items, vectors, queries, groups) -> Iterator[tuple[
     if not words:
         return
     sums = np.zeros((len(words) + 1, vectors.shape[1]), np.float32)
-    np.cumsum(vectors[buckets.of(words)], axis=0, out=sums[1:])
+    found = buckets.of(words)
+    np.cumsum(vectors[found], axis=0, out=sums[1:])
+    found, passed = found.tolist(), {}
     for width, own in groups:
         starts = np.arange(0, max(1, len(words) - width // 2), width // 4)
         passages = sums[np.minimum(starts + width, len(words))] - sums[starts]
         near = passages[:, :-1] @ queries[own].T >= COSINE * np.sqrt(np.maximum(passages[:, -1:], 1e-6))
         for window, i in np.argwhere(near) if near.any() else ():
-            item, start = items[own[i]], starts[window]
-            passage = [w.strip(TRIM) for w in words[max(0, start - width): start + 2 * width]]
-            share = common_subsequence(item.words, passage) / len(item.words)
+            item, start = items[own[i]], int(starts[window])
+            if start < passed.get(own[i], 0):
+                continue  # the stretch compared last reaches beyond this passage
+            passed[own[i]] = start + width // 2 + 1
+            stretch, n = slice(max(0, start - width), start + 2 * width), len(item.words)
+            # Equal words have equal buckets, so this share is never too small.
+            if common_subsequence(item.buckets, n, found[stretch]) < MATCH_WITH_ANSWER * n:
+                continue
+            passage = [w.strip(TRIM) for w in words[stretch]]
+            share = common_subsequence(places_of(item.words), n, passage) / n
             if share >= MATCH or share >= MATCH_WITH_ANSWER and \
-                    common_subsequence(item.answer, passage) == len(item.answer):
+                    common_subsequence(places_of(item.answer), len(item.answer), passage) == len(item.answer):
                 yield item.item_id, share
 
 
