@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # A cache is emptied beyond this many words or characters, which bounds a worker's memory.
-MAX_WORDS, MAX_CHARS = 500_000, 16_000_000
+MAX_WORDS, MAX_CHARS = 700_000, 16_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,16 +20,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+# Up to here, a letter's kind and its lower case are the same in every version of Unicode.
+_LATIN = "\u0250"
+
+
 class _Words(dict):
-    """Ids of words as bytes, found by the tokenizer when a word is first asked for."""
+    """Ids of words as bytes, found by the tokenizer when a word is first asked for.
+
+    Few words are new to it: a stop or comma after a letter is a piece of its own, and where the
+    tokenizer ignores case, so does the cache.
+    """
 
     def __init__(self, encode, before: str):
         super().__init__()
         self.encode, self.before, self.chars = encode, before, 0
+        self.marks = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, word: str) -> bytes | None:
         if self.before and (not word or word[0].isspace() or word[-1].isspace()):
             ids = None
+        elif word[-1:] in self.marks and word[-2:-1].isalpha() and word[-2] < _LATIN:
+            ids = self[word[:-1]]
+            ids = ids and ids + self.marks[word[-1]]
+        elif not self.before and word and max(word) < _LATIN and word != word.lower():
+            ids = self[word.lower()]
         else:
             ids = self.encode(self.before + word)
         self.chars += len(word)
