@@ -2,8 +2,9 @@
 
 Two lines match when their sets of words have a Jaccard similarity of 0.8 or more. The join
 that finds them is exact: each line's words are put in one global order, rarest first, and
-lines that match share a word among the first few. Word positions and set sizes rule out most
-other pairs before the sets are compared.
+lines that match share two neighbouring words among the first of that order. Neighbours are
+used because lists of single words grow with the corpus, and pairs of lines with their square.
+Word positions and set sizes rule out most other pairs before the sets are compared.
 """
 
 from __future__ import annotations
@@ -17,39 +18,98 @@ from waybill.llm.text import read_table, stored
 PART, WHOLE = 4, 5
 # Word counts are kept for this many slots of word hashes, however many words there are.
 SLOTS = 1 << 15
-_HASH_BITS = 52
+# A set of words on more than this share of all lines counts as hot; fewer than its inverse can.
+HOT_SHARE = 1e-4
 
 
 def _words(line: Column) -> Column:
-    """A line's words in lower case; white space is ASCII's."""
-    return F.array_remove(F.split(F.translate(F.lower(line), "\t\r\x0b\x0c", "    "), " "), "")
+    """Hashes of a line's distinct words in lower case; white space is ASCII's."""
+    found = F.split(F.lower(line), "[ \\t\\r\\x0b\\x0c]+")
+    return F.array_remove(F.array_distinct(F.transform(found, lambda w: F.hash(w))), F.hash(F.lit("")))
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+def _parities(words: Column) -> Column:
+    """Whether each of 64 classes holds an odd number of the words.
+
+    Two sets differ in at least as many words as parities.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda found, w: found.bitwiseXOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(63))))
 
 
-def _commonness(docs: DataFrame) -> Column:
-    """For each slot, a class from 0 (rare) to 15 (most common) by its count over all lines.
+def _commonness(lines: DataFrame) -> Column:
+    """For each slot of word hashes, the magnitude of its count over all lines.
 
     The table has SLOTS entries at any size of corpus, so the driver may hold it.
     """
-    counts = (docs.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word"))
-              .groupBy(_slot(F.col("word")).alias("slot")).count().collect())
-    mean = max(1.0, sum(r["count"] for r in counts) / SLOTS)
-    classes = [0] * SLOTS
+    counts = (lines.select(F.explode("words").alias("word"))
+              .groupBy(F.col("word").bitwiseAND(SLOTS - 1).alias("slot")).count().collect())
+    magnitudes = [0] * SLOTS
     for r in counts:
-        classes[r["slot"]] = min(15, int(r["count"] / mean).bit_length())
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<tinyint>")
+        magnitudes[r["slot"]] = r["count"].bit_length()
+    return F.split(F.lit(",".join(map(str, magnitudes))), ",").cast("array<bigint>")
 
 
-def _tokens(line: Column, commonness: Column) -> Column:
-    """A line's distinct words as numbers that sort by rarity: common slots last, long words first."""
-    def token(word: Column) -> Column:
-        rarity = (F.get(commonness, _slot(word)).cast("long") * 16 + 15 - F.least(F.length(word), F.lit(15)))
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+def _by_rarity(words: Column, commonness: Column) -> Column:
+    """Words as numbers in the global order: by magnitude of their count, then by hash."""
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(F.get(commonness, w.bitwiseAND(SLOTS - 1)), 32)
+                                    .bitwiseOR(w.cast("long").bitwiseAND((1 << 32) - 1))))
 
-    return F.array_sort(F.array_distinct(F.transform(_words(line), token)))
+
+def _neighbours(tokens: Column) -> Column:
+    """Hashes of the first neighbouring tokens, of which matching sets share at least one.
+
+    A token that only this set of n has breaks two of its neighbourhoods, one that only the
+    other has breaks one. For sets that match this makes 0.4 n at most.
+    """
+    first = F.floor(F.size(tokens) * 2 * (WHOLE - PART) / WHOLE).cast("int") + 1
+    first = F.least(first, F.size(tokens) - 1)
+    return F.zip_with(F.slice(tokens, 1, first), F.slice(tokens, 2, first), lambda x, y: F.xxhash64(x, y))
+
+
+def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of words that match another set whose first line is earlier: column set."""
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    # There are fewer than 1 / HOT_SHARE hot sets, so they fit a broadcast. One line stands for each.
+    hot = sets.where(F.col("n") > max(1.0, total * HOT_SHARE)).select("set", "first")
+    single = lines.where(F.col("size") >= PART).join(F.broadcast(hot), "set", "left").where("first is null or first = place")
+    listed = (single.select("set", _by_rarity(F.col("words"), _commonness(lines)).alias("tokens"))
+              .select("set", F.posexplode(_neighbours(F.col("tokens"))).alias("at", "pair")).repartition("pair"))
+    # Both sides of this join use the same columns, so Spark shuffles the rows once for the two.
+    several = (listed.groupBy("pair").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.min("at").alias("least"))
+               .where("low < high and least >= 0").select("pair"))
+    shared = listed.join(several.hint("merge"), "pair").select("pair", "set", "at")
+    lists = stored(shared.join(sets.drop("n"), "set"), "line-lists")
+
+    a = lists.alias("a")
+    # At most the words before the shared ones in either line, and those from them on, are common.
+    common = (F.least("a.at", "b.at")
+              + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")))
+    total_size = F.col("a.size") + F.col("b.size")
+    apart = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    may_match = ((F.col("a.pair") == F.col("b.pair")) & (F.col("a.first") > F.col("b.first"))
+                 & (F.col("a.size") * WHOLE >= F.col("b.size") * PART) & (F.col("b.size") * WHOLE >= F.col("a.size") * PART)
+                 & (common * (PART + WHOLE) >= total_size * PART)
+                 & (apart * (PART + WHOLE) <= total_size * (WHOLE - PART)))
+
+    def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The sets of `later` that match one of `earlier`."""
+        pairs = stored(later.alias("a").join(earlier.alias("b"), may_match)
+                       .select(F.col("a.set").alias("later"), F.col("b.set").alias("earlier")).distinct(), "line-pairs")
+        named = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
+        contents = stored(single.select("set", "words").join(named, "set", "left_semi").dropDuplicates(["set"]), "line-sets")
+        both = F.size(F.array_intersect("x", "y"))
+        return stored(pairs.join(contents.toDF("later", "x"), "later").join(contents.toDF("earlier", "y"), "earlier")
+                      .where(both * (PART + WHOLE) >= (F.size("x") + F.size("y")) * PART)
+                      .select(F.col("later").alias("set")).distinct(), "line-matches")
+
+    # Each list's lines are compared with its earliest first: that settles large groups of near
+    # copies without their pairs. Lines still open are compared with all earlier ones.
+    heads = lists.groupBy("pair").agg(F.min("first").alias("first"))
+    found = matches(lists, lists.join(heads, ["pair", "first"]))
+    rest = lists.join(found, "set", "left_anti").join(heads, ["pair", "first"], "left_anti")
+    return found.union(matches(rest, lists))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -59,45 +119,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     replaced). Lines without words stay, and so does a null text. A null doc_id comes first in
     the order. Rows equal in doc_id and text are one document: neither loses lines to the other.
     """
-    commonness = _commonness(docs)
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
                               "_text": F.xxhash64("text")})
-    lines = (keyed.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .withColumn("tokens", _tokens(F.col("words"), commonness)).where(F.size("tokens") > 0)
-             # One number gives the order of all lines.
-             .withColumn("place", F.col("_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("line"))
-             .withColumn("set", F.xxhash64("tokens")))
-    size = F.size("tokens")
-    sets = lines.groupBy("set").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-
-    # A match of a set of n words shares one of the first n - ceil(0.8 n) + 1.
-    prefix = F.slice("tokens", 1, (size - F.ceil(size * PART / WHOLE) + 1).cast("int"))
-    prefixes = (lines.select("set", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
-                .repartition("token").distinct())
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    # At most the words before the shared one in either line, and those from it on, are common.
-    common = (F.least("a.at", "b.at")
-              + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")))
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set"))
-                    & (F.col("a.size") * WHOLE >= F.col("b.size") * PART)
-                    & (F.col("b.size") * WHOLE >= F.col("a.size") * PART)
-                    & (common * (PART + WHOLE) >= (F.col("a.size") + F.col("b.size")) * PART))
-             .select(F.col("a.set").alias("one"), F.col("b.set").alias("other")).distinct())
-    pairs = stored(pairs, "line-pairs")
-    named = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
-    contents = stored(lines.select("set", F.transform("tokens", lambda t: t.bitwiseAND((1 << 31) - 1).cast("int")).alias("tokens"))
-                      .join(named, "set", "left_semi").dropDuplicates(["set"]), "line-sets")
-    one = contents.select(F.col("set").alias("one"), F.col("tokens").alias("x"))
-    other = contents.select(F.col("set").alias("other"), F.col("tokens").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    matches = (pairs.join(one, "one").join(other, "other")
-               .where(both * (PART + WHOLE) >= (F.size("x") + F.size("y")) * PART).select("one", "other"))
-    near = (matches.union(matches.select("other", "one")).toDF("set", "other")
-            .join(sets.select(F.col("set").alias("other"), "first"), "other")
-            .groupBy("set").agg(F.min("first").alias("near")))
-    earliest = (sets.join(near, "set", "left").where("n > 1 or near < first")
-                .select("set", F.least("first", "near").alias("earliest")))
-    removed = (lines.select("_id", "_text", "line", "set", "place").join(earliest, "set").where("place > earliest")
+    split = keyed.select("_id", "_text", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # One number gives the order of all lines.
+    place = F.col("_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("line")
+    lines = stored(split.select("_id", "_text", "line", _words(F.col("content")).alias("words"))
+                   .select("*", F.size("words").alias("size"), F.xxhash64(F.sort_array("words")).alias("set"),
+                           _parities(F.col("words")).alias("parities")), "lines").where("size > 0 and set is not null").withColumn("place", place)
+    sets = stored(lines.groupBy("set").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.min("size").alias("size"),
+                                           F.min("parities").alias("parities")), "line-firsts")
+    near = _near_repeats(lines, sets).withColumn("near", F.lit(True))
+    # All lines of a set go if it matches an earlier one, and all but the first if it does not.
+    repeated = sets.join(near, "set", "left").where("near or n > 1").select("set", "first", "near")
+    removed = (lines.join(repeated, "set").where("near or place > first")
                .groupBy("_id", "_text").agg(F.collect_set("line").alias("_removed")))
     all_lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_removed")
