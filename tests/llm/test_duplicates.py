@@ -41,6 +41,15 @@ def test_lines_against_all_pairs(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_lines_of_no_documents_and_of_repeated_rows(spark):
+    assert lines.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+    text = "one two three four five six"
+    rows = [(None, text), (1, text + "\nother"), (2, "a b c d e"), (2, "a b c d e"), (3, "a b c d")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["n_removed"]) for r in found) == [
+        (0, text, 0), (1, "other", 1), (2, "a b c d e", 0), (2, "a b c d e", 0), (3, "", 1)]
+
+
 def _without_repeats(rows):
     seen, out = set(), {}
     for doc_id, text in rows:
