@@ -1,15 +1,16 @@
-"""Find benchmark items in documents by latent semantic retrieval.
+"""Find benchmark items in documents, also where some of their words were changed.
 
-Passages are vectors of TF-IDF weights over hashed words. A randomised singular value
-decomposition gives a small space that keeps most of what tells passages apart; there every
-passage of every document is compared with the benchmark items by cosine. Candidates are
-confirmed by the longest common subsequence of words, so a few changed words don't hide an
-item; where the match is weaker, the item's answer must stand in the passage as well.
+A document holds an item if a passage of it has enough of the item's words in order: their
+longest common subsequence decides, so changed, added and missing words don't hide an item.
+Where the match is weaker, the item's answer must stand in the passage as well. An item may
+miss only so many words, so a passage that holds it has several of the item's rarest words;
+only passages with those are compared, and no others could match.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,26 +21,30 @@ from pyspark.sql import functions as F
 
 from waybill.llm.text import id_and_text, read_table
 
-BUCKETS, RANK, ROUNDS = 1 << 14, 64, 2
-# The space is fitted on the passages of about this many documents, in as many tasks.
-FIT_DOCUMENTS, FIT_TASKS, FIT_WORDS, ITEM_WEIGHT = 4_000, 8, 32, 100
-# Cosine from which on a passage is a candidate (as a share of the item's with itself); shares of an item's words, in order, that
-# confirm it alone or together with its answer.
-COSINE, MATCH, MATCH_WITH_ANSWER = 0.65, 0.8, 0.6
+# Shares of an item's words, in order, that confirm it alone or together with its answer.
+MATCH, MATCH_WITH_ANSWER = 0.8, 0.6
+# Length of a passage as a multiple of the item's.
+REACH = 3
+# Words searched at a time.
+STRETCH = 1 << 20
 TRIM = b".,;:!?\"'()[]{}"
 
 
-class Buckets(dict):
-    """Buckets of words in lower case without punctuation around them."""
+class Numbers(dict):
+    """Numbers of the items' words, in lower case without punctuation around them; 0 for all others."""
+
+    def __init__(self, known: dict[bytes, int]):
+        super().__init__()
+        self.known = known
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        out = self[word] = zlib.crc32(word.strip(TRIM)) % BUCKETS
+        out = self[word] = self.known.get(word.strip(TRIM), 0)
         return out
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def lowered(text: str) -> list[bytes]:
@@ -66,139 +71,76 @@ def common_subsequence(places: dict, n: int, passage: list) -> int:
 @dataclass
 class Item:
     item_id: int
-    words: list[bytes]
-    answer: list[bytes]
-    buckets: dict[int, int]
+    words: list[int]
+    answer: list[int]
+
+    def __post_init__(self):
+        self.places, self.answer_places, self.counts = places_of(self.words), places_of(self.answer), Counter(self.words)
+        self.needed = math.ceil(MATCH_WITH_ANSWER * len(self.words) - 1e-9)
+
+    def share_in(self, passage: list[int]) -> float:
+        """The share of the item's words that a passage has in order, 0 if that doesn't confirm it."""
+        share = common_subsequence(self.places, len(self.words), passage) / len(self.words)
+        confirmed = share >= MATCH or share >= MATCH_WITH_ANSWER and \
+            common_subsequence(self.answer_places, len(self.answer), passage) == len(self.answer)
+        return share if confirmed else 0.0
+
+    def rare_words(self, frequency: list[int]) -> tuple[list[int], int]:
+        """Rare words of the item, and how many of them at least are in a passage that holds it.
+
+        The frequencies decide only how few passages are compared, not which ones match.
+        """
+        chosen, least = [], self.needed - len(self.words)
+        for word in sorted(self.counts, key=frequency.__getitem__):
+            chosen.append(word)
+            least += self.counts[word]
+            if 2 * least >= self.needed:
+                break
+        return chosen, least
 
 
-def items_of(benchmark: DataFrame) -> list[Item]:
-    """The benchmark items, a set of queries small enough for every task.
+def items_of(benchmark: DataFrame) -> tuple[list[Item], dict[bytes, int]]:
+    """The benchmark items, a set of queries small enough for every task, and the numbers of their words.
 
     An item's answer is its last line, or without one its last sentence. Items without words
     can't be found.
     """
-    out = []
+    out, known = [], {}
+    numbers = lambda text: [known.setdefault(w.strip(TRIM), len(known) + 1) for w in lowered(text)]
     for r in benchmark.select("item_id", "text").dropna().distinct().orderBy("item_id", "text").collect():
-        words = [w.strip(TRIM) for w in lowered(r["text"])]
         last = r["text"].strip().rstrip(".!?").replace("\n", ". ").split(". ")[-1]
-        if words:
-            out.append(Item(r["item_id"], words, [w.strip(TRIM) for w in lowered(last)],
-                            places_of(Buckets().of(words).tolist())))
-    return out
-
-
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, n, buckets = np.zeros(BUCKETS, np.int64), 0, Buckets()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                found = np.zeros(BUCKETS, bool)
-                found[buckets.of(lowered(text))] = True
-                totals += found
-                n += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, BUCKETS)), pa.array(np.append(n, totals))], names=["bucket", "n"])
-
-    sums = id_and_text(docs).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS + 1)
-    counts[sums["bucket"].to_numpy(np.int64) + 1] = sums["n"].to_numpy(float)
-    return np.log((1 + counts[0]) / (1 + counts[1:])).astype(np.float32) + np.float32(0.1)
-
-
-def _gram(rows: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the passages A, each a list of buckets."""
-    words, sizes = np.concatenate(rows), np.array([len(r) for r in rows])
-    owner, starts = np.repeat(np.arange(len(rows)), sizes), np.cumsum(sizes) - sizes
-    norm = np.sqrt(np.add.reduceat(idf[words] ** 2, starts))[owner]
-    weight = (idf[words] / norm)[:, None]
-    latent = np.add.reduceat(weight * basis[words], starts, axis=0)
-    order = np.argsort(words, kind="stable")
-    found, first = np.unique(words[order], return_index=True)
-    out = np.zeros_like(basis)
-    out[found] = np.add.reduceat((weight * latent[owner])[order], first, axis=0)
-    return out
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS * RANK, np.float32)
-    for batch in batches:
-        for part in batch.column("total"):
-            total += np.frombuffer(part.as_buffer(), np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
-
-
-def latent_space(docs: DataFrame, items: list[Item], idf: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the leading right singular vectors, by randomised subspace rounds.
-
-    Fitted on passages of a bounded sample of documents, spread over the executors, and on all
-    items, which weigh ITEM_WEIGHT times as much as the sample.
-    """
-    spark = docs.sparkSession
-    texts = id_and_text(docs)
-    rate = min(1.0, FIT_DOCUMENTS / max(1, docs.count()))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(rate * 1_000_000)).repartition(FIT_TASKS)
-    buckets = Buckets()
-    queries = [buckets.of(i.words) for i in items]
-    basis = np.linalg.qr(np.random.default_rng(9).standard_normal((BUCKETS, RANK)))[0].astype(np.float32)
-    sample = sample.select(F.substring("text", 1, 1 << 30).alias("text")).cache()
-    for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(basis)
-
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, own = np.zeros((BUCKETS, RANK), np.float32), Buckets()
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    found = own.of(lowered(text))
-                    for at in range(0, len(found), FIT_WORDS << 10):
-                        part = found[at: at + (FIT_WORDS << 10)]
-                        total += _gram(np.split(part, range(FIT_WORDS, len(part), FIT_WORDS)), idf, shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
-
-        # One matrix from each of FIT_TASKS tasks; a last task adds them up for the driver.
-        parts = sample.mapInArrow(summed, "total binary").repartition(1).mapInArrow(_added, "total binary")
-        total = np.frombuffer(parts.first()["total"], np.float32).reshape(BUCKETS, RANK)
-        own = _gram(queries, idf, basis)
-        scale = ITEM_WEIGHT * np.linalg.norm(total) / max(np.linalg.norm(own), 1e-9)
-        basis = np.linalg.qr(total + own * np.float32(max(1.0, scale)))[0].astype(np.float32)
-    sample.unpersist()
-    return basis
+        if words := numbers(r["text"]):
+            out.append(Item(r["item_id"], words, numbers(last)))
+    return out, known
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id and the best share of its words.
 
-    Every passage of every document is searched, at about the length of each item. A null or
-    empty text, an empty table or an empty benchmark gives no rows; a document given twice is
+    Every passage of every document is searched, at REACH times the length of each item. A null
+    or empty text, an empty table or an empty benchmark gives no rows; a document given twice is
     reported once; other columns are ignored.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, matched double"
-    items = items_of(benchmark)
+    items, known = items_of(benchmark)
     if not items:
         return spark.createDataFrame([], schema)
-    idf = inverse_frequencies(docs)
-    # The last column adds up to a passage's squared length before it was mapped to the space.
-    vectors = np.hstack([latent_space(docs, items, idf) * idf[:, None], idf[:, None] ** 2])
-    buckets = Buckets()
-    sums = np.stack([vectors[buckets.of(i.words)].sum(axis=0) for i in items])
-    queries = sums[:, :-1] * (np.sqrt(sums[:, -1:]) / np.maximum((sums[:, :-1] ** 2).sum(axis=1, keepdims=True), 1e-9))
-    # Items of like length share one width of passage.
-    widths = np.array([max(8, 1 << round(np.log2(len(i.words)))) for i in items])
-    shared = spark.sparkContext.broadcast((items, vectors, queries, widths))
+    shared = spark.sparkContext.broadcast((items, known))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, vectors, queries, widths = shared.value
-        own = Buckets()
-        groups = [(int(w), np.flatnonzero(widths == w)) for w in np.unique(widths)]
+        items, known = shared.value
+        numbers = Numbers(known)
         for batch in batches:
-            found: dict[tuple, float] = {}
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                words = lowered(text)
-                for at in range(0, len(words), 1 << 14):  # long texts in stretches that overlap
-                    stretch = words[at: at + (1 << 14) + 1024]
-                    for item, share in _matches(stretch, own, items, vectors, queries, groups):
-                        found[doc_id, item] = max(share, found.get((doc_id, item), 0.0))
-            rows = [(d, i, s) for (d, i), s in found.items()]
+            rows, ids, texts, size = [], [], [], 0
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids.append(doc_id.as_py())
+                texts.append(numbers.of(lowered(text.as_py())))
+                size += len(texts[-1])
+                if size >= STRETCH:
+                    rows += [(ids[k], item, share) for k, item, share in matches(texts, items, len(known))]
+                    ids, texts, size = [], [], 0
+            rows += [(ids[k], item, share) for k, item, share in matches(texts, items, len(known))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.int64(), pa.float64()))],
                 names=["doc_id", "item_id", "matched"])
@@ -207,31 +149,49 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"))
 
 
-def _matches(words, buckets, items, vectors, queries, groups) -> Iterator[tuple[int, float]]:
-    if not words:
-        return
-    sums = np.zeros((len(words) + 1, vectors.shape[1]), np.float32)
-    found = buckets.of(words)
-    np.cumsum(vectors[found], axis=0, out=sums[1:])
-    found, passed = found.tolist(), {}
-    for width, own in groups:
-        starts = np.arange(0, max(1, len(words) - width // 2), width // 4)
-        passages = sums[np.minimum(starts + width, len(words))] - sums[starts]
-        near = passages[:, :-1] @ queries[own].T >= COSINE * np.sqrt(np.maximum(passages[:, -1:], 1e-6))
-        for window, i in np.argwhere(near) if near.any() else ():
-            item, start = items[own[i]], int(starts[window])
-            if start < passed.get(own[i], 0):
-                continue  # the stretch compared last reaches beyond this passage
-            passed[own[i]] = start + width // 2 + 1
-            stretch, n = slice(max(0, start - width), start + 2 * width), len(item.words)
-            # Equal words have equal buckets, so this share is never too small.
-            if common_subsequence(item.buckets, n, found[stretch]) < MATCH_WITH_ANSWER * n:
-                continue
-            passage = [w.strip(TRIM) for w in words[stretch]]
-            share = common_subsequence(places_of(item.words), n, passage) / n
-            if share >= MATCH or share >= MATCH_WITH_ANSWER and \
-                    common_subsequence(places_of(item.answer), len(item.answer), passage) == len(item.answer):
-                yield item.item_id, share
+def candidates(words: np.ndarray, items: list[Item], n_known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Items and places, in order, where the first of enough rare words of an item stands within its reach."""
+    frequency = np.bincount(words, minlength=n_known + 1).tolist()
+    rare = [item.rare_words(frequency) for item in items]
+    least, reach = np.array([n for _, n in rare]), np.array([REACH * len(item.words) for item in items])
+    # For each word the items that it is a rare word of.
+    word = np.array([w for chosen, _ in rare for w in chosen])
+    owner = np.repeat(np.arange(len(items)), [len(chosen) for chosen, _ in rare])[np.argsort(word, kind="stable")]
+    sizes = np.bincount(word, minlength=n_known + 1)
+    starts = np.cumsum(sizes) - sizes
+    places = np.flatnonzero(sizes[words] > 0)
+    each = sizes[words[places]]
+    nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    item = owner[np.repeat(starts[words[places]], each) + nth]
+    # One sorted row of places for all items, too far apart to be within reach of each other.
+    apart = len(words) + int(reach.max())
+    row = np.sort(item * apart + np.repeat(places, each))
+    item = row // apart
+    last = np.arange(len(row)) + least[item] - 1
+    near = last < len(row)
+    near[near] = row[last[near]] - row[near] < reach[item[near]]
+    return item[near], row[near] % apart
+
+
+def matches(texts: list[np.ndarray], items: list[Item], n_known: int) -> Iterator[tuple[int, int, float]]:
+    """The text's number, the item's id and the best share for each item that a text holds."""
+    words = np.concatenate([*texts, np.zeros(0, np.int32)])
+    ends = np.cumsum([len(t) for t in texts])
+    found: dict[tuple[int, int], float] = {}
+    searched = {}
+    for k, place in zip(*(a.tolist() for a in candidates(words, items, n_known))):
+        item, text = items[k], int(np.searchsorted(ends, place, "right"))
+        reach, end = REACH * len(item.words), int(ends[text])
+        start = max(end - len(texts[text]), place - reach + 1, searched.get(k, 0))
+        searched[k] = place + 1
+        around = words[start: min(end, place + reach)].tolist()
+        if common_subsequence(item.places, len(item.words), around) < item.needed:
+            continue
+        for i in range(place + 1 - start):
+            if around[i] in item.places and (share := item.share_in(around[i: i + reach])):
+                found[text, item.item_id] = max(share, found.get((text, item.item_id), 0.0))
+    for (text, item_id), share in found.items():
+        yield text, item_id, share
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
