@@ -3,7 +3,8 @@
 A surrogate is a keyed function of what is replaced, so one person, address or number has one
 surrogate in all documents, and nobody without the key can tell which. Letters become letters
 of the same kind and script, digits stay digits, and payment cards keep their check sum. A
-name keeps its title and its last letter, which carry its gender in many languages. Where two
+name keeps its title and its last letter, which carry its gender in many languages. A name is
+known by its title, and then replaced wherever the same document mentions it. Where two
 originals would get one surrogate, or a surrogate is itself an original, the key is varied for
 the later one until all are distinct.
 """
@@ -15,16 +16,26 @@ from pyspark.sql import functions as F
 
 from waybill.llm.text import read_table, stored
 
-# Titles that a name follows, in the languages they are used in.
-TITLES = ("Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mademoiselle|Señor|Señora|Señorita|Signor|Signora"
-          "|Господин|Госпожа|Κύριος|Κυρία")
+# Titles that a name follows, in the languages they are used in; those in full can't end a sentence before the name.
+TITLES = ("(?:Mr|Mrs|Ms|Mx|Miss|Mister|Dr|Prof|Rev|Hon|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señor|Señora|Señorita"
+          "|Sr|Sra|Srta|Signor|Signora|Sig|Dott|Господин|Госпожа|Г-н|Г-жа|Κύριος|Κυρία)\\.?"
+          "|(?:Doctor|Professor|Reverend|Sir|Dame|Lord|Lady|Madam|Doktor|Fräulein|Docteur|Professeur|Doctora|Profesor|Profesora"
+          "|Dottore|Dottoressa|Professore|Professoressa|Senhor|Senhora|Доктор|Профессор)")
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# With a country code or an area code in brackets; in groups of 3, 3 and 4 digits; with a leading zero and 9 digits or more, but no date.
+PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+         r"|\+\d{1,3}[ .-]?\(0\)[ .-]?\d{2,4}(?:[ .-]?\d{2,8}){1,3}(?!\d)"
+         r"|(?<![\w.,+/-])(?:1[ .-])?\d{3}(?:-\d{3}-| \d{3} |\.\d{3}\.)\d{4}(?![\w-])"
+         r"|(?<![\w.,+/-])(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=0(?:[ /.-]?\d){8,12}(?!\d))0\d{1,4}(?:[ /-]\d{2,8}|\.\d\d(?!\d)){1,4}(?![\w-])")
 CARD = r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-NAME = rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ANY = "|".join((EMAIL, IP_ADDRESS, PHONE, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), NATIONAL_ID, NAME))
+LETTER = r"[\p{L}\p{M}]"
+# A word of a name, without the s of a genitive; initials and words like "von" may stand before it.
+NAME_WORD = rf"\p{{Lu}}(?:{LETTER}|['’-](?!s(?!{LETTER})){LETTER})++"
+BEFORE = r"(?:(?:\p{Lu}\.|von|van|der|den|de|la|del|di|da|dos|du|le|al|bin|ibn) ?\b)*"
+TITLED_NAME = rf"(?<!\p{{L}})(?:(?:{TITLES}) )+({BEFORE}{NAME_WORD}(?: {BEFORE}{NAME_WORD}){{0,2}})"
+NUMBERS = "|".join((EMAIL, IP_ADDRESS, CARD.replace(r"\1", r"[ -]?").replace("([ -]?)", "[ -]?"), PHONE, NATIONAL_ID))
 
 # A character is replaced by one of its own row.
 ALIKE = ("123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "áéíóúàèìòùâêîôûäöü",
@@ -57,11 +68,15 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, d: a + d) % 10
 
 
+def _is_address(found: Column) -> Column:
+    return found.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$")
+
+
 def _canonical(found: Column) -> Column:
     """What all spellings of one original have in common."""
     digits = F.regexp_replace(found, r"\D", "")
     return (F.when(F.contains(found, F.lit("@")), F.lower(found))
-            .when(found.rlike(r"^[\d.]+$") & F.contains(found, F.lit(".")), found)
+            .when(_is_address(found), found)
             .when(found.rlike(r"^[+(\d]"), digits).otherwise(found))
 
 
@@ -81,16 +96,28 @@ def _surrogate(original: Column, key: str, turn: Column) -> Column:
     number = F.array_join(F.transform(_chars(original), lambda c, i: F.when(
         c.rlike(r"\d"), F.substring(new, F.length(F.regexp_replace(F.substring(original, F.lit(1), i + 1), r"\D", "")), F.lit(1)))
         .otherwise(c)), "")
+    # Short names have few surrogates of their own length, so later turns add letters.
+    longer = F.concat(F.substring(original, F.lit(1), F.length(original) - 1),
+                      F.repeat(F.lower(F.substring(original, -2, 1)), F.floor(turn / 4).cast("int")), F.substring(original, -1, 1))
     return (F.when(F.contains(original, F.lit("@")), email)
-            .when(original.rlike(r"^[\d.]+$") & F.contains(original, F.lit(".")), octets)
+            .when(_is_address(original), octets)
             .when(original.rlike(r"^[+(\d]"), number)
-            .otherwise(_disguised(original, seed, keep_last=1)))
+            .otherwise(_disguised(longer, seed, keep_last=1)))
 
 
 def _parts(found: Column) -> Column:
-    """The originals in a match: a name's words after its title, or the match itself."""
-    is_name = found.rlike(rf"^(?:{TITLES})\b")
-    return F.when(is_name, F.slice(F.split(found, " "), 2, 99)).otherwise(F.array(found))
+    """The originals in a match: a name's words, or the match itself."""
+    is_name = found.rlike(r"^\p{L}") & ~F.contains(found, F.lit("@"))
+    return F.when(is_name, F.split(found, " ")).otherwise(F.array(found))
+
+
+def _personal(text: Column) -> Column:
+    """The pattern of a text's personal data: with its titled names, also where they stand alone."""
+    titled = F.array_join(F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(1)), " ")
+    # In falling order a name comes before its own beginnings.
+    names = F.array_join(F.sort_array(F.array_distinct(F.regexp_extract_all(titled, F.lit(NAME_WORD), F.lit(0))), asc=False), "|")
+    name = F.concat(F.lit("(?:"), names, F.lit(f")(?!{LETTER})"))
+    return F.when(names != "", F.concat(F.lit(rf"{NUMBERS}|(?<!{LETTER})"), name, F.lit("(?: "), name, F.lit(")*"))).otherwise(F.lit(NUMBERS))
 
 
 def distinct_turns(originals: DataFrame, key: str) -> DataFrame:
@@ -119,7 +146,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Every row and column is kept (one named n_replaced is replaced); a null text stays null.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    found = F.regexp_extract_all("text", F.col("_personal"), F.lit(0))
+    docs = docs.withColumn("_personal", _personal(F.col("text")))
     originals = docs.select(F.explode(found).alias("match")).select(F.explode(_parts(F.col("match"))).alias("original"))
     turns = distinct_turns(originals, key)
     out = docs.withColumn("_found", found)
@@ -136,14 +164,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def replaced(match: Column) -> Column:
         turn = lambda part: F.coalesce(F.element_at("_turns", _canonical(part)), F.lit(0))
-        new = F.array_join(F.transform(_parts(match), lambda p: _surrogate(p, key, turn(p))), " ")
-        title = F.regexp_extract(match, rf"^(?:{TITLES})\.? ", 0)
-        return F.concat(title, new)
+        return F.array_join(F.transform(_parts(match), lambda p: _surrogate(p, key, turn(p))), " ")
 
-    between = F.split("text", ANY, -1)
+    between = F.split("text", F.col("_personal"), -1)
     pieces = F.zip_with(between, F.transform("_found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return (out.withColumn("text", F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0))).drop("_found", "_turns"))
+            .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0))).drop("_found", "_turns", "_personal"))
 
 
 def private_documents(spark: SparkSession, folder: str, key: str = "waybill") -> DataFrame:
