@@ -105,6 +105,19 @@ def test_groups_against_all_pairs(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_groups_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (None, c), (None, c + " more"), (None, c), (7, d), (7, d), (8, None), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [
+        (0, 0), (0, 0), (0, 0), (1, 1), (1, 1), (2, 1), (3, 1), (7, 7), (7, 7), (8, 8), (8, 8), (9, 9)]
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.first_of_groups(docs, 80, 5).collect()]
+    of_c = [row for row in kept if row[0] is None]
+    assert len(of_c) == 1 and of_c[0] in rows
+    assert sorted((i, t or "") for i, t in kept if i) == sorted([(1, a), (1, b), (7, d), (8, ""), (8, ""), (9, "")])
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert lines.remove_repeated_lines(none).count() == 0

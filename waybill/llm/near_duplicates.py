@@ -105,11 +105,11 @@ def _sets(percent: int, words: int):
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             sketches = np.stack([sketch(s) for s in sets]) if sets else np.zeros((0, SKETCH_LONGS), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([int((s * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets], pa.int64()),
                  *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)),
                  pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "node", *_SKETCH, "signatures"])
+                names=["doc_id", "row", "n", "node", *_SKETCH, "signatures"])
     return made
 
 
@@ -130,6 +130,11 @@ def _may_link(percent: int) -> Column:
             & (apart * (100 + percent) <= total * (100 - percent)))
 
 
+def _row() -> Column:
+    """A hash of id and text: ids may be missing or stand for several texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's group: doc_id, n_shingles and component_id, the group's smallest doc_id.
 
@@ -137,18 +142,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
     doc_id come back as often as given. A null doc_id is never a group's name unless all are
     null. Other columns are ignored; no documents give no rows.
     """
-    texts = id_and_text(docs)
+    return _grouped(docs, percent, words).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """For each document doc_id, row, n, component_id and root, which no two groups have in common."""
+    texts = id_and_text(docs).withColumn("row", _row())
     kinds = ", ".join(f"{s} long" for s in _SKETCH)
-    sets = stored(texts.mapInArrow(_sets(percent, words), f"doc_id long, n long, node long, {kinds}, signatures array<long>"), "sets")
-    nodes = stored(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ["n", *_SKETCH])), "nodes")
+    sets = stored(texts.mapInArrow(_sets(percent, words), f"doc_id long, row long, n long, node long, {kinds}, signatures array<long>"), "sets")
+    nodes = stored(sets.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ["doc_id", "row", "n", *_SKETCH])), "nodes")
 
     listed = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature").distinct()
     several = listed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1").select("signature")
     shared = stored(listed.join(several, "signature"), "shared")
 
     # Shingles of the sets that share a list with another.
-    wanted = nodes.select("doc_id", "node").join(shared.select("node").distinct(), "node")
-    contents = stored(texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    wanted = nodes.select("row", "node").join(shared.select("node").distinct(), "node")
+    contents = stored(texts.join(wanted, "row").dropDuplicates(["node"]).select("node", "text")
                       .mapInArrow(_contents(words), "node long, found array<long>"), "contents")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -182,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
         groups = connected_components(links)
 
     # Sets that share a list and are still apart are all compared.
-    apart = stored(mixed(groups).join(nodes.drop("doc_id"), "node"), "apart")
+    apart = stored(mixed(groups).join(nodes.drop("doc_id", "row"), "node"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") < F.col("b.root")) & _may_link(percent))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
@@ -192,9 +202,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
 
     rooted = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = rooted.join(named, "root").select("node", "component_id")
-    return (sets.select("doc_id", "n", "node").join(components, "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    components = rooted.join(named, "root").select("node", "root", "component_id")
+    return (sets.select("doc_id", "row", "n", "node").join(components, "node", "left")
+            .select("doc_id", "row", "n", "root", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,8 +212,21 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def first_of_groups(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """One document of each group, that with the smallest doc_id, and all without words."""
+    rows = stored(_grouped(docs, percent, words).where("n > 0").drop("n"), "grouped")
+    first = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("row").alias("row")).select("row")
+    later = rows.join(first, "row", "left_anti").select("row")
+    repeated = rows.groupBy("row").agg(F.count("*").alias("times")).where("times > 1").select("row")
+    named = docs.withColumn("_row", _row())
+    match = lambda keys: F.col("_row") == keys["row"]
+    gone, chosen = later.union(repeated).distinct(), repeated.join(first, "row", "left_semi")
+    once = named.join(gone, match(gone), "left_anti")
+    # Equal rows can't be told apart, so one of them is picked.
+    picked = named.join(chosen, match(chosen), "left_semi").dropDuplicates(["_row"])
+    return once.union(picked).select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group, that with the smallest doc_id, by five-word shingles at 0.8."""
-    groups = near_duplicate_groups(docs, percent=80, words=5)
-    later = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return first_of_groups(docs, percent=80, words=5)
