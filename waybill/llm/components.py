@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.text import stored
+from waybill.llm.text import Scratch, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     it knows, until nothing moves. Rounds grow with the logarithm of the longest path, and no
     task needs all neighbours of a node at once.
     """
-    edges = stored(links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.stored(links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                           .distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -25,9 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .where("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        hung = stored(small.select("a", F.col("m").alias("b")).union(small.select("b", "m")).where("a <> b").distinct(), "links")
+        hung = scratch.stored(small.select("a", F.col("m").alias("b")).union(small.select("b", "m")).where("a <> b").distinct())
         # All nodes hang under roots, each under one, when no node is both a child and a parent.
         moved = hung.join(hung.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
         if moved.isEmpty():
-            return hung.groupBy("a").agg(F.min("b").alias("b")).union(hung.select("b", "b").distinct()).toDF("node", "root")
+            found = hung.groupBy("a").agg(F.min("b").alias("b")).union(hung.select("b", "b").distinct()).toDF("node", "root")
+            found = stored(found, "components")
+            scratch.clear()
+            return found
         edges = hung

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.components import connected_components
-from waybill.llm.text import SubstringHash, id_and_text, read_table, stored
+from waybill.llm.text import Scratch, SubstringHash, id_and_text, read_table, sized, stored
 
 SHINGLE_WORDS = 4
 # Sets link when 100 * |A & B| >= PERCENT * |A | B|.
@@ -99,17 +99,32 @@ def sketch(found: np.ndarray) -> np.ndarray:
 _SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
 
 
-def _sets(percent: int, words: int):
+def _node(found: np.ndarray) -> int | None:
+    """A hash of the whole set; none for an empty one."""
+    return int((found * (found | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(found) else None
+
+
+def _sets(words: int):
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             sketches = np.stack([sketch(s) for s in sets]) if sets else np.zeros((0, SKETCH_LONGS), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([int((s * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets], pa.int64()),
-                 *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)),
-                 pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "row", "n", "node", *_SKETCH, "signatures"])
+                 pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS))],
+                names=["doc_id", "row", "n", "node", *_SKETCH])
+    return made
+
+
+def _signed(percent: int, words: int):
+    """A row for each signature of each set. Few are shared, so they are made anew rather than stored."""
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {_node(s): s for s in (shingles(t, words) for t in batch.column("text").to_pylist()) if len(s)}
+            own = [signatures(s, percent).view(np.int64) for s in sets.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(list(sets), np.int64), list(map(len, own)))), pa.array(np.concatenate([np.zeros(0, np.int64), *own]))],
+                names=["node", "signature"])
     return made
 
 
@@ -147,24 +162,27 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int =
 
 def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """For each document doc_id, row, n, component_id and root, which no two groups have in common."""
+    scratch = Scratch(docs.sparkSession)
     texts = id_and_text(docs).withColumn("row", _row())
     kinds = ", ".join(f"{s} long" for s in _SKETCH)
-    sets = stored(texts.mapInArrow(_sets(percent, words), f"doc_id long, row long, n long, node long, {kinds}, signatures array<long>"), "sets")
+    sets = stored(texts.mapInArrow(_sets(words), f"doc_id long, row long, n long, node long, {kinds}"), "sets")
     nodes = stored(sets.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ["doc_id", "row", "n", *_SKETCH])), "nodes")
 
-    listed = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature").distinct()
+    listed = texts.select("text").mapInArrow(_signed(percent, words), "node long, signature long").repartition("signature").distinct()
     several = listed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1").select("signature")
-    shared = stored(listed.join(several, "signature"), "shared")
+    shared = scratch.stored(listed.join(several, "signature"))
 
     # Shingles of the sets that share a list with another.
-    wanted = nodes.select("row", "node").join(shared.select("node").distinct(), "node")
-    contents = stored(texts.join(wanted, "row").dropDuplicates(["node"]).select("node", "text")
-                      .mapInArrow(_contents(words), "node long, found array<long>"), "contents")
+    wanted = scratch.stored(nodes.select("row", "node").join(shared.select("node").distinct(), "node"))
+    contents = scratch.stored(texts.join(sized(wanted), "row").select("node", "text")
+                              .mapInArrow(_contents(words), "node long, found array<long>"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs of nodes (a, b) whose sets link."""
-        one = contents.select(F.col("node").alias("a"), F.col("found").alias("x"))
-        other = contents.select(F.col("node").alias("b"), F.col("found").alias("y"))
+        pairs = scratch.stored(pairs)
+        named = scratch.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        own = contents.join(sized(named), "node", "left_semi").dropDuplicates(["node"])
+        one, other = own.toDF("a", "x"), own.toDF("b", "y")
         both = F.size(F.array_intersect("x", "y"))
         return (pairs.join(one, "a").join(other, "b")
                 .where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"))
@@ -178,27 +196,28 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
 
     links, groups = None, None
     for turn in range(STAR_ROUNDS):
-        lists = stored(mixed(groups), "lists")
+        lists = scratch.stored(mixed(groups))
         heads = lists.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("head"),
                                                              F.col("root").alias("head_root"))).alias("h")).select("signature", "h.*")
         a, b = nodes.alias("a"), nodes.alias("b")
         to_head = (lists.join(heads, "signature").where("root <> head_root").select(F.col("node").alias("other"), "head").distinct()
                    .join(a, F.col("other") == F.col("a.node")).join(b, F.col("head") == F.col("b.node"))
                    .where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-        found = stored(confirmed(to_head), "star-links")
+        found = scratch.stored(confirmed(to_head))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
 
     # Sets that share a list and are still apart are all compared.
-    apart = stored(mixed(groups).join(nodes.drop("doc_id", "row"), "node"), "apart")
+    apart = scratch.stored(mixed(groups).join(nodes.drop("doc_id", "row"), "node"))
     a, b = apart.alias("a"), apart.alias("b")
     across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") < F.col("b.root")) & _may_link(percent))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = stored(confirmed(across), "more-links")
+    more = scratch.stored(confirmed(across))
     if groups is None or not more.isEmpty():
         groups = connected_components(more if links is None else links.union(more))
+    scratch.clear()
 
     rooted = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from waybill.plans.store import shared_folder
 
+BROADCAST_ROWS = 4_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -33,6 +35,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(keys: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row, marked for a broadcast if it has few enough rows.
+
+    Beyond that bound, about 100 MB in memory, Spark joins it by a shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+class Scratch:
+    """Tables that an operator stores for its own later steps, removed together when these are done."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = os.path.join(shared_folder(spark), "waybill", "corpus", f"scratch-{uuid.uuid4().hex}")
+        self._made = 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """As the function of this name; what the operator returns must not read this table."""
+        self._made += 1
+        path = os.path.join(self._folder, str(self._made))
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        if self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def words(text: str) -> list[bytes]:
     """The runs of characters between ASCII white space (blank, and 0x09 to 0x0D)."""
     return text.encode("utf-8", "surrogatepass").split()
