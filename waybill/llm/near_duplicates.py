@@ -104,27 +104,16 @@ def _node(found: np.ndarray) -> int | None:
     return int((found * (found | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if len(found) else None
 
 
-def _sets(words: int):
+def _sets(percent: int, words: int):
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             sketches = np.stack([sketch(s) for s in sets]) if sets else np.zeros((0, SKETCH_LONGS), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS))],
-                names=["doc_id", "row", "n", "node", *_SKETCH])
-    return made
-
-
-def _signed(percent: int, words: int):
-    """A row for each signature of each set. Few are shared, so they are made anew rather than stored."""
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {_node(s): s for s in (shingles(t, words) for t in batch.column("text").to_pylist()) if len(s)}
-            own = [signatures(s, percent).view(np.int64) for s in sets.values()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(list(sets), np.int64), list(map(len, own)))), pa.array(np.concatenate([np.zeros(0, np.int64), *own]))],
-                names=["node", "signature"])
+                 pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)),
+                 pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "row", "n", "node", *_SKETCH, "signatures"])
     return made
 
 
@@ -165,10 +154,12 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = id_and_text(docs).withColumn("row", _row())
     kinds = ", ".join(f"{s} long" for s in _SKETCH)
-    sets = stored(texts.mapInArrow(_sets(words), f"doc_id long, row long, n long, node long, {kinds}"), "sets")
+    signed = scratch.stored(texts.mapInArrow(
+        _sets(percent, words), f"doc_id long, row long, n long, node long, {kinds}, signatures array<long>"))
+    sets = stored(signed.drop("signatures"), "sets")
     nodes = stored(sets.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ["doc_id", "row", "n", *_SKETCH])), "nodes")
 
-    listed = texts.select("text").mapInArrow(_signed(percent, words), "node long, signature long").repartition("signature").distinct()
+    listed = signed.select("node", F.explode("signatures").alias("signature")).repartition("signature").distinct()
     several = listed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1").select("signature")
     shared = scratch.stored(listed.join(several, "signature"))
 
