@@ -30,6 +30,7 @@ CASES = [
     ("expand_by_weight", Q.EXPAND_BY_WEIGHT_SQL),
     ("nightly_load", Q.NIGHTLY_LOAD_SQL),
     ("drop_months", Q.DROP_MONTHS_SQL),
+    ("billing_adjustments", Q.BILLING_ADJUSTMENTS_SQL),
     ("upsert_shipment_landing", Q.UPSERT_SHIPMENT_LANDING_SQL),
     ("incremental_throughput_refresh", Q.INCREMENTAL_THROUGHPUT_REFRESH_SQL),
     ("stream_shipment_upsert", Q.UPSERT_SHIPMENT_LANDING_SQL),
@@ -90,18 +91,19 @@ def test_drop_months_removes_only_old_months(spark):
     star = Star(spark, data_dir("sf0.01"))
     store = _store(spark)
     loads.load_fact(star, store, "fact_shipment")
-    path = store.path("fact_shipment")
-    kept_files = {f for f in _files(path) if "ship_month=2023-0" not in f or
-                  any(f"ship_month=2023-0{m}" in f for m in (7, 8, 9))}
     before = store.read("fact_shipment")
+    kept_months = {m: d for m, d in store.months("fact_shipment").items() if m >= "2023-07-01"}
+    files = set(_files(store.path("fact_shipment")))
     total = before.count()
     old = before.where(F.col("ship_month") < F.lit("2023-07-01").cast("date")).count()
     removed = maintenance.drop_months(store, "2023-07-01", tables=("fact_shipment",)).collect()
     assert sum(r.rows_removed for r in removed) == old > 0
-    after = spark.read.parquet(path)
+    after = store.read("fact_shipment")
     assert after.count() == total - old
+    assert before.count() == total  # a reader of the earlier version is undisturbed
     assert after.where(F.col("ship_month") < F.lit("2023-07-01").cast("date")).count() == 0
-    assert kept_files <= set(_files(path))
+    assert store.months("fact_shipment") == kept_months
+    assert set(_files(store.path("fact_shipment"))) == files
 
 
 def _files(path):

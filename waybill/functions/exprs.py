@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -34,6 +34,12 @@ def in_range(c: Column | str, start, end) -> Column:
     return (c >= ts(start)) & (c < ts(end))
 
 
+def in_months(df: DataFrame, month_col: str, start, end) -> DataFrame:
+    """Of rows stored by month, the months that overlap the half-open time range."""
+    first = _dt.date.fromisoformat(str(start)[:10]).replace(day=1)
+    return df.where((F.col(month_col) >= F.lit(first)) & (F.col(month_col) < ts(end)))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds from `start` to `end`; NULL when either is NULL."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end))

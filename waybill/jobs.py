@@ -13,8 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import approx, builders, history, journeys, quality, reports
-from waybill.plans import loads, maintenance, rollup, upsert
+from waybill import schema as S
+from waybill.operators import approx, builders, history, journeys, predictions, quality, reports
+from waybill.plans import loads, maintenance, rollup, upsert, warehouse
 from waybill.plans.store import TableStore, run_folder, shared_folder
 from waybill.sources import conform
 from waybill.sources.star import Star
@@ -38,14 +39,22 @@ def _rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.published_rollup(_star(spark, folder), _published(spark, folder))
 
 
+def _warehouse(spark: SparkSession, folder: str) -> TableStore:
+    """The standing warehouse of one input folder, built again only if its files have changed."""
+    star = _star(spark, folder)
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    store = TableStore(spark, os.path.join(shared_folder(spark), "waybill", "warehouse", tag))
+    mark = rollup.source_fingerprint(star, (*S.DIMENSIONS, *S.MONTHLY))
+    if store.note("built_from") != mark:
+        warehouse.build_warehouse(star, store)
+        store.publish("built_from", spark.range(1), note=mark)
+    return store
+
+
 def _loaded(spark: SparkSession, folder: str, job: str) -> tuple[Star, TableStore]:
-    """Load dimensions and both facts into a fresh store; return the loaded star."""
-    star, store = _star(spark, folder), _store(spark, job)
-    loads.load_dimensions(star, store).collect()
-    with_dims = loads.loaded_star(star, store)
-    loads.load_fact(with_dims, store, "fact_shipment")
-    loads.load_fact(with_dims, store, "fact_scan_event")
-    return loads.loaded_star(star, store), store
+    """A branch of the standing warehouse for one run, so that the run's changes stay its own."""
+    store = _warehouse(spark, folder).branch(run_folder(spark, job))
+    return loads.loaded_star(_star(spark, folder), store), store
 
 
 # --------------------------------------------------------------------------- reports
@@ -267,13 +276,30 @@ def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
 
     Failed checks are logged and returned; `quality.enforce_gate` raises for them.
     """
-    star, store = _loaded(spark, folder, "nightly_load")
-    published = rollup.refresh_throughput(star, store)
-    report = quality.quality_report(star, published)
+    store = _store(spark, "nightly_load")
+    star = warehouse.build_warehouse(_star(spark, folder), store)
+    report = quality.quality_report(star, store.read(rollup.ROLLUP))
     rows = quality.enforce_gate(report, raise_on_failure=False)
     return spark.createDataFrame(rows, report.schema)
 
 
+def open_new_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Three further months for each fact, and the calendar up to the end of March 2026."""
+    _, store = _loaded(spark, folder, "open_new_months")
+    months = {table: count + 3 for table, (_, count) in S.DECLARED_MONTHS.items()}
+    return warehouse.open_new_months(_star(spark, folder), store, months, "2026-03-31")
+
+
+def daily_landing_run(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    _, store = _loaded(spark, folder, "daily_landing_run")
+    return warehouse.land_parcels(star, store, star.table("shipment_landing"))
+
+
+def billing_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    return upsert.billing_adjustments(_star(spark, folder))
+
+
 def upsert_shipment_landing(spark: SparkSession, folder: str) -> DataFrame:
     out = rollup.apply_landing(_star(spark, folder), _store(spark, "upsert_shipment_landing"))
     return out["applied"]
@@ -462,5 +488,18 @@ __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
     "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
 
 
+def facility_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The last quarter of 2025, from what was known before it."""
+    return predictions.facility_volume_forecast(_star(spark, folder), "2025-10-01", 92)
+
+
+def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.late_delivery_risk(_star(spark, folder), "2025-10-01")
+
+
+def late_parcel_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.late_parcel_bottlenecks(_star(spark, folder))
+
+
 def facility_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.facility_backlog_by_day(_star(spark, folder))

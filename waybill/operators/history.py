@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.exprs import exceeds_hours, in_range, rounded_ratio, ts
+from waybill.functions.exprs import exceeds_hours, rounded_ratio, ts
 from waybill.operators.reports import daily_facility_throughput
 from waybill.sources.star import Star
 
@@ -140,9 +140,8 @@ def sla_breaches_as_of_ship_time(star: Star, start="2025-07-01",
                                  end="2025-10-01") -> DataFrame:
     """Late parcels per carrier, judged against today's SLA and the SLA in force at
     ship time."""
-    p = star.parcels_once(star.table("fact_shipment")
-                         .where(F.col("delivered_at").isNotNull()
-                                & in_range("shipped_at", start, end))
+    p = star.parcels_once(star.between("fact_shipment", start, end)
+                         .where(F.col("delivered_at").isNotNull())
                          .select("shipment_id", "shipped_at", "delivered_at", "carrier_key",
                                  "service_key"))
     c = star.dim("dim_carrier").select("carrier_key", "carrier_code")

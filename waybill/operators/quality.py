@@ -224,6 +224,25 @@ class QualityGateError(RuntimeError):
     """Raised once, after every check has run, when any check found violations."""
 
 
+def _row_checks(star: Star) -> DataFrame:
+    """The violations of the checks that judge one parcel at a time, counted in one scan."""
+    status, at = F.col("status"), F.col("delivered_at")
+    known = star.dim("dim_carrier").select("carrier_key", F.lit(True).alias("known"))
+    failures = {
+        "orphan_carriers": F.col("known").isNull(),
+        "negative_transit": at < F.col("shipped_at"),
+        "status_mismatch": ((status == "delivered") & at.isNull()) | ((status == "in_transit") & at.isNotNull()),
+        "date_key_mismatch": ~F.col("date_key").eqNullSafe(day_key("shipped_at")),
+    }
+    failed = F.array(*[F.when(f, F.lit(name)) for name, f in failures.items()])
+    # Only offending rows are shuffled to drop repeats.
+    bad = (star.table("fact_shipment").select("shipment_id", "shipped_at", "delivered_at", "status", "carrier_key", "date_key")
+           .join(known, "carrier_key", "left")
+           .select("shipment_id", "shipped_at", F.filter(failed, lambda x: x.isNotNull()).alias("failed")).where(F.size("failed") > 0))
+    counts = star.parcels_once(bad).agg(*[F.count_if(F.array_contains("failed", name)).alias(name) for name in failures])
+    return counts.select(F.explode(F.create_map(*[x for name in failures for x in (F.lit(name), F.col(name))])).alias("check_name", "violations"))
+
+
 def quality_report(star: Star, rollup: DataFrame) -> DataFrame:
     """The eight warehouse checks as (check_name, violations, passed), one lazy plan.
 
@@ -231,13 +250,9 @@ def quality_report(star: Star, rollup: DataFrame) -> DataFrame:
     check counts its rows.
     """
     checks = {
-        "orphan_carriers": orphan_carriers(star),
         "orphan_scans": orphan_scans(star),
-        "negative_transit": negative_transit(star),
-        "status_mismatch": status_mismatch(star),
         "duplicate_tracking": duplicate_tracking(star),
         "sequence_gaps": sequence_gaps(star),
-        "date_key_mismatch": date_key_mismatch(star),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("violations"))
               .select(F.lit(name).alias("check_name"), "violations")
@@ -245,8 +260,9 @@ def quality_report(star: Star, rollup: DataFrame) -> DataFrame:
     stale = (rollup_staleness(star, rollup)
              .agg(F.coalesce(F.sum("gap"), F.lit(0)).cast("long").alias("violations"))
              .select(F.lit("rollup_staleness").alias("check_name"), "violations"))
-    out = reduce(DataFrame.unionByName, counts + [stale])
-    return out.withColumn("passed", F.col("violations") == 0)
+    out = reduce(DataFrame.unionByName, [_row_checks(star), *counts, stale])
+    place = F.array_position(F.array(*map(F.lit, GATE_CHECKS)), F.col("check_name"))
+    return out.orderBy(place).withColumn("passed", F.col("violations") == 0)
 
 
 def enforce_gate(report: DataFrame, raise_on_failure: bool = True) -> list:

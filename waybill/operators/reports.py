@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from waybill.functions.exprs import (
     MICROS_PER_HOUR,
     exceeds_hours,
-    in_range,
     micros_between,
     month_start,
     rounded_ratio,
@@ -29,9 +28,9 @@ from waybill.sources.star import Star
 FAILED_STATUSES = ("lost", "returned")
 
 
-def _parcels(star: Star, *cols: str, where=None) -> DataFrame:
-    """De-duplicated parcels restricted by `where`, carrying only `cols` plus the key."""
-    df = star.table("fact_shipment")
+def _parcels(star: Star, *cols: str, where=None, between=None) -> DataFrame:
+    """De-duplicated parcels restricted by `where` and ship time, carrying only `cols` plus the key."""
+    df = star.between("fact_shipment", *between) if between else star.table("fact_shipment")
     if where is not None:
         df = df.where(where)
     keep = list(dict.fromkeys(["shipment_id", "shipped_at", *cols]))
@@ -163,7 +162,7 @@ def carrier_sla_by_quarter(star: Star, start="2025-01-01", end="2026-01-01",
     """Delivered volume, SLA breaches, breach rate and mean transit per carrier and
     quarter, for groups with more than `min_shipments` parcels."""
     p = _parcels(star, "delivered_at", "date_key", "carrier_key", "service_key",
-                 where=(F.col("status") == "delivered") & in_range("shipped_at", start, end))
+                 where=F.col("status") == "delivered", between=(start, end))
     d = star.dim("dim_date").select("date_key", "year", "quarter")
     c = star.dim("dim_carrier").select("carrier_key", "carrier_code")
     s = star.dim("dim_service_level").select("service_key", "sla_hours")
@@ -194,7 +193,7 @@ def carrier_monthly_trend(star: Star, start="2024-01-01", end="2026-01-01",
     The window runs over per-carrier monthly counts, which are few and bounded by
     the calendar, not over parcels.
     """
-    p = _parcels(star, "carrier_key", where=in_range("shipped_at", start, end))
+    p = _parcels(star, "carrier_key", between=(start, end))
     c = star.dim("dim_carrier").select("carrier_key", "carrier_code")
     monthly = (p.join(c, "carrier_key").groupBy("carrier_code", month_start("shipped_at")
                                                  .alias("month"))
@@ -217,7 +216,7 @@ def sla_breach_counts(star: Star, start="2025-07-01", end="2025-10-01") -> DataF
     """Late parcels per carrier in a period: any parcel with a delivery time whose
     transit exceeds its service level's promise, delayed parcels included."""
     p = _parcels(star, "delivered_at", "carrier_key", "service_key",
-                 where=F.col("delivered_at").isNotNull() & in_range("shipped_at", start, end))
+                 where=F.col("delivered_at").isNotNull(), between=(start, end))
     c = star.dim("dim_carrier").select("carrier_key", "carrier_code")
     s = star.dim("dim_service_level").select("service_key", "sla_hours")
     late = (p.join(c, "carrier_key").join(s, "service_key")
@@ -255,8 +254,8 @@ def lane_on_time_rate(star: Star, start="2025-01-01", end="2026-01-01") -> DataF
     """On-time delivery rate per origin region, destination region and carrier."""
     p = _parcels(star, "delivered_at", "carrier_key", "service_key", "origin_facility_key",
                  "dest_facility_key",
-                 where=(F.col("status") == "delivered") & F.col("delivered_at").isNotNull()
-                 & in_range("shipped_at", start, end))
+                 where=(F.col("status") == "delivered") & F.col("delivered_at").isNotNull(),
+                 between=(start, end))
     fac = star.dim("dim_facility")
     o = fac.select(F.col("facility_key").alias("origin_facility_key"),
                    F.col("region").alias("origin_region"))
@@ -278,9 +277,8 @@ def lane_on_time_rate(star: Star, start="2025-01-01", end="2026-01-01") -> DataF
 def carrier_exceptions(star: Star, carrier_key: int = 1, start="2025-07-01",
                        end="2025-10-01") -> DataFrame:
     """A carrier's parcels in a time range whose status is anything but 'delivered'."""
-    p = star.parcels_once(star.table("fact_shipment").where(
-        (F.col("carrier_key") == carrier_key) & in_range("shipped_at", start, end)
-        & (F.col("status") != "delivered")))
+    p = star.parcels_once(star.between("fact_shipment", start, end).where(
+        (F.col("carrier_key") == carrier_key) & (F.col("status") != "delivered")))
     return p.orderBy("shipped_at", "shipment_id")
 
 
@@ -296,7 +294,7 @@ def top_customers_by_region(star: Star, start="2025-01-01", end="2026-01-01",
     per-group limit before the shuffle.
     """
     p = _parcels(star, "customer_key", "origin_facility_key", "shipping_cost",
-                 where=in_range("shipped_at", start, end) & F.col("customer_key").isNotNull())
+                 where=F.col("customer_key").isNotNull(), between=(start, end))
     cust = star.dim("dim_customer").select("customer_key", "customer_name", "segment")
     fac = star.dim("dim_facility").select(F.col("facility_key").alias("origin_facility_key"),
                                           "region")

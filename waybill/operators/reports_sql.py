@@ -422,3 +422,19 @@ SELECT facility_key, hour, count(*) AS gaps, quantile_cont(h, 0.5) AS median_hou
        quantile_cont(h, 0.95) AS p95_hours
 FROM g WHERE h IS NOT NULL AND facility_key IS NOT NULL GROUP BY facility_key, hour
 """
+
+LATE_PARCEL_BOTTLENECKS_SQL = f"""
+WITH {PARCELS}, {SCANS},
+late AS (SELECT p.* FROM parcels p JOIN dim_service_level l USING (service_key)
+         WHERE epoch_us(delivered_at) - epoch_us(shipped_at) > l.sla_hours * 3600000000),
+ordered AS (SELECT l.shipped_at, s.*, row_number() OVER w AS place,
+                   epoch_us(lead(s.scanned_at) OVER w) - epoch_us(s.scanned_at) AS wait
+            FROM scans s JOIN late l ON l.shipment_id = s.shipment_id
+              AND s.scanned_at BETWEEN l.shipped_at AND l.delivered_at
+            WINDOW w AS (PARTITION BY s.shipment_id, l.shipped_at
+                         ORDER BY s.scan_sequence, s.scanned_at, s.scan_id)),
+longest AS (SELECT * FROM ordered WHERE wait IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY shipment_id, shipped_at ORDER BY wait DESC, place) = 1)
+SELECT facility_key, facility_code, count(*) AS late_parcels, avg(wait) / 3600000000.0 AS mean_wait_hours
+FROM longest LEFT JOIN dim_facility USING (facility_key) GROUP BY ALL
+"""

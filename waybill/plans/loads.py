@@ -92,7 +92,10 @@ def load_dimensions(star: Star, store: TableStore) -> DataFrame:
         conformed, unconvertible = conform_table(raw, table)
         tagged = tag_rejections(star, conformed, table).cache()
         store.publish(table, accepted(tagged).coalesce(1))
-        store.publish(f"{table}_rejected", rejected(tagged).coalesce(1))
+        # Rows with a value that doesn't convert are kept as text, with the columns at fault.
+        text = [F.col(c).cast("string").alias(c) for c in S.column_names(table)]
+        store.publish(f"{table}_rejected", rejected(tagged).select(*text, REASONS)
+                      .unionByName(unconvertible_rows(unconvertible, table)).coalesce(1))
         stored = store.read(table, schema=S.SCHEMAS[table])
         read_n = raw.agg(F.count(F.lit(1)).alias("rows_read"))
         written_n = stored.agg(F.count(F.lit(1)).alias("rows_written"))
@@ -106,6 +109,12 @@ def load_dimensions(star: Star, store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def unconvertible_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Rows set aside by `conform_table` as text, with a reason for each column at fault."""
+    text = [(F.col(c) if c in rows.columns else F.lit(None)).cast("string").alias(c) for c in S.column_names(table)]
+    return rows.select(*text, F.transform("failed_columns", lambda c: F.concat(F.lit("unconvertible:"), c)).alias(REASONS))
+
+
 UNIQUE_NOTE = "unique"
 
 
@@ -120,7 +129,8 @@ def loaded_star(star: Star, store: TableStore) -> Star:
         if store.has(table):
             schema = S.SCHEMAS[table]
             df = store.read(table)
-            frames[table] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            months = [S.MONTHLY[table][1]] if table in S.MONTHLY and S.MONTHLY[table][1] in df.columns else []
+            frames[table] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *months)
             if table in S.MONTHLY and store.note(table) == UNIQUE_NOTE:
                 unique.append(table)
     return star.with_tables(unique=unique, **frames)
@@ -142,7 +152,7 @@ def load_fact(star: Star, store: TableStore, table: str) -> DataFrame:
     # rather than one task per month.
     ident = S.FACT_ID_TIME[table][0]
     laid = good.repartitionByRange(month_col, ident)
-    store.publish(table, laid, partition_by=[month_col], note=UNIQUE_NOTE)
+    store.publish_months(table, laid, month_col, note=UNIQUE_NOTE)
     store.publish(f"{table}_rejected", rejected(tagged))
     return store.read(table)
 

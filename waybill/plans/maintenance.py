@@ -110,33 +110,27 @@ def table_sizes(store: TableStore, tables=("fact_shipment", "fact_scan_event"))
 
 def drop_months(store: TableStore, before: str = "2023-07-01",
                 tables=("fact_shipment", "fact_scan_event")) -> DataFrame:
-    """Retention: delete whole month partitions before `before` from the stored facts.
+    """Retention: publish the stored facts without the months that start before `before`.
 
-    Only the directories of the dropped months are deleted; files of the months
-    that stay are not touched. Returns the months removed with their row counts.
+    No file is written, moved or deleted: the new version lists the remaining months' files, so
+    readers of earlier versions finish undisturbed. Files that no version in use lists are the
+    storage operator's to delete. Returns the months removed with their row counts.
     """
     spark = store.spark
     cut = dt.date.fromisoformat(str(before)[:10])
     removed = []
     for table in tables:
         month_col = S.MONTHLY[table][1]
-        path = store.path(table)
-        counts = (spark.read.parquet(path).where(F.col(month_col) < F.lit(cut))
+        counts = (store.read(table).where(F.col(month_col) < F.lit(cut))
                   .groupBy(month_col).agg(F.count(F.lit(1)).alias("rows_removed")).collect())
-        for r in counts:
-            _delete(spark, f"{path}/{month_col}={r[month_col].isoformat()}")
-            removed.append((table, r[month_col], r["rows_removed"]))
+        gone = [m for m in store.months(table) if m < cut.isoformat()]
+        if gone:
+            store.without_months(table, gone)
+        removed += [(table, r[month_col], r["rows_removed"]) for r in counts]
     schema = "table_name string, month date, rows_removed bigint"
     return spark.createDataFrame(removed, schema).orderBy("table_name", "month")
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Delete one partition directory through the Hadoop file system of its path."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
-
-
 def cluster_for_lookup(store: TableStore, parcels: DataFrame, name: str = "fact_shipment",
                        bloom_columns=("tracking_number",)) -> DataFrame:
     """Rewrite the parcel table so lookups skip most files, without changing its rows.

@@ -211,6 +211,24 @@ WITH {UPSERT_CTES}
 SELECT * EXCLUDE (old_shipped_at) FROM applied
 """
 
+BILLING_ADJUSTMENTS_SQL = f"""
+WITH {UPSERT_CTES},
+charges AS (SELECT customer_key, date_trunc('month', shipped_at) AS ship_month, tracking_number,
+                   shipping_cost AS new, NULL AS old FROM applied
+            UNION ALL
+            SELECT f.customer_key, date_trunc('month', f.shipped_at), f.tracking_number, NULL, f.shipping_cost
+            FROM (SELECT DISTINCT * FROM fact_shipment) f JOIN applied a
+              ON a.tracking_number = f.tracking_number AND a.action = 'update'),
+parcels AS (SELECT customer_key, ship_month, tracking_number, max(new) AS new, max(old) AS old
+            FROM charges GROUP BY ALL)
+SELECT customer_key, CAST(ship_month AS DATE) AS ship_month, count(*) FILTER (WHERE old IS NULL) AS parcels_added,
+       count(*) FILTER (WHERE new IS NULL) AS parcels_removed,
+       count(*) FILTER (WHERE new <> old) AS parcels_repriced,
+       CAST(sum(coalesce(new, 0) - coalesce(old, 0)) AS DECIMAL(20, 2)) AS adjustment
+FROM parcels GROUP BY ALL
+HAVING parcels_added + parcels_removed + parcels_repriced > 0
+"""
+
 _MERGED = f"""
 {UPSERT_CTES},
 merged AS (

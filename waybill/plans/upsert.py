@@ -44,6 +44,11 @@ def normalise_code(c) -> F.Column:
     return F.upper(F.trim(c))
 
 
+def normalised_codes(landing: DataFrame) -> DataFrame:
+    """Landing rows with plain codes, so that versions that differ only in their case or blanks are equal."""
+    return landing.withColumns({code: normalise_code(F.col(code)) for code, *_ in CODE_REFERENCES})
+
+
 def resolve_landing(star: Star, landing: DataFrame) -> DataFrame:
     """Distinct landing rows with resolved keys and a list of validity problems."""
     rows = landing.distinct()
@@ -166,5 +171,29 @@ def plan_upsert(star: Star, landing: DataFrame | None = None,
             "landing": landing}
 
 
+def billing_adjustments(star: Star) -> DataFrame:
+    """What landed files change in merchants' invoices, by merchant and ship month.
+
+    Every applied parcel has a new charge and, if it was stored before, an old one. A parcel whose
+    merchant and month stay the same is repriced if its cost differs; otherwise it is removed
+    where it was and added where it is. The adjustments sum to the change in total cost.
+    """
+    applied = plan_upsert(star, normalised_codes(star.table("shipment_landing")))["applied"]
+    charge = [month_start("shipped_at").alias("ship_month"), "customer_key", "tracking_number"]
+    new = applied.select(*charge, F.col("shipping_cost").alias("new"), F.lit(None).cast("decimal(10,2)").alias("old"))
+    # An update has exactly one stored parcel of its tracking number.
+    before = (star.parcels_once(star.table("fact_shipment").select("shipment_id", "shipped_at", "customer_key", "tracking_number", "shipping_cost"))
+              .join(applied.where("action = 'update'").select("tracking_number"), "tracking_number", "left_semi")
+              .select(*charge, F.lit(None).cast("decimal(10,2)").alias("new"), F.col("shipping_cost").alias("old")))
+    parcels = (new.unionByName(before).groupBy("customer_key", "ship_month", "tracking_number")
+               .agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    change = F.coalesce("new", F.lit(0)) - F.coalesce("old", F.lit(0))
+    added, removed = F.col("old").isNull(), F.col("new").isNull()
+    return (parcels.groupBy("customer_key", "ship_month")
+            .agg(F.count_if(added).alias("parcels_added"), F.count_if(removed).alias("parcels_removed"),
+                 F.count_if(F.col("new") != F.col("old")).alias("parcels_repriced"), F.sum(change).cast("decimal(20,2)").alias("adjustment"))
+            .where("parcels_added + parcels_removed + parcels_repriced > 0"))
+
+
 def with_ship_month(parcels: DataFrame) -> DataFrame:
     return parcels.withColumn("ship_month", month_start("shipped_at"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schema as S
+from waybill.functions.exprs import in_months, in_range
 
 SHIPMENT_KEY = ["shipment_id", "shipped_at"]
 SCAN_KEY = ["scan_id", "scanned_at"]
@@ -49,6 +50,8 @@ class Star:
         if paths:
             self.paths.update(paths)
         self._frames: dict[str, DataFrame] = {}
+        # Facts stored by month, with their month column.
+        self._monthly: dict[str, DataFrame] = {}
         self._unique: set[str] = set()
 
     def with_tables(self, unique=(), **frames: DataFrame) -> "Star":
@@ -59,7 +62,11 @@ class Star:
         """
         other = Star(self.spark, paths=self.paths)
         other.folder = self.folder
-        other._frames = {**self._frames, **frames}
+        other._frames, other._monthly = {**self._frames, **frames}, {t: d for t, d in self._monthly.items() if t not in frames}
+        for name, df in frames.items():
+            if name in S.MONTHLY and S.MONTHLY[name][1] in df.columns:
+                other._monthly[name] = df
+                other._frames[name] = df.drop(S.MONTHLY[name][1])
         other._unique = (self._unique - set(frames)) | set(unique)
         return other
 
@@ -72,6 +79,13 @@ class Star:
             self._frames[name] = reader.parquet(self.paths[name])
         return self._frames[name]
 
+    def between(self, name: str, start, end) -> DataFrame:
+        """A fact's rows in the half-open time range; of one stored by month, only the months it needs."""
+        time_col, month_col = S.MONTHLY[name]
+        if name not in self._monthly:
+            return self.table(name).where(in_range(time_col, start, end))
+        return in_months(self._monthly[name], month_col, start, end).where(in_range(time_col, start, end)).drop(month_col)
+
     def dim(self, name: str) -> DataFrame:
         """A dimension; Spark broadcasts it or not by its size in bytes."""
         return self.table(name)
