@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.text import read_table, stored
+from waybill.llm.text import Scratch, read_table, stored
 
 # Matching lines have |A & B| * 5 >= |A | B| * 4.
 PART, WHOLE = 4, 5
@@ -70,6 +70,7 @@ def _neighbours(tokens: Column) -> Column:
 
 def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of words that match another set whose first line is earlier: column set."""
+    scratch = Scratch(lines.sparkSession)
     total = sets.agg(F.sum("n")).first()[0] or 0
     # There are fewer than 1 / HOT_SHARE hot sets, so they fit a broadcast. One line stands for each.
     hot = sets.where(F.col("n") > max(1.0, total * HOT_SHARE)).select("set", "first")
@@ -80,7 +81,7 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     several = (listed.groupBy("pair").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.min("at").alias("least"))
                .where("low < high and least >= 0").select("pair"))
     shared = listed.join(several.hint("merge"), "pair").select("pair", "set", "at")
-    lists = stored(shared.join(sets.drop("n"), "set"), "line-lists")
+    lists = scratch.stored(shared.join(sets.drop("n"), "set"))
 
     a = lists.alias("a")
     # At most the words before the shared ones in either line, and those from them on, are common.
@@ -95,10 +96,10 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
 
     def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
         """The sets of `later` that match one of `earlier`."""
-        pairs = stored(later.alias("a").join(earlier.alias("b"), may_match)
-                       .select(F.col("a.set").alias("later"), F.col("b.set").alias("earlier")).distinct(), "line-pairs")
+        pairs = scratch.stored(later.alias("a").join(earlier.alias("b"), may_match)
+                       .select(F.col("a.set").alias("later"), F.col("b.set").alias("earlier")).distinct())
         named = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
-        contents = stored(single.select("set", "words").join(named, "set", "left_semi").dropDuplicates(["set"]), "line-sets")
+        contents = scratch.stored(single.select("set", "words").join(named, "set", "left_semi").dropDuplicates(["set"]))
         both = F.size(F.array_intersect("x", "y"))
         return stored(pairs.join(contents.toDF("later", "x"), "later").join(contents.toDF("earlier", "y"), "earlier")
                       .where(both * (PART + WHOLE) >= (F.size("x") + F.size("y")) * PART)
@@ -109,7 +110,9 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     heads = lists.groupBy("pair").agg(F.min("first").alias("first"))
     found = matches(lists, lists.join(heads, ["pair", "first"]))
     rest = lists.join(found, "set", "left_anti").join(heads, ["pair", "first"], "left_anti")
-    return found.union(matches(rest, lists))
+    found = found.union(matches(rest, lists))
+    scratch.clear()
+    return found
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

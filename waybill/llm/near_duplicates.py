@@ -96,6 +96,15 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def fine_sketch(found: np.ndarray) -> np.ndarray | None:
+    """As `sketch`, for sets that are too large for it: about as many classes as shingles, a power of two."""
+    if len(found) <= 64 * SKETCH_LONGS:
+        return None
+    classes = 1 << (len(found) - 1).bit_length()
+    bits = np.bincount((found & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 _SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
 
 
@@ -112,8 +121,9 @@ def _sets(percent: int, words: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_node(s) for s in sets], pa.int64()), *(pa.array(sketches[:, i]) for i in range(SKETCH_LONGS)),
+                 pa.array(list(map(fine_sketch, sets)), pa.list_(pa.int64())),
                  pa.array([signatures(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "row", "n", "node", *_SKETCH, "signatures"])
+                names=["doc_id", "row", "n", "node", *_SKETCH, "fine", "signatures"])
     return made
 
 
@@ -134,6 +144,17 @@ def _may_link(percent: int) -> Column:
             & (apart * (100 + percent) <= total * (100 - percent)))
 
 
+def _may_link_finely(percent: int) -> Column:
+    """Whether the finer sketches x and y of sets of n and m shingles leave room for a link."""
+    def halved(a: str, b: str) -> Column:
+        # Halves of a sketch add up to that with half as many classes. Linked sets are of like size.
+        half = F.floor(F.size(a) / 2).cast("int")
+        return F.when(F.size(a) > F.size(b), F.zip_with(F.slice(a, F.lit(1), half), F.slice(a, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(a))
+
+    apart = F.aggregate(F.zip_with(halved("x", "y"), halved("y", "x"), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, b: s + b)
+    return F.coalesce(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent), F.lit(True))
+
+
 def _row() -> Column:
     """A hash of id and text: ids may be missing or stand for several texts."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -154,15 +175,19 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     texts = id_and_text(docs).withColumn("row", _row())
     kinds = ", ".join(f"{s} long" for s in _SKETCH)
-    signed = scratch.stored(texts.mapInArrow(
-        _sets(percent, words), f"doc_id long, row long, n long, node long, {kinds}, signatures array<long>"))
-    sets = stored(signed.drop("signatures"), "sets")
+    first = Scratch(docs.sparkSession)
+    signed = first.stored(texts.mapInArrow(
+        _sets(percent, words), f"doc_id long, row long, n long, node long, {kinds}, fine array<long>, signatures array<long>"))
+    sets = stored(signed.drop("signatures", "fine"), "sets")
     nodes = stored(sets.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ["doc_id", "row", "n", *_SKETCH])), "nodes")
 
     listed = signed.select("node", F.explode("signatures").alias("signature")).repartition("signature").distinct()
     several = listed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1").select("signature")
     shared = scratch.stored(listed.join(several, "signature"))
 
+    fine = scratch.stored(signed.where("n > 0").groupBy("node").agg(F.min("n").alias("n"), F.min("fine").alias("fine")))
+    first.clear()
+
     # Shingles of the sets that share a list with another.
     wanted = scratch.stored(nodes.select("row", "node").join(shared.select("node").distinct(), "node"))
     contents = scratch.stored(texts.join(sized(wanted), "row").select("node", "text")
@@ -170,7 +195,9 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs of nodes (a, b) whose sets link."""
-        pairs = scratch.stored(pairs)
+        # Long texts share common passages with many others, and their sets are large, so most are told apart first.
+        pairs = scratch.stored(pairs.join(fine.toDF("a", "n", "x"), "a").join(fine.toDF("b", "m", "y"), "b")
+                               .where(_may_link_finely(percent)).select("a", "b"))
         named = scratch.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         own = contents.join(sized(named), "node", "left_semi").dropDuplicates(["node"])
         one, other = own.toDF("a", "x"), own.toDF("b", "y")
