@@ -19,7 +19,6 @@ ODD = [None, "", "  ", "a  b\n c", "don't, he's.", "ΑΣ ß İ", "x\x1cy\xa0z",
 def test_words_give_the_ids_of_the_whole_text(name, blank_joins):
     contents, r = tokenizer_file(name), random.Random(1)
     whole = Tokenizer.from_str(contents)
-    whole.encode_special_tokens = True
     encoder = WordwiseEncoder(contents, blank_joins)
     pieces = [" ", " ", " ", "\n", "\t", "The", "THE,", "İ", "Σ", "'s", "...", "é.", "1.", "\xa0", "日本", "🙂", "́"]
     for text in [t or "" for t in ODD] + ["".join(r.choices(pieces, k=30)) for _ in range(500)]:

@@ -66,15 +66,15 @@ class WordwiseEncoder:
       before it. Texts with white space next to a blank are encoded whole.
     - word-level BPE drops white space, so a text may be cut at every blank and line end.
 
-    Names of special tokens in a text are encoded as ordinary text.
+    A text that names a special token is encoded whole, and gets that token's id.
     """
 
     def __init__(self, contents: str, blank_joins: bool):
         tokenizer = Tokenizer.from_str(contents)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._blank_joins = tokenizer, blank_joins
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._words = _Words(self._encode, " " if blank_joins else "")
 
     def _encode(self, text: str) -> bytes:
@@ -83,7 +83,9 @@ class WordwiseEncoder:
     def ids(self, text: str) -> np.ndarray:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         self._words.trim()
-        if not self._blank_joins:
+        if any(name in text for name in self._special):
+            found = [self._encode(text)]
+        elif not self._blank_joins:
             found = list(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
         else:
             first, *rest = text.split(" ")

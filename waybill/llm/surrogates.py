@@ -18,7 +18,7 @@ from waybill.llm.text import read_table, stored
 
 # Titles that a name follows, in the languages they are used in; those in full can't end a sentence before the name.
 TITLES = ("(?:Mr|Mrs|Ms|Mx|Miss|Mister|Dr|Prof|Rev|Hon|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señor|Señora|Señorita"
-          "|Sr|Sra|Srta|Signor|Signora|Sig|Dott|Господин|Госпожа|Г-н|Г-жа|Κύριος|Κυρία)\\.?"
+          "|Sr|Sra|Srta|Signor|Signora|Sig|Dott|MR|MRS|MS|DR|PROF|Господин|Госпожа|Г-н|Г-жа|Κύριος|Κυρία)\\.?"
           "|(?:Doctor|Professor|Reverend|Sir|Dame|Lord|Lady|Madam|Doktor|Fräulein|Docteur|Professeur|Doctora|Profesor|Profesora"
           "|Dottore|Dottoressa|Professore|Professoressa|Senhor|Senhora|Доктор|Профессор)")
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -41,6 +41,10 @@ NUMBERS = "|".join((EMAIL, IP_ADDRESS, CARD.replace(r"\1", r"[ -]?").replace("([
 ALIKE = ("123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "áéíóúàèìòùâêîôûäöü",
          "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄÖÜ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
          "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
+# A letter in none of the rows gets one of its script and case.
+OTHER_LETTERS = ((r"^[\p{IsCyrillic}&&\p{Lu}]$", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"), (r"^[\p{IsCyrillic}&&\p{L}]$", "абвгдежзиклмнопрстуф"),
+                 (r"^[\p{IsGreek}&&\p{Lu}]$", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"), (r"^[\p{IsGreek}&&\p{L}]$", "αβγδεζηθικλμνοπρστυφχψω"),
+                 (r"^[\p{IsLatin}&&\p{Lu}]$", "BCDFGHJKLMNPQRSTVWXZ"), (r"^[\p{IsLatin}&&\p{L}]$", "abcdefghijklmnoprstuvwyz"))
 
 
 def _chars(word: Column) -> Column:
@@ -53,9 +57,11 @@ def _disguised(word: Column, seed: Column, keep_last: int = 0) -> Column:
 
     def one(c: Column, i: Column) -> Column:
         draw, out = F.xxhash64(seed, i), F.when(i >= length - keep_last, c)
+        drawn = lambda row: F.substring(F.lit(row), F.pmod(draw, F.lit(len(row))).cast("int") + 1, F.lit(1))
         for row in ALIKE:
-            out = out.when(F.instr(F.lit(row), c) > 0,
-                           F.substring(F.lit(row), F.pmod(draw, F.lit(len(row))).cast("int") + 1, F.lit(1)))
+            out = out.when(F.instr(F.lit(row), c) > 0, drawn(row))
+        for pattern, row in OTHER_LETTERS:
+            out = out.when(c.rlike(pattern), drawn(row))
         return out.otherwise(c)
 
     return F.array_join(F.transform(_chars(word), one), "")
