@@ -453,34 +453,40 @@ def generate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- streaming
 
+def _progress(spark: SparkSession, folder: str, job: str) -> str:
+    """Where a stream over one input folder keeps its tables and progress, so that it resumes."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_folder(spark), "waybill", "streams", tag, job)
+
+
 def stream_scan_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.streaming import scans
     return scans.stream_scan_ingest(_star(spark, folder), folder,
-                                    run_folder(spark, "stream_scan_ingest"))
+                                    _progress(spark, folder, "stream_scan_ingest"))
 
 
 def stream_facility_daily_scans(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.streaming import scans
     return scans.stream_facility_daily_scans(_star(spark, folder), folder,
-                                             run_folder(spark, "stream_facility_daily_scans"))
+                                             _progress(spark, folder, "stream_facility_daily_scans"))
 
 
 def stream_parcel_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.streaming import scans
     return scans.stream_parcel_latest_status(_star(spark, folder), folder,
-                                             run_folder(spark, "stream_parcel_latest_status"))
+                                             _progress(spark, folder, "stream_parcel_latest_status"))
 
 
 def stream_throughput_rollup(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.streaming import parcels
     return parcels.stream_throughput_rollup(_star(spark, folder), folder,
-                                            run_folder(spark, "stream_throughput_rollup"))
+                                            _progress(spark, folder, "stream_throughput_rollup"))
 
 
 def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from waybill.streaming import parcels
     return parcels.stream_shipment_upsert(_star(spark, folder), folder,
-                                          run_folder(spark, "stream_shipment_upsert"))
+                                          _progress(spark, folder, "stream_shipment_upsert"))
 
 
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
