@@ -491,7 +491,7 @@ def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "Star", "hashlib", "os", "shared_folder", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
-    "loads", "maintenance", "quality", "reports", "rollup", "run_folder", "upsert"})
+    "loads", "maintenance", "predictions", "quality", "reports", "S", "warehouse", "rollup", "run_folder", "upsert"})
 
 
 def facility_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
