@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 from waybill import jobs
 from waybill.operators import reports
-from waybill.plans import loads, maintenance, rollup
+from waybill.plans import loads, maintenance, repair, reporting, rollup
 from waybill.plans import plans_sql as Q
 from waybill.plans.store import TableStore
 from waybill.sources.star import Star
@@ -20,6 +20,7 @@ from waybill.sources.star import Star
 CASES = [
     ("load_shipments", Q.LOAD_SHIPMENTS_SQL),
     ("load_scans", Q.LOAD_SCANS_SQL),
+    ("repair_parcels", Q.REPAIR_PARCELS_SQL),
     ("load_rejections", Q.LOAD_REJECTIONS_SQL),
     ("monthly_partitions", Q.MONTHLY_PARTITIONS_SQL),
     ("unroutable_rows", Q.UNROUTABLE_ROWS_SQL),
@@ -206,3 +207,31 @@ def test_published_rollup_refreshes_when_an_input_file_changes(spark):
     fresh = reports.daily_facility_throughput(Star(spark, folder))
     assert second.count() < first
     assert second.exceptAll(fresh).count() == 0 and fresh.exceptAll(second).count() == 0
+
+
+def test_repaired_parcels_need_no_repair(spark):
+    star, store = Star(spark, data_dir("odd")), _store(spark)
+    repairs = repair.repair_parcels(star, store)
+    assert {r["repaired"] for r in repairs.collect()} == {True, False}
+    stored = store.read("fact_shipment").select(*star.table("fact_shipment").columns)
+    again = repair.parcel_repairs(star.with_tables(fact_shipment=stored))
+    # Those left are the ones that can't be repaired, and nothing changes for them.
+    assert again.where("repaired or not (old_status <=> new_status and old_delivered_at <=> new_delivered_at)").isEmpty()
+    assert again.count() == repairs.where("not repaired").count()
+    key = ["shipment_id", "shipped_at"]
+    untouched = star.table("fact_shipment").distinct().join(repairs, key, "left_anti")
+    left = stored.join(repairs, key, "left_anti")
+    assert untouched.exceptAll(left).isEmpty() and left.exceptAll(untouched).isEmpty()
+
+
+def test_report_run_replaces_its_tables(spark):
+    star, store = Star(spark, data_dir("sf0.01")), _store(spark)
+    facts = {t: star.table(t).distinct() for t in ("fact_shipment", "fact_scan_event")}
+    daily = rollup.refresh_throughput(star, store)
+    first = reporting.publish_reports(star.with_tables(**facts), daily, store).collect()
+    again = reporting.publish_reports(star.with_tables(**facts), daily, store).collect()
+    assert first == again and len(first) == 6
+    for r in first:
+        assert store.read(r["report_name"]).count() == r["result_rows"]
+    year = facts["fact_shipment"].where("year(shipped_at) = 2025").count()
+    assert {r["source_rows"] for r in first if r["report_name"] in ("carrier_sla_by_quarter", "top_customers_by_region")} == {year}

@@ -16,6 +16,8 @@ CASES = [
     ("top_customers_by_region", Q.TOP_CUSTOMERS_BY_REGION_SQL),
     ("scan_dwell_times", Q.SCAN_DWELL_TIMES_SQL),
     ("late_parcel_bottlenecks", Q.LATE_PARCEL_BOTTLENECKS_SQL),
+    ("carrier_allocation", Q.CARRIER_ALLOCATION_SQL),
+    ("parcel_mart", Q.PARCEL_MART_SQL),
     ("facility_utilisation", Q.FACILITY_UTILISATION_SQL),
     ("peak_season_effect", Q.PEAK_SEASON_EFFECT_SQL),
     ("sla_breach_counts", Q.SLA_BREACH_COUNTS_SQL),

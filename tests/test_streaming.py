@@ -19,7 +19,7 @@ from waybill.plans import plans_sql as P
 from waybill.plans import rollup
 from waybill.plans.store import TableStore
 from waybill.sources.star import Star
-from waybill.streaming import parcels, scans
+from waybill.streaming import alerts, parcels, scans
 
 
 def _feed(folder: str, table: str, parts: int) -> tuple[str, list[str]]:
@@ -102,15 +102,23 @@ def test_shipment_upsert_stream_equals_batch_upsert(spark):
     _, files = _feed(folder, "shipment_landing", 3)
     staged = tempfile.mkdtemp(prefix="waybill-stage-")
     star = Star(spark, folder)
-    result = _restarted(lambda out: parcels.stream_shipment_upsert(star, staged, out),
+    outs = []
+    result = _restarted(lambda out: outs.append(out) or parcels.stream_shipment_upsert(star, staged, out),
                         folder, files, staged, "shipment_landing")
-    batch = rollup.apply_landing(star, TableStore(spark, tempfile.mkdtemp()))["applied"]
+    store = TableStore(spark, tempfile.mkdtemp())
+    batch = rollup.apply_landing(star, store)["applied"]
     key_free = [c for c in batch.columns if c != "shipment_id"]
     got, want = result.select(*key_free), batch.select(*key_free)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     updates = result.where("action = 'update'")
     assert updates.exceptAll(batch.where("action = 'update'")).count() == 0
     assert result.select("shipment_id").distinct().count() == result.count()
+    # The stored parcels and the quarantine are those of the batch too, but for new parcels' numbers.
+    columns = [c for c in parcels.PARCEL_COLUMNS if c != "shipment_id"]
+    for got, want in ((parcels.merged_parcels(spark, outs[0]).select(*columns), store.read("fact_shipment").select(*columns)),
+                      (parcels.quarantined_rows(spark, outs[0]), store.read("shipment_landing_rejected"))):
+        want = want.select(*got.columns)
+        assert not want.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_late_conflicting_version_rejects_an_accepted_scan(spark):
@@ -141,3 +149,20 @@ def test_late_conflicting_version_rejects_an_accepted_scan(spark):
     rejected = scans.scan_quarantine(log).where(F.col("scan_id") == 1)
     assert rejected.count() == 2
     assert all("conflicting_key" in r.reasons for r in rejected.collect())
+
+
+def test_overdue_alerts_after_restart(spark, scan_feed):
+    folder, files, staged = scan_feed
+    _, sent = _feed(folder, "fact_shipment", 3)
+    star, out = Star(spark, folder), tempfile.mkdtemp(prefix="waybill-stream-")
+    # Scans of parcels that are not known yet, then the rest in another order; the alerts of the first run change.
+    _stage(files, staged, 2, "fact_scan_event")
+    _stage(sent, staged, 1, "fact_shipment")
+    first = alerts.stream_overdue_parcels(star, staged, out).collect()
+    _stage(sent, staged, 3, "fact_shipment")
+    alerts.stream_overdue_parcels(star, staged, out)
+    _stage(files, staged, 4, "fact_scan_event")
+    result = alerts.stream_overdue_parcels(star, staged, out)
+    assert_same_rows(result, folder, R.STREAM_OVERDUE_PARCELS_SQL)
+    assert set(first) - set(result.collect())
+    assert alerts.stream_overdue_parcels(star, staged, out).count() == result.count()

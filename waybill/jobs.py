@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schema as S
 from waybill.operators import approx, builders, history, journeys, predictions, quality, reports
-from waybill.plans import loads, maintenance, rollup, upsert, warehouse
+from waybill.plans import loads, maintenance, repair, reporting, rollup, upsert, warehouse
 from waybill.plans.store import TableStore, run_folder, shared_folder
 from waybill.sources import conform
 from waybill.sources.star import Star
@@ -489,10 +489,7 @@ def stream_shipment_upsert(spark: SparkSession, folder: str) -> DataFrame:
                                           _progress(spark, folder, "stream_shipment_upsert"))
 
 
-__all__ = sorted(n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "Star", "hashlib", "os", "shared_folder", "TableStore", "annotations", "approx", "builders", "conform", "history", "journeys",
-    "loads", "maintenance", "predictions", "quality", "reports", "S", "warehouse", "rollup", "run_folder", "upsert"})
-
+# --------------------------------------------------------------------------- predictions and stored reports
 
 def facility_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last quarter of 2025, from what was known before it."""
@@ -509,3 +506,35 @@ def late_parcel_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.facility_backlog_by_day(_star(spark, folder))
+
+
+def carrier_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_allocation(_star(spark, folder))
+
+
+def delivery_eta(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.delivery_eta(_star(spark, folder), "2025-10-01")
+
+
+def parcel_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored by ship month; the next run replaces the table."""
+    store = _published(spark, folder)
+    mart = journeys.parcel_mart(_star(spark, folder))
+    columns = mart.columns
+    store.publish_months("parcel_mart", mart.repartitionByRange("ship_month", "shipment_id"), "ship_month")
+    return store.read("parcel_mart").select(*columns)
+
+
+def repair_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.repair_parcels(_star(spark, folder), _store(spark, "repair_parcels"))
+
+
+def report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Over the standing warehouse and its rollup; the next run replaces the six tables."""
+    star, store = _loaded(spark, folder, "report_pack")
+    return reporting.publish_reports(star, store.read(rollup.ROLLUP), _published(spark, folder))
+
+
+def stream_overdue_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    from waybill.streaming import alerts
+    return alerts.stream_overdue_parcels(_star(spark, folder), folder, _progress(spark, folder, "stream_overdue_parcels"))

@@ -1,6 +1,6 @@
-"""What to expect: facility volumes in the coming quarter, and parcels that will be late.
+"""What to expect: facility volumes in the coming quarter, late parcels, and delivery times.
 
-Both learn from counts that Spark gathers in one pass over the parcels known at the cutoff, so
+All learn from counts that Spark gathers in one pass over the parcels known at the cutoff, so
 what leaves the fact table has a row for each facility, kind of day or kind of parcel, and never
 one for each parcel. Nothing shipped on or after the cutoff has a part in what is learned.
 """
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.exprs import MICROS_PER_HOUR, exceeds_hours, ts
+from waybill.functions.exprs import MICROS_PER_HOUR, exceeds_hours, micros_between, ts
 from waybill.sources.star import Star
 
 # Whole weeks, and two peak seasons: what the shape of a week and a year is learned from.
@@ -90,3 +90,47 @@ def late_delivery_risk(star: Star, cutoff: str = "2025-10-01") -> DataFrame:
     promised = F.timestamp_add("MICROSECOND", F.col("sla_hours").cast("long") * MICROS_PER_HOUR, F.col("shipped_at"))
     return (scored.join(services, "service_key", "left")
             .select("shipment_id", "shipped_at", promised.cast("timestamp_ntz").alias("promised_by"), rate.alias("late_probability")))
+
+
+# From coarse to fine: what the time left depends on, as known when a parcel is scanned.
+PROGRESS_LEVELS = ("scan_type", "scan_sequence", "pace", "service_key")
+# Bands of the time since shipping, each this many times as long as the one before it.
+PACE_STEP = 1.65
+# A group's own mean counts as much as the coarser group's when it has this many scans.
+PROGRESS_WEIGHT = 20.0
+
+
+def delivery_eta(star: Star, cutoff: str = "2025-10-01") -> DataFrame:
+    """When each parcel shipped since the cutoff will arrive, estimated anew at each of its scans.
+
+    The estimate is the mean time from such a scan to delivery, over parcels both shipped and
+    delivered before the cutoff. Scans are alike in their type, then in their place in the journey,
+    then in the time since shipping, then in the service; each mean is drawn towards that of the
+    coarser group. A scan unlike any known one gets the mean of the last group that is known, and
+    its own time if nothing can be learned. Only the scan itself and what was known when the parcel
+    was shipped have a part in its estimate.
+    """
+    scans = (star.table("fact_scan_event").where("scan_type <> 'delivered'")
+             .select("scan_id", "scanned_at", "shipment_id", "scan_type", "scan_sequence"))
+    since = F.greatest(micros_between("shipped_at", "scanned_at") / MICROS_PER_HOUR, F.lit(0.0))
+    pace = F.floor(F.log1p(since) / F.log(F.lit(PACE_STEP))).alias("pace")
+    keys = ["scan_id", "scanned_at", "shipment_id", "shipped_at"]
+    parcel = ["shipment_id", "shipped_at", "service_key"]
+
+    past = star.between("fact_shipment", "1900-01-01", cutoff).where(F.col("delivered_at") < ts(cutoff))
+    seen = (star.scans_once(scans.where(F.col("scanned_at") < ts(cutoff)))
+            .join(star.parcels_once(past.select(*parcel, "delivered_at")), "shipment_id").where("scanned_at between shipped_at and delivered_at"))
+    # One row for each combination of the levels.
+    counts = (seen.select("scan_type", "scan_sequence", pace, "service_key", micros_between("scanned_at", "delivered_at").alias("left"))
+              .groupBy(*PROGRESS_LEVELS).agg(F.count("*").alias("n"), F.sum("left").alias("left")))
+
+    new = star.parcels_once(star.between("fact_shipment", cutoff, "9999-12-31").select(*parcel))
+    scored = star.scans_once(scans).join(new, "shipment_id").select(*keys, "scan_type", "scan_sequence", pace, "service_key")
+    overall = counts.agg(F.coalesce(F.sum("left") / F.sum("n"), F.lit(0.0)).alias("left_0"))
+    scored, left = scored.crossJoin(F.broadcast(overall)), F.col("left_0")
+    for i in range(1, len(PROGRESS_LEVELS) + 1):
+        level = list(PROGRESS_LEVELS[:i])
+        scored = scored.join(counts.groupBy(*level).agg(F.sum("n").alias(f"n_{i}"), F.sum("left").alias(f"left_{i}")), level, "left")
+        left = (F.coalesce(f"left_{i}", F.lit(0)) + PROGRESS_WEIGHT * left) / (F.coalesce(f"n_{i}", F.lit(0)) + PROGRESS_WEIGHT)
+    expected = F.timestamp_add("MICROSECOND", left.cast("long"), F.col("scanned_at"))
+    return scored.select("scan_id", "scanned_at", "shipment_id", "shipped_at", expected.cast("timestamp_ntz").alias("expected_at"))

@@ -422,6 +422,47 @@ def volume_by_weekday(star: Star) -> DataFrame:
     )
 
 
+def carrier_allocation(star: Star, start="2025-01-01", end="2026-01-01", min_parcels: int = 10) -> DataFrame:
+    """For each lane and service, the cheapest carrier that is as punctual as today's mix.
+
+    A lane runs between two regions. A carrier is considered if it is active, carries at least
+    `min_parcels` of the lane's parcels and delivers no smaller share of them on time than all
+    carriers together. `saving` is what giving it the whole lane at its mean cost would save, and
+    is negative if today's mix is cheaper. Without such a carrier both columns are NULL.
+    """
+    p = _parcels(star, "status", "delivered_at", "shipping_cost", "carrier_key", "service_key", "origin_facility_key",
+                 "dest_facility_key", between=(start, end))
+    facilities, lane = star.dim("dim_facility"), ["origin_region", "dest_region", "service_code"]
+    on_time = (F.col("status") == "delivered") & ~exceeds_hours("shipped_at", "delivered_at", "sla_hours")
+    # A few carriers for each lane are left after this; all else works on these rows.
+    cells = (p.join(facilities.select(F.col("facility_key").alias("origin_facility_key"), F.col("region").alias("origin_region")),
+                    "origin_facility_key")
+             .join(facilities.select(F.col("facility_key").alias("dest_facility_key"), F.col("region").alias("dest_region")),
+                   "dest_facility_key")
+             .join(star.dim("dim_carrier").select("carrier_key", "carrier_code", "is_active"), "carrier_key")
+             .join(star.dim("dim_service_level").select("service_key", "service_code", "sla_hours"), "service_key")
+             .groupBy(*lane, "carrier_code", "is_active")
+             .agg(F.count("*").alias("n"), F.count_if(on_time).alias("punctual"), F.sum(unscaled("shipping_cost", 2)).alias("cents")))
+    whole = Window.partitionBy(*lane)
+    cells = cells.withColumns({"parcels": F.sum("n").over(whole), "all_punctual": F.sum("punctual").over(whole),
+                               "all_cents": F.sum("cents").over(whole)})
+
+    def exact(c: str) -> F.Column:
+        return F.col(c).cast("decimal(18,0)")
+
+    # Quotients with 19 places differ whenever the fractions do, up to billions of parcels.
+    mean, share = F.col("cents").cast("decimal(17,0)") / exact("n"), F.col("punctual").cast("decimal(17,0)") / exact("n")
+    qualifies = (F.col("is_active") & (F.col("n") >= min_parcels)
+                 & (exact("punctual") * exact("parcels") >= exact("all_punctual") * exact("n")))
+    best = cells.groupBy(*lane).agg(
+        F.first("parcels").alias("parcels"), F.first("all_cents").alias("all_cents"),
+        F.min(F.when(qualifies, F.struct(mean.alias("mean"), (-share).alias("late"), "carrier_code", "n", "cents"))).alias("best"))
+    saved = exact("all_cents") * exact("best.n") - exact("parcels") * exact("best.cents")
+    return best.select(*lane, "parcels", (F.col("all_cents") / 100).cast("decimal(20,2)").alias("cost"),
+                       F.col("best.carrier_code").alias("best_carrier"),
+                       rounded_ratio(saved, F.col("best.n") * 100, 2).alias("saving"))
+
+
 # --------------------------------------------------------------------------- lookups
 
 def find_by_tracking(star: Star, tracking_number: str = "TRK000000000101") -> DataFrame:

@@ -438,3 +438,62 @@ longest AS (SELECT * FROM ordered WHERE wait IS NOT NULL
 SELECT facility_key, facility_code, count(*) AS late_parcels, avg(wait) / 3600000000.0 AS mean_wait_hours
 FROM longest LEFT JOIN dim_facility USING (facility_key) GROUP BY ALL
 """
+
+CARRIER_ALLOCATION_SQL = f"""
+WITH {PARCELS},
+p AS (SELECT o.region AS origin_region, d.region AS dest_region, l.service_code, c.carrier_code, c.is_active,
+             CAST(x.shipping_cost * 100 AS HUGEINT) AS cents,
+             coalesce(x.status = 'delivered' AND epoch_us(delivered_at) - epoch_us(shipped_at) <= l.sla_hours * 3600000000, false) AS ok
+      FROM parcels x JOIN dim_facility o ON o.facility_key = x.origin_facility_key
+      JOIN dim_facility d ON d.facility_key = x.dest_facility_key
+      JOIN dim_carrier c USING (carrier_key) JOIN dim_service_level l USING (service_key)
+      WHERE shipped_at >= TIMESTAMP '2025-01-01' AND shipped_at < TIMESTAMP '2026-01-01'),
+lanes AS (SELECT origin_region, dest_region, service_code, count(*) AS parcels, sum(cents) AS cents,
+                 count(*) FILTER (ok) / count(*) AS share FROM p GROUP BY ALL),
+carriers AS (SELECT origin_region, dest_region, service_code, carrier_code, is_active, count(*) AS n, sum(cents) AS c,
+                    count(*) FILTER (ok) / count(*) AS s FROM p GROUP BY ALL),
+best AS (SELECT k.* FROM carriers k JOIN lanes USING (origin_region, dest_region, service_code)
+         WHERE is_active AND n >= 10 AND s >= share
+         QUALIFY row_number() OVER (PARTITION BY origin_region, dest_region, service_code
+                                    ORDER BY c / n, s DESC, carrier_code) = 1)
+SELECT origin_region, dest_region, service_code, parcels, CAST(cents / 100 AS DECIMAL(20,2)) AS cost,
+       carrier_code AS best_carrier,
+       CAST(sign(cents * n - parcels * c) * ((2 * abs(cents * n - parcels * c) + n) // (2 * n)) / 100 AS DECIMAL(20,2)) AS saving
+FROM lanes LEFT JOIN best USING (origin_region, dest_region, service_code)
+"""
+
+PARCEL_MART_SQL = f"""
+WITH {PARCELS}, {SCANS},
+journeys AS (SELECT shipment_id, count(*) AS n, count(DISTINCT facility_key) AS sites,
+                    arg_max(scan_type, (scan_sequence, scanned_at, scan_id)) AS last_type,
+                    arg_max(scanned_at, (scan_sequence, scanned_at, scan_id)) AS last_at
+             FROM scans GROUP BY shipment_id)
+SELECT p.shipment_id, shipped_at, CAST(date_trunc('month', shipped_at) AS DATE) AS ship_month, tracking_number, status,
+       delivered_at, carrier_code, transport_mode, service_code, sla_hours, customer_code, segment,
+       o.facility_code AS origin_facility_code, o.region AS origin_region, d.facility_code AS dest_facility_code,
+       d.region AS dest_region, weight_grams, declared_value, shipping_cost,
+       (epoch_us(delivered_at) - epoch_us(shipped_at)) / 3600000000.0 AS transit_hours,
+       epoch_us(delivered_at) - epoch_us(shipped_at) > sla_hours * 3600000000 AS is_late,
+       coalesce(n, 0) AS scan_count, coalesce(sites, 0) AS facilities_visited, last_type AS last_scan_type,
+       last_at AS last_scanned_at
+FROM parcels p LEFT JOIN journeys j ON j.shipment_id = p.shipment_id
+LEFT JOIN dim_facility o ON o.facility_key = p.origin_facility_key
+LEFT JOIN dim_facility d ON d.facility_key = p.dest_facility_key
+LEFT JOIN dim_carrier USING (carrier_key) LEFT JOIN dim_service_level USING (service_key)
+LEFT JOIN dim_customer USING (customer_key)
+"""
+
+STREAM_OVERDUE_PARCELS_SQL = f"""
+WITH {PARCELS}, {SCANS},
+due AS (SELECT shipment_id, shipped_at, tracking_number, delivered_at, shipped_at + to_hours(sla_hours) AS due_at
+        FROM parcels JOIN dim_service_level USING (service_key)),
+times AS (SELECT shipment_id, shipped_at, delivered_at AS t FROM due
+          UNION ALL SELECT d.shipment_id, d.shipped_at, s.scanned_at FROM due d JOIN scans s USING (shipment_id)
+          WHERE scan_type = 'delivered'),
+arrived AS (SELECT shipment_id, shipped_at, min(t) AS arrived_at FROM times
+            WHERE t >= shipped_at AND t < TIMESTAMP '2026-01-01' GROUP BY ALL)
+SELECT shipment_id, shipped_at, tracking_number, due_at, arrived_at,
+       (epoch_us(coalesce(arrived_at, TIMESTAMP '2026-01-01')) - epoch_us(due_at)) // 3600000000 AS hours_overdue
+FROM due LEFT JOIN arrived USING (shipment_id, shipped_at)
+WHERE due_at < TIMESTAMP '2026-01-01' AND (arrived_at IS NULL OR arrived_at > due_at)
+"""

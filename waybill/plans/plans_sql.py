@@ -279,3 +279,24 @@ SELECT '{table}' AS table_name,
 LOAD_DIMENSIONS_SQL = (
     "SELECT table_name, rows_read, rows_written, distinct_rows - rows_written AS rows_rejected "
     "FROM (" + " UNION ALL ".join(_dimension_load(t, *v) for t, v in _DIM_CHECKS.items()) + ")")
+
+
+def _wrong(status: str, at: str) -> str:
+    return (f"({status} IS NULL OR {status} NOT IN ('delivered', 'in_transit', 'delayed', 'lost', 'returned') "
+            f"OR coalesce({at} < shipped_at, FALSE) OR ({status} = 'delivered' AND {at} IS NULL) "
+            f"OR ({status} = 'in_transit' AND {at} IS NOT NULL))")
+
+
+REPAIR_PARCELS_SQL = f"""
+WITH p AS (SELECT DISTINCT shipment_id, shipped_at, status, delivered_at, lower(trim(status)) AS tidy FROM fact_shipment),
+arrivals AS (SELECT p.shipment_id, p.shipped_at, min(s.scanned_at) AS arrived_at
+             FROM p JOIN ({LOAD_SCANS_SQL}) s ON s.shipment_id = p.shipment_id AND s.scanned_at >= p.shipped_at
+             WHERE s.scan_type = 'delivered' GROUP BY ALL),
+steps AS (SELECT p.*, CASE WHEN NOT {_wrong('tidy', 'delivered_at')} THEN 1 WHEN arrived_at IS NOT NULL THEN 2
+                           WHEN tidy = 'in_transit' THEN 3 ELSE 4 END AS step, arrived_at
+          FROM p LEFT JOIN arrivals USING (shipment_id, shipped_at) WHERE {_wrong('status', 'delivered_at')}),
+fixed AS (SELECT shipment_id, shipped_at, status AS old_status, CASE step WHEN 2 THEN 'delivered' ELSE tidy END AS new_status,
+                 delivered_at AS old_delivered_at,
+                 CASE step WHEN 2 THEN arrived_at WHEN 3 THEN NULL ELSE delivered_at END AS new_delivered_at FROM steps)
+SELECT *, NOT {_wrong('new_status', 'new_delivered_at')} AS repaired FROM fixed
+"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schema as S
 from waybill.functions.numbering import consecutive_ids
 from waybill.operators.reports import ROLLUP_COLUMNS, daily_facility_throughput
-from waybill.plans.upsert import APPLIED_COLUMNS, plan_upsert
-from waybill.sources.star import SHIPMENT_KEY, Star
+from waybill.plans.store import TableStore
+from waybill.plans.upsert import APPLIED_COLUMNS, plan_upsert, with_ship_month
+from waybill.plans.warehouse import replace_parcels
+from waybill.sources.star import SHIPMENT_KEY, Star, reliable_checkpoint
 from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
@@ -73,10 +75,18 @@ def stream_shipment_upsert(star: Star, feed_folder: str, out: str) -> DataFrame:
     first arrival, recorded once per tracking number. Each batch appends its
     decisions to a change log (a number that is no longer applicable gets an
     entry without action); the applied rows are the newest entry per number.
+
+    Each batch also merges what it changed into the stored parcel table, of which
+    it writes only the months concerned, and logs the rows that it can't apply
+    with their reasons (`merged_parcels` and `quarantined_rows` read the two).
     """
     spark = star.spark
     history, keys_path, log = f"{out}/landing", f"{out}/keys", f"{out}/applied_log"
     base = star.table("fact_shipment")
+    store = TableStore(spark, f"{out}/tables")
+    if not store.has("fact_shipment"):
+        store.publish_months("fact_shipment", with_ship_month(base.select(*PARCEL_COLUMNS)).repartitionByRange("ship_month", "shipment_id"),
+                             "ship_month")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.distinct()
@@ -99,24 +109,41 @@ def stream_shipment_upsert(star: Star, feed_folder: str, out: str) -> DataFrame:
         append_epoch(new_keys, keys_path, epoch, [])
         all_keys = known.unionByName(new_keys)
         plan = plan_upsert(star, landing, keys=all_keys)
-        applied = plan["applied"]
+        applied = reliable_checkpoint(plan["applied"])
+        append_epoch(plan["quarantine"], f"{out}/quarantine_log", epoch, [])
         dropped = (numbers.join(applied.select("tracking_number"), "tracking_number", "left_anti")
                    .select("tracking_number"))
         entries = applied.unionByName(dropped, allowMissingColumns=True)
+        before = _newest(history_upto(spark, log, epoch - 1)) if exists(spark, log) else applied.limit(0)
         append_epoch(entries, log, epoch, [])
+        # A parcel applied earlier that no longer is returns to what it was before any landing.
+        undone = reliable_checkpoint(dropped.join(before.where("action is not null").select("tracking_number"), "tracking_number", "left_semi"))
+        restored = base.join(undone, "tracking_number", "left_semi").select(*PARCEL_COLUMNS)
+        replace_parcels(store, applied.select(*PARCEL_COLUMNS).unionByName(restored), note=None,
+                        numbers=applied.select("tracking_number").unionByName(undone))
 
     run_available(table_stream(spark, feed_folder, "shipment_landing", S.SHIPMENT_LANDING),
                   handle, f"{out}/_checkpoint")
     if not exists(spark, log):
         return plan_upsert(star)["applied"].limit(0)
-    entries = spark.read.parquet(log)
-    newest = entries.groupBy("tracking_number").agg(F.max(EPOCH).alias(EPOCH))
-    return (entries.join(newest, ["tracking_number", EPOCH]).where(F.col("action").isNotNull())
-            .select(*APPLIED_COLUMNS))
+    return _newest(spark.read.parquet(log)).where(F.col("action").isNotNull()).select(*APPLIED_COLUMNS)
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    """The last decision on each tracking number."""
+    last = entries.groupBy("tracking_number").agg(F.max(EPOCH).alias(EPOCH))
+    return entries.join(last, ["tracking_number", EPOCH])
 
 
-def merged_parcels(base: DataFrame, applied: DataFrame) -> DataFrame:
-    """The parcel table after applied upsert rows: updated parcels replaced, new ones added."""
-    updated = applied.where(F.col("action") == "update").select("shipment_id")
-    kept = base.select(*PARCEL_COLUMNS).join(updated, "shipment_id", "left_anti")
-    return kept.unionByName(applied.select(*PARCEL_COLUMNS))
+def merged_parcels(spark: SparkSession, out: str) -> DataFrame:
+    """The parcel table as the upsert stream under `out` has left it."""
+    return TableStore(spark, f"{out}/tables").read("fact_shipment").select(*PARCEL_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Landed rows that the upsert stream under `out` can't apply, with the reason.
+
+    A batch judges all rows of its tracking numbers again, so the last batch of each number counts.
+    """
+    last = spark.read.parquet(f"{out}/applied_log").groupBy("tracking_number").agg(F.max(EPOCH).alias(EPOCH))
+    return spark.read.parquet(f"{out}/quarantine_log").join(last, ["tracking_number", EPOCH]).drop(EPOCH)
