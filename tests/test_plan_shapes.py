@@ -71,3 +71,13 @@ def test_reports_over_loaded_facts_skip_deduplication(spark):
         star.with_tables(fact_shipment=loaded.table("fact_shipment")))
     assert fast.exceptAll(forced).count() == 0 and forced.exceptAll(fast).count() == 0
     assert _plan(fast).count("Exchange") < _plan(forced).count("Exchange")
+
+
+@pytest.mark.parametrize("name", ["null_violations", "rule_violations", "foreign_key_violations"])
+def test_only_violations_are_shuffled(spark, name):
+    """Whole fact rows never move: what is shuffled is a key and its problems."""
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    shuffled = [part.split("Input [")[1].split("]")[0] for part in plan.split("\n\n")
+                if part.lstrip().startswith("(") and ") Exchange" in part.split("\n")[0]]
+    assert shuffled
+    assert not any("tracking_number" in columns or "scan_sequence" in columns for columns in shuffled)

@@ -29,11 +29,6 @@ def _row_ref(table: str) -> list:
             F.col(time).alias("row_time")]
 
 
-def _distinct(star: Star, table: str) -> DataFrame:
-    df = star.table(table)
-    return star.parcels_once(df) if table == "fact_shipment" else star.scans_once(df)
-
-
 # --------------------------------------------------------------------------- the eight checks
 
 def orphan_carriers(star: Star) -> DataFrame:
@@ -144,30 +139,29 @@ def rollup_staleness(star: Star, rollup: DataFrame, strict: bool = False,
 
 # --------------------------------------------------------------------------- constraint checks
 
-def null_violations(star: Star) -> DataFrame:
-    """One row per (fact row, required column) that is NULL."""
-    return reduce(DataFrame.unionByName,
-                  [_null_cells(_distinct(star, t), t) for t in S.FACT_ID_TIME])
+def _violations(star: Star, table: str, df: DataFrame, problems: list, name: str) -> DataFrame:
+    """One row per fact row and problem that isn't NULL.
+
+    Only rows with a problem are shuffled to drop repeats.
+    """
+    bad = (df.select(*S.PRIMARY_KEYS[table], F.filter(F.array(*problems), lambda x: x.isNotNull()).alias("problems"))
+           .where(F.size("problems") > 0))
+    once = star.parcels_once(bad) if table == "fact_shipment" else star.scans_once(bad)
+    return once.select(*_row_ref(table), F.explode("problems").alias(name))
 
 
-def _null_cells(df: DataFrame, table: str) -> DataFrame:
-    cols = S.required_columns(table)
-    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
-    return (df.select(*_row_ref(table), F.explode(F.filter(names, lambda x: x.isNotNull()))
-                      .alias("column_name")))
+def null_violations(star: Star) -> DataFrame:
+    """One row per (fact row, required column) that is NULL."""
+    return reduce(DataFrame.unionByName, [
+        _violations(star, t, star.table(t), [F.when(F.col(c).isNull(), F.lit(c)) for c in S.required_columns(t)], "column_name")
+        for t in S.FACT_ID_TIME])
 
 
 def rule_violations(star: Star) -> DataFrame:
     """One row per (fact row, failed rule); a rule fails only when it is false."""
-    return reduce(DataFrame.unionByName,
-                  [_failed_rules(_distinct(star, t), t) for t in S.FACT_ID_TIME])
-
-
-def _failed_rules(df: DataFrame, table: str) -> DataFrame:
-    failed = F.array(*[F.when(F.expr(f"NOT ({pred})"), F.lit(name))
-                       for name, pred in S.RULES[table]])
-    return df.select(*_row_ref(table), F.explode(F.filter(failed, lambda x: x.isNotNull()))
-                     .alias("rule"))
+    return reduce(DataFrame.unionByName, [
+        _violations(star, t, star.table(t), [F.when(F.expr(f"NOT ({rule})"), F.lit(name)) for name, rule in S.RULES[t]], "rule")
+        for t in S.FACT_ID_TIME])
 
 
 def key_violations(star: Star, stored: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -198,19 +192,18 @@ def foreign_key_violations(star: Star) -> DataFrame:
     that add a found flag per reference.
     """
     return reduce(DataFrame.unionByName,
-                  [_unresolved(star, _distinct(star, t), t) for t in S.REFERENCES])
+                  [_unresolved(star, t) for t in S.REFERENCES])
 
 
-def _unresolved(star: Star, df: DataFrame, table: str) -> DataFrame:
-    flags = []
+def _unresolved(star: Star, table: str) -> DataFrame:
+    df, flags = star.table(table), []
     for i, (column, dim, key) in enumerate(S.REFERENCES[table]):
         keys = star.dim(dim).select(F.col(key).alias(f"_k{i}"), F.lit(True).alias(f"_ok{i}"))
         df = df.join(keys, df[column] == F.col(f"_k{i}"), "left")
         flags.append(F.when(F.col(column).isNotNull() & F.col(f"_ok{i}").isNull(),
                             F.struct(F.lit(column).alias("column_name"),
                                      F.col(column).cast("int").alias("unresolved_key"))))
-    bad = F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("_bad")
-    return (df.select(*_row_ref(table), bad)
+    return (_violations(star, table, df, flags, "_bad")
             .select(*ROW_REF, "_bad.column_name", "_bad.unresolved_key"))
 
 
