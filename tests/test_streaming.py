@@ -19,7 +19,12 @@ from waybill.plans import plans_sql as P
 from waybill.plans import rollup
 from waybill.plans.store import TableStore
 from waybill.sources.star import Star
-from waybill.streaming import alerts, parcels, scans
+from waybill.streaming import alerts, feeds, parcels, scans
+
+
+@pytest.fixture(autouse=True)
+def _a_batch_for_each_file(monkeypatch):
+    monkeypatch.setattr(feeds, "FILES_A_BATCH", 1)
 
 
 def _feed(folder: str, table: str, parts: int) -> tuple[str, list[str]]:
@@ -166,3 +171,13 @@ def test_overdue_alerts_after_restart(spark, scan_feed):
     assert_same_rows(result, folder, R.STREAM_OVERDUE_PARCELS_SQL)
     assert set(first) - set(result.collect())
     assert alerts.stream_overdue_parcels(star, staged, out).count() == result.count()
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, scan_feed, monkeypatch):
+    monkeypatch.setattr(feeds, "FILES_A_BATCH", None)
+    folder, files, staged = scan_feed
+    _stage(files, staged, len(files), "fact_scan_event")
+    out = tempfile.mkdtemp(prefix="waybill-stream-")
+    result = scans.stream_facility_daily_scans(Star(spark, folder), staged, out)
+    assert_same_rows(result, folder, R.STREAM_FACILITY_DAILY_SCANS_SQL)
+    assert spark.read.parquet(os.path.join(out, "raw")).select("epoch").distinct().count() == 1
