@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from waybill import schema as S
 from waybill.functions.exprs import month_start
@@ -16,6 +14,7 @@ from waybill.sources.star import Star
 from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
+    batch_rows,
     exists,
     history_upto,
     run_available,
@@ -47,11 +46,12 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
     months_declared = S.DECLARED_MONTHS["fact_scan_event"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.distinct().withColumn("scan_month", month_start("scanned_at"))
         append_epoch(rows, raw, epoch, ["scan_month"])
+        rows = batch_rows(spark, raw, epoch)
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
-        if not touched:
-            return
         keys = rows.select(*SCAN_KEY).distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
                 .join(keys, SCAN_KEY, "left_semi").select(*SCAN_COLUMNS).distinct())
@@ -125,16 +125,17 @@ def stream_facility_daily_scans(star: Star, feed_folder: str, out: str) -> DataF
     cell = ["facility_key", "scan_date", "scan_type"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.where(F.col("facility_key").isNotNull()).distinct()
-                .withColumn("scan_month", month_start("scanned_at")))
+        sited = batch.where(F.col("facility_key").isNotNull())
+        if sited.isEmpty():
+            return
+        rows = sited.distinct().withColumn("scan_month", month_start("scanned_at"))
         append_epoch(rows, raw, epoch, ["scan_month"])
+        rows = batch_rows(spark, raw, epoch)
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
-        if not touched:
-            return
         cells = rows.select(*cell[:1], F.to_date("scanned_at").alias("scan_date"),
                             "scan_type").distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
-                .dropDuplicates(SCAN_KEY).withColumn("scan_date", F.to_date("scanned_at"))
+                .select(*SCAN_KEY, "shipment_id", "facility_key", "scan_type").dropDuplicates(SCAN_KEY).withColumn("scan_date", F.to_date("scanned_at"))
                 .join(cells, cell, "left_semi"))
         counts = seen.groupBy(*cell).agg(
             F.count(F.lit(1)).alias("scans"), F.count_distinct("shipment_id").alias("parcels"))
@@ -161,69 +162,28 @@ LATEST_OUTPUT = T.StructType([
     T.StructField("last_facility_key", T.IntegerType()),
     T.StructField("scan_count", T.LongType()),
 ])
-LATEST_STATE = T.StructType([
-    T.StructField("seq", T.IntegerType()),
-    T.StructField("at_us", T.LongType()),
-    T.StructField("scan_id", T.LongType()),
-    T.StructField("scan_type", T.StringType()),
-    T.StructField("facility_key", T.IntegerType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("seen", T.StringType()),
-])
-
 
 def stream_parcel_latest_status(star: Star, feed_folder: str, out: str) -> DataFrame:
     """Each parcel's latest tracking scan kept current as scans stream in.
 
-    A stateful operator keyed by shipment_id keeps the best scan; a late scan
+    A stateful aggregate keyed by shipment_id keeps the best scan, by sequence, time
+    and number, and the keys of the parcel's distinct scans, a handful; a late scan
     with a lower sequence never replaces a higher one. Each batch's updated
     parcels are appended to an epoch-partitioned change log; the current table
     is the newest entry per parcel.
     """
     spark = star.spark
-    log = f"{out}/latest_status_log"
-
-    # Defined here so it is shipped to Python workers by value with the query.
-    def _keep_latest(key, batches, state):
-        """Per-parcel state: the best scan by (sequence, time, id) and the distinct scans seen.
-
-        The seen-scan list is one parcel's journey, a handful of keys, so the state
-        per key stays small.
-        """
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame["at_us"] = frame["scanned_at"].astype("datetime64[us]").astype("int64")
-        frame["k"] = frame["scan_id"].astype(str) + "@" + frame["at_us"].astype(str)
-        frame = frame.drop_duplicates("k")
-        if state.exists:
-            seq, at_us, scan_id, scan_type, facility, count, seen = state.get
-            seen_keys = set(seen.split(",")) if seen else set()
-            best = (seq, at_us, scan_id, scan_type, facility)
-        else:
-            count, seen_keys, best = 0, set(), None
-        fresh = frame[~frame["k"].isin(seen_keys)]
-        if len(fresh):
-            top = fresh.sort_values(["scan_sequence", "at_us", "scan_id"]).iloc[-1]
-            cand = (int(top["scan_sequence"]), int(top["at_us"]), int(top["scan_id"]),
-                    top["scan_type"], None if pd.isna(top["facility_key"]) else int(top["facility_key"]))
-            if best is None or cand[:3] > best[:3]:
-                best = cand
-            count += len(fresh)
-            seen_keys.update(fresh["k"])
-        state.update((best[0], best[1], best[2], best[3], best[4], count, ",".join(sorted(seen_keys))))
-        yield pd.DataFrame({
-            "shipment_id": [key[0]], "last_scan_type": [best[3]],
-            "last_scanned_at": [pd.Timestamp(best[1], unit="us")],
-            "last_facility_key": pd.array([best[4]], dtype="Int32"), "scan_count": [count]})
-
-    stream = (table_stream(spark, feed_folder, "fact_scan_event", S.FACT_SCAN_EVENT)
-              .groupBy("shipment_id")
-              .applyInPandasWithState(_keep_latest, LATEST_OUTPUT, LATEST_STATE, "update",
-                                      GroupStateTimeout.NoTimeout))
+    log = f"{out}/status_log"
+    latest = F.max(F.struct("scan_sequence", "scanned_at", "scan_id", "scan_type", "facility_key"))
+    stream = (table_stream(spark, feed_folder, "fact_scan_event", S.FACT_SCAN_EVENT).groupBy("shipment_id")
+              .agg(latest.alias("last"), F.collect_set(F.struct(*SCAN_KEY)).alias("seen")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, log, epoch, [])
+        rows = batch.select("shipment_id", F.col("last.scan_type").alias("last_scan_type"), F.col("last.scanned_at").alias("last_scanned_at"),
+                            F.col("last.facility_key").alias("last_facility_key"), F.size("seen").cast("long").alias("scan_count"))
+        append_epoch(rows, log, epoch, [])
 
-    run_available(stream, handle, f"{out}/_checkpoint", output_mode="update")
+    run_available(stream, handle, f"{out}/_status_checkpoint", output_mode="update")
     if not exists(spark, log):
         return spark.createDataFrame([], LATEST_OUTPUT)
     entries = spark.read.parquet(log)
