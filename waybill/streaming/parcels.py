@@ -15,6 +15,7 @@ from waybill.sources.star import SHIPMENT_KEY, Star, reliable_checkpoint
 from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
+    batch_rows,
     exists,
     history_upto,
     run_available,
@@ -43,11 +44,12 @@ def stream_throughput_rollup(star: Star, feed_folder: str, out: str) -> DataFram
     raw, log = f"{out}/raw", f"{out}/daily_facility_throughput_log"
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.distinct().withColumn("month_key", _month_key(F.col("date_key")))
         append_epoch(rows, raw, epoch, ["month_key"])
+        rows = batch_rows(spark, raw, epoch)
         touched = [r[0] for r in rows.select("month_key").distinct().collect()]
-        if not touched:
-            return
         days = rows.select("origin_facility_key", "date_key").distinct()
         seen = (history_upto(spark, raw, epoch).where(values_filter("month_key", touched))
                 .join(days, ["origin_facility_key", "date_key"], "left_semi")
@@ -89,9 +91,8 @@ def stream_shipment_upsert(star: Star, feed_folder: str, out: str) -> DataFrame:
                              "ship_month")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.distinct()
-        append_epoch(rows, history, epoch, [])
-        numbers = rows.select("tracking_number").distinct()
+        append_epoch(batch.distinct(), history, epoch, [])
+        numbers = batch_rows(spark, history, epoch).select("tracking_number").distinct()
         landing = (history_upto(spark, history, epoch).drop(EPOCH)
                    .join(numbers, "tracking_number", "left_semi"))
         known = (history_upto(spark, keys_path, epoch - 1,
