@@ -35,6 +35,16 @@ def test_pair_replacement_round_trip():
     assert len(grammar.sequence) < len(ids) / 4
 
 
+def test_pairs_at_every_position_count():
+    # Invented ids: one pair of neighbours repeats, but never at a multiple of 8; all others are unique.
+    ids = np.arange(100, 100 + 80_000, dtype=np.uint32)
+    ids[3::80], ids[4::80] = 7, 9
+    grammar = token_files.compress(ids)
+    assert grammar.rules.tolist() == [[7, 9]]
+    assert len(grammar.sequence) == len(ids) - 1000
+    assert np.array_equal(token_files.expand(grammar), ids)
+
+
 def test_shards_and_sequences_hold_all_ids(spark):
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(ODD)], "doc_id long, text string")
     encoder = WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"), True)

@@ -24,7 +24,7 @@ from waybill.llm.encoding import WordwiseEncoder, tokenizer_file
 from waybill.llm.text import id_and_text, read_table, stored
 
 # Ids in a shard (a longer document makes a longer shard), rounds of replacement, rules a
-# round may add, and how often a pair must occur among the positions looked at.
+# round may add, and how often a pair must occur.
 SHARD_IDS, ROUNDS, RULES_A_ROUND, LEAST_COUNT = 1 << 21, 5, 1 << 12, 8
 FIRST_RULE = 1 << 20  # above every id of the tokenizers
 END = 0
@@ -60,8 +60,7 @@ def compress(ids: np.ndarray) -> Grammar:
         if len(symbols) < 2:
             break
         pairs = _pairs(symbols)
-        # An eighth of the positions of a large shard tells which pairs are frequent.
-        found, counts = np.unique(pairs[:: 8 if len(pairs) > 1 << 16 else 1], return_counts=True)
+        found, counts = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
         often = often[np.argsort(-counts[often], kind="stable")][:RULES_A_ROUND]
         # One pair for each slot of the lookup table; the others wait for the next round.
