@@ -20,6 +20,9 @@ PART, WHOLE = 4, 5
 SLOTS = 1 << 15
 # A set of words on more than this share of all lines counts as hot; fewer than its inverse can.
 HOT_SHARE = 1e-4
+# Lists name a set by this many bits of its hash and a pair by the upper 40 of its own, which halves
+# what Spark shuffles. No row can hold a line whose word positions need more than the other 26 bits.
+SET_BITS, PAIR_MASK = 38, -(1 << 24)
 
 
 def _words(line: Column) -> Column:
@@ -75,13 +78,20 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     # There are fewer than 1 / HOT_SHARE hot sets, so they fit a broadcast. One line stands for each.
     hot = sets.where(F.col("n") > max(1.0, total * HOT_SHARE)).select("set", "first")
     single = lines.where(F.col("size") >= PART).join(F.broadcast(hot), "set", "left").where("first is null or first = place")
-    listed = (single.select("set", _by_rarity(F.col("words"), _commonness(lines)).alias("tokens"))
-              .select("set", F.posexplode(_neighbours(F.col("tokens"))).alias("at", "pair")).repartition("pair"))
-    # Both sides of this join use the same columns, so Spark shuffles the rows once for the two.
-    several = (listed.groupBy("pair").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.min("at").alias("least"))
-               .where("low < high and least >= 0").select("pair"))
-    shared = listed.join(several.hint("merge"), "pair").select("pair", "set", "at")
-    lists = scratch.stored(shared.join(sets.drop("n"), "set"))
+    brief = lambda c: F.col(c).bitwiseAND((1 << SET_BITS) - 1)
+    listed = (single.select(brief("set").alias("brief"), _by_rarity(F.col("words"), _commonness(lines)).alias("tokens"))
+              .select("brief", F.posexplode(_neighbours(F.col("tokens"))).alias("at", "pair"))
+              .select(F.col("pair").bitwiseAND(PAIR_MASK).alias("pair"),
+                      F.coalesce(F.shiftleft(F.col("at").cast("long"), SET_BITS).bitwiseOR(F.col("brief")), F.lit(0)).alias("entry"))
+              .repartition("pair"))
+    # Both sides of this join use the same columns, never null and so without a filter of their own:
+    # Spark shuffles the rows once for the two.
+    several = (listed.groupBy("pair").agg(F.min(brief("entry")).alias("low"), F.max(brief("entry")).alias("high"))
+               .where("low < high").select("pair"))
+    # Lines with equal sets have equal entries, of which one is enough.
+    shared = (listed.join(several.hint("merge"), "pair").distinct()
+              .select("pair", brief("entry").alias("brief"), F.shiftrightunsigned("entry", SET_BITS).cast("int").alias("at")))
+    lists = scratch.stored(shared.join(sets.drop("n").withColumn("brief", brief("set")), "brief").drop("brief"))
 
     a = lists.alias("a")
     # At most the words before the shared ones in either line, and those from them on, are common.
