@@ -81,3 +81,14 @@ def test_only_violations_are_shuffled(spark, name):
                 if part.lstrip().startswith("(") and ") Exchange" in part.split("\n")[0]]
     assert shuffled
     assert not any("tracking_number" in columns or "scan_sequence" in columns for columns in shuffled)
+
+
+def _shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(" Exchange " in line for line in plan.split("\n"))
+
+
+def test_rows_laid_out_by_month_and_id_are_judged_where_they_lie(spark):
+    star = Star(spark, data_dir("sf0.001"))
+    laid = loads._with_month(star.table("fact_scan_event"), "fact_scan_event").repartitionByRange("scan_month", "scan_id")
+    assert _shuffles(loads.tag_rejections(star, laid, "fact_scan_event", ("2023-01-01", 39))) == 1
