@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import data_dir
 from waybill import jobs
-from waybill.plans import loads
+from waybill.plans import loads, upsert
 from waybill.plans.store import TableStore
 from waybill.sources.conform import read_time_range
 from waybill.sources.star import Star
@@ -92,3 +92,8 @@ def test_rows_laid_out_by_month_and_id_are_judged_where_they_lie(spark):
     star = Star(spark, data_dir("sf0.001"))
     laid = loads._with_month(star.table("fact_scan_event"), "fact_scan_event").repartitionByRange("scan_month", "scan_id")
     assert _shuffles(loads.tag_rejections(star, laid, "fact_scan_event", ("2023-01-01", 39))) == 1
+
+
+def test_an_upsert_searches_the_parcels_once(spark):
+    plan = upsert.plan_upsert(Star(spark, data_dir("sf0.001")))
+    assert "fact_shipment.parquet" not in _plan(plan["quarantine"])
