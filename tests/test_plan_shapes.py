@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_dir
 from waybill import jobs
+from waybill.operators import journeys
 from waybill.plans import loads, upsert
 from waybill.plans.store import TableStore
 from waybill.sources.conform import read_time_range
@@ -97,3 +98,15 @@ def test_rows_laid_out_by_month_and_id_are_judged_where_they_lie(spark):
 def test_an_upsert_searches_the_parcels_once(spark):
     plan = upsert.plan_upsert(Star(spark, data_dir("sf0.001")))
     assert "fact_shipment.parquet" not in _plan(plan["quarantine"])
+
+
+def test_backlog_reports_shuffle_scans_once(spark):
+    star = Star(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for many parcels
+    try:
+        for report in (journeys.exception_backlog, journeys.stalled_parcels):
+            plan = report(star)._jdf.queryExecution().executedPlan().toString()
+            assert not [line for line in plan.split("\n") if " Exchange " in line and "scan_id" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
