@@ -181,3 +181,12 @@ def test_a_backlog_of_many_files_is_one_batch(spark, scan_feed, monkeypatch):
     result = scans.stream_facility_daily_scans(Star(spark, folder), staged, out)
     assert_same_rows(result, folder, R.STREAM_FACILITY_DAILY_SCANS_SQL)
     assert spark.read.parquet(os.path.join(out, "raw")).select("epoch").distinct().count() == 1
+
+
+def test_a_first_batch_searches_no_earlier_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="waybill-stream-"), "raw")
+    for epoch in (0, 1):
+        feeds.append_epoch(spark.range(epoch, epoch + 2).selectExpr("id", "'a' as part"), path, epoch, ["part"])
+    assert feeds.earlier_rows(spark, path, 0, "part", ["a"]) is None
+    assert sorted(r["id"] for r in feeds.earlier_rows(spark, path, 1, "part", ["a"]).collect()) == [0, 1]
+    assert feeds.earlier_rows(spark, path, 1, "part", ["b"]) is None

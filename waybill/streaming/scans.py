@@ -15,6 +15,7 @@ from waybill.streaming.feeds import (
     EPOCH,
     append_epoch,
     batch_rows,
+    earlier_rows,
     exists,
     history_upto,
     run_available,
@@ -132,11 +133,13 @@ def stream_facility_daily_scans(star: Star, feed_folder: str, out: str) -> DataF
         append_epoch(rows, raw, epoch, ["scan_month"])
         rows = batch_rows(spark, raw, epoch)
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
-        cells = rows.select(*cell[:1], F.to_date("scanned_at").alias("scan_date"),
-                            "scan_type").distinct()
-        seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
-                .select(*SCAN_KEY, "shipment_id", "facility_key", "scan_type").dropDuplicates(SCAN_KEY).withColumn("scan_date", F.to_date("scanned_at"))
-                .join(cells, cell, "left_semi"))
+        dated = [*SCAN_COLUMNS, F.to_date("scanned_at").alias("scan_date")]
+        seen = rows.select(*dated)
+        earlier = earlier_rows(spark, raw, epoch, "scan_month", touched)
+        if earlier is not None:
+            # A batch holds no row twice, so only rows sent again in another one are repeats.
+            known = earlier.select(*dated).join(seen.select(*cell).distinct(), cell, "left_semi")
+            seen = seen.unionByName(known).distinct()
         counts = seen.groupBy(*cell).agg(
             F.count(F.lit(1)).alias("scans"), F.count_distinct("shipment_id").alias("parcels"))
         append_epoch(counts.join(codes, "facility_key", "left")
