@@ -183,6 +183,14 @@ def test_a_backlog_of_many_files_is_one_batch(spark, scan_feed, monkeypatch):
     assert spark.read.parquet(os.path.join(out, "raw")).select("epoch").distinct().count() == 1
 
 
+def test_a_scan_without_number_stays_in_quarantine(spark):
+    # Made-up scans, one of them without its number.
+    log = spark.sql("""select * from values (null, timestamp_ntz'2025-03-01 10:00:00', array('null:scan_id'), 0L),
+                       (1L, timestamp_ntz'2025-03-01 10:00:00', array('reference:facility_key'), 0L),
+                       (1L, timestamp_ntz'2025-03-01 10:00:00', cast(array() as array<string>), 1L)""").toDF("scan_id", "scanned_at", "reasons", "epoch")
+    assert [r["scan_id"] for r in scans.scan_quarantine(log).collect()] == [None]
+
+
 def test_a_first_batch_searches_no_earlier_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="waybill-stream-"), "raw")
     for epoch in (0, 1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +17,8 @@ from waybill.streaming.feeds import (
     batch_rows,
     earlier_rows,
     exists,
-    history_upto,
     run_available,
     table_stream,
-    values_filter,
 )
 
 SCAN_COLUMNS = S.column_names("fact_scan_event")
@@ -53,9 +51,12 @@ def stream_scan_ingest(star: Star, feed_folder: str, out: str) -> DataFrame:
         append_epoch(rows, raw, epoch, ["scan_month"])
         rows = batch_rows(spark, raw, epoch)
         touched = [r[0] for r in rows.select("scan_month").distinct().collect()]
-        keys = rows.select(*SCAN_KEY).distinct()
-        seen = (history_upto(spark, raw, epoch).where(values_filter("scan_month", touched))
-                .join(keys, SCAN_KEY, "left_semi").select(*SCAN_COLUMNS).distinct())
+        earlier = earlier_rows(spark, raw, epoch, "scan_month", touched)
+        seen = rows.select(*SCAN_COLUMNS)
+        if earlier is not None:
+            versions = earlier.join(rows.select(*SCAN_KEY).distinct(), SCAN_KEY, "left_semi")
+            seen = seen.unionByName(versions.select(*SCAN_COLUMNS))
+        seen = seen.repartition(*SCAN_KEY)  # repeats and versions of a key are then found without a further shuffle
         tagged = tag_rejections(star, seen, "fact_scan_event", months_declared)
         append_epoch(tagged.withColumn("scan_month", month_start("scanned_at")), log, epoch,
                      ["scan_month"])
@@ -102,8 +103,8 @@ def compact_scan_table(spark: SparkSession, log_path: str, store: TableStore,
 
 def newest_decisions(log: DataFrame) -> DataFrame:
     """The decisions of the newest epoch that decided each key (accepted or rejected)."""
-    newest = log.groupBy(*SCAN_KEY).agg(F.max(EPOCH).alias(EPOCH))
-    return log.join(newest, [*SCAN_KEY, EPOCH]).drop(EPOCH)
+    newest = F.max(EPOCH).over(Window.partitionBy(*SCAN_KEY))
+    return log.withColumn("_newest", newest).where(F.col(EPOCH) == F.col("_newest")).drop(EPOCH, "_newest")
 
 
 def scan_quarantine(log: DataFrame) -> DataFrame:
