@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import tempfile
 
 import pytest
@@ -135,6 +136,17 @@ def test_cluster_for_lookup_keeps_the_multiset(spark):
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
 
 
+def test_load_writes_accepted_rows_once(spark):
+    store = _store(spark)
+    loads.load_fact(Star(spark, data_dir("odd")), store, "fact_shipment")
+    loaded, rejected = store.read("fact_shipment"), store.read("fact_shipment_rejected")
+    assert "reasons" in rejected.columns and "reasons" not in loaded.columns
+    files = spark.read.schema("shipment_id long").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    folders = [str(p) for p in pathlib.Path(store.root).iterdir() if p.name != "_versions"]
+    # Rejected rows lie in the load's own folder and in their table.
+    assert rejected.count() > 0 and files.parquet(*folders).count() == loaded.count() + 2 * rejected.count()
+
+
 def test_load_rerun_replaces_rather_than_appends(spark):
     star = Star(spark, data_dir("sf0.001"))
     store = _store(spark)
