@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from waybill.llm import lines, near_duplicates, repeats
+from waybill.llm.text import stored
 
 SCHEMA = "doc_id long, text string"
 
@@ -41,6 +44,22 @@ def test_lines_against_all_pairs(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+", disk.getAllFiles().mkString(",")))
+    numbers = spark.range(1000).repartition("id")
+    before = shuffled()
+    numbers.write.format("noop").mode("overwrite").save()
+    kept = shuffled()
+    assert kept - before
+    stored(numbers, "numbers")
+    # Spark removes them in the background.
+    until = time.monotonic() + 10
+    while shuffled() - kept and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - kept
+
+
 def test_lines_of_no_documents_and_of_repeated_rows(spark):
     assert lines.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "one two three four five six"

@@ -9,10 +9,12 @@ Word positions and set sizes rule out most other pairs before the sets are compa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.text import Scratch, read_table, stored
+from waybill.llm.text import Scratch, read_table, sized, stored
 
 # Matching lines have |A & B| * 5 >= |A | B| * 4.
 PART, WHOLE = 4, 5
@@ -91,23 +93,23 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
     # Lines with equal sets have equal entries, of which one is enough.
     shared = (listed.join(several.hint("merge"), "pair").distinct()
               .select("pair", brief("entry").alias("brief"), F.shiftrightunsigned("entry", SET_BITS).cast("int").alias("at")))
-    lists = scratch.stored(shared.join(sets.drop("n").withColumn("brief", brief("set")), "brief").drop("brief"))
-
-    a = lists.alias("a")
-    # At most the words before the shared ones in either line, and those from them on, are common.
-    common = (F.least("a.at", "b.at")
-              + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")))
-    total_size = F.col("a.size") + F.col("b.size")
-    apart = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
-    may_match = ((F.col("a.pair") == F.col("b.pair")) & (F.col("a.first") > F.col("b.first"))
-                 & (F.col("a.size") * WHOLE >= F.col("b.size") * PART) & (F.col("b.size") * WHOLE >= F.col("a.size") * PART)
-                 & (common * (PART + WHOLE) >= total_size * PART)
-                 & (apart * (PART + WHOLE) <= total_size * (WHOLE - PART)))
-
-    def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The sets of `later` that match one of `earlier`."""
-        pairs = scratch.stored(later.alias("a").join(earlier.alias("b"), may_match)
-                       .select(F.col("a.set").alias("later"), F.col("b.set").alias("earlier")).distinct())
+    first = Scratch(lines.sparkSession)
+    lists = first.stored(shared.join(sets.drop("n").withColumn("brief", brief("set")), "brief").drop("brief"))
+
+    def may_match(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+        """Whether word positions, sizes and parities leave room for a match of two lines of a list, b the earlier."""
+        # At most the words before the shared ones in either line, and those from them on, are common.
+        common = F.least(a("at"), b("at")) + F.least(a("size") - a("at"), b("size") - b("at"))
+        total_size = a("size") + b("size")
+        apart = F.bit_count(a("parities").bitwiseXOR(b("parities")))
+        return ((a("first") > b("first"))
+                & (a("size") * WHOLE >= b("size") * PART) & (b("size") * WHOLE >= a("size") * PART)
+                & (common * (PART + WHOLE) >= total_size * PART)
+                & (apart * (PART + WHOLE) <= total_size * (WHOLE - PART)))
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        """The later sets of those pairs whose sets match."""
+        pairs = scratch.stored(pairs.distinct())
         named = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct()
         contents = scratch.stored(single.select("set", "words").join(named, "set", "left_semi").dropDuplicates(["set"]))
         both = F.size(F.array_intersect("x", "y"))
@@ -117,10 +119,17 @@ def _near_repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
 
     # Each list's lines are compared with its earliest first: that settles large groups of near
     # copies without their pairs. Lines still open are compared with all earlier ones.
-    heads = lists.groupBy("pair").agg(F.min("first").alias("first"))
-    found = matches(lists, lists.join(heads, ["pair", "first"]))
-    rest = lists.join(found, "set", "left_anti").join(heads, ["pair", "first"], "left_anti")
-    found = found.union(matches(rest, lists))
+    head = F.first(F.struct("set", "first", "at", "size", "parities")).over(Window.partitionBy("pair").orderBy("first"))
+    followers = scratch.stored(lists.repartition("pair").withColumn("head", head).where(F.col("first") > F.col("head.first"))
+                               .withColumn("earlier", F.when(may_match(F.col, lambda c: F.col(f"head.{c}")), F.col("head.set")))
+                               .drop("head"))
+    first.clear()
+    found = matches(followers.where("earlier is not null").select(F.col("set").alias("later"), "earlier"))
+    followers = followers.drop("earlier")
+    rest = followers.join(sized(found), "set", "left_anti")
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    found = found.union(matches(rest.alias("a").join(followers.alias("b"), (a("pair") == b("pair")) & may_match(a, b))
+                                .select(a("set").alias("later"), b("set").alias("earlier"))))
     scratch.clear()
     return found
 
