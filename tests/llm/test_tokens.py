@@ -25,6 +25,17 @@ def test_words_give_the_ids_of_the_whole_text(name, blank_joins):
         assert encoder.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name, blank_joins", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_are_encoded_together(name, blank_joins, monkeypatch):
+    contents, calls = tokenizer_file(name), []
+    encoder = WordwiseEncoder(contents, blank_joins)
+    text = "\n".join(" ".join(f"word{i}x{j}, a|b{j}" for j in range(20)) for i in range(20))
+    monkeypatch.setattr(encoder._words, "encode", lambda t, encode=encoder._words.encode: calls.append(t) or encode(t))
+    assert encoder.ids(text).tolist() == Tokenizer.from_str(contents).encode(text, add_special_tokens=False).ids
+    # Only the words that hold the separator may need calls of their own.
+    assert len(calls) < 25
+
+
 def test_pair_replacement_round_trip():
     r = np.random.default_rng(2)
     for ids in (np.zeros(0, int), np.zeros(1000, int), r.integers(0, 5, 5000), np.tile(r.integers(0, 50_000, 300), 40)):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.encoding import WordwiseEncoder, tokenizer_file
+from waybill.llm.encoding import tokenizer_file, wordwise_encoder
 from waybill.llm.text import id_and_text, read_table, stored
 
 SEQUENCE_TOKENS = 2048
@@ -37,7 +37,7 @@ def cut_and_measure(docs: DataFrame, contents: str, size: int = SEQUENCE_TOKENS)
     `part` and `nth` number the pieces of one length within each task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordwiseEncoder(contents, blank_joins=False), Counter()
+        encoder, seen = wordwise_encoder(contents, blank_joins=False), Counter()
         for batch in batches:
             rows = []
             for doc_id, text, part in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "part"))):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.encoding import WordwiseEncoder, tokenizer_file
+from waybill.llm.encoding import tokenizer_file, wordwise_encoder
 from waybill.llm.text import id_and_text, read_table, stored
 
 # Ids in a shard (a longer document makes a longer shard), rounds of replacement, rules a
@@ -124,7 +124,7 @@ def write_shards(docs: DataFrame, contents: str, name: str = "token-shards") ->
     order of their texts, a null doc_id first. No documents make no shards.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(contents, blank_joins=True)
+        encoder = wordwise_encoder(contents, blank_joins=True)
         doc_ids, parts, total, shard, part = [], [], 0, 0, None
 
         def row():
