@@ -124,6 +124,24 @@ def test_groups_against_all_pairs(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_shingles_are_stored_only_for_sets_that_may_link(spark, monkeypatch):
+    made, rows = near_duplicates.Scratch.stored, []
+
+    def noted(self, df):
+        out = made(self, df)
+        if "found" in df.columns:
+            rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates.Scratch, "stored", noted)
+    # Texts with a long passage in common share lists, but are too different to link.
+    passage = " ".join(f"common{i}" for i in range(70))
+    texts = [passage + "".join(f" own{n}x{i}" for i in range(30)) for n in range(20)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
+    assert all(r["component_id"] == r["doc_id"] for r in found.collect())
+    assert rows and not any(rows)
+
+
 def test_groups_with_repeated_and_missing_ids(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
     rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (None, c), (None, c + " more"), (None, c), (7, d), (7, d), (8, None), (8, None), (9, "")]

@@ -188,22 +188,22 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     fine = scratch.stored(signed.where("n > 0").groupBy("node").agg(F.min("n").alias("n"), F.min("fine").alias("fine")))
     first.clear()
 
-    # Shingles of the sets that share a list with another.
-    wanted = scratch.stored(nodes.select("row", "node").join(shared.select("node").distinct(), "node"))
-    contents = scratch.stored(texts.join(sized(wanted), "row").select("node", "text")
-                              .mapInArrow(_contents(words), "node long, found array<long>"))
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs of nodes (a, b) whose sets link."""
+        step = Scratch(docs.sparkSession)
         # Long texts share common passages with many others, and their sets are large, so most are told apart first.
-        pairs = scratch.stored(pairs.join(fine.toDF("a", "n", "x"), "a").join(fine.toDF("b", "m", "y"), "b")
-                               .where(_may_link_finely(percent)).select("a", "b"))
-        named = scratch.stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        own = contents.join(sized(named), "node", "left_semi").dropDuplicates(["node"])
+        pairs = step.stored(pairs.join(fine.toDF("a", "n", "x"), "a").join(fine.toDF("b", "m", "y"), "b")
+                            .where(_may_link_finely(percent)).select("a", "b"))
+        # Shingles take more room than their texts, so they are made anew for the few sets that need them.
+        named = step.stored(nodes.select("row", "node").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
+        own = step.stored(texts.join(sized(named), "row").select("node", "text").dropDuplicates(["node"])
+                          .mapInArrow(_contents(words), "node long, found array<long>"))
         one, other = own.toDF("a", "x"), own.toDF("b", "y")
         both = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(one, "a").join(other, "b")
-                .where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"))
+        found = scratch.stored(pairs.join(one, "a").join(other, "b")
+                               .where(both * (100 + percent) >= (F.size("x") + F.size("y")) * percent).select("a", "b"))
+        step.clear()
+        return found
 
     def mixed(groups: DataFrame | None) -> DataFrame:
         """Lists that hold more than one group, with their sets and the sets' groups."""
@@ -221,7 +221,7 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
         to_head = (lists.join(heads, "signature").where("root <> head_root").select(F.col("node").alias("other"), "head").distinct()
                    .join(a, F.col("other") == F.col("a.node")).join(b, F.col("head") == F.col("b.node"))
                    .where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-        found = scratch.stored(confirmed(to_head))
+        found = confirmed(to_head)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -232,7 +232,7 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
     a, b = apart.alias("a"), apart.alias("b")
     across = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") < F.col("b.root")) & _may_link(percent))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = scratch.stored(confirmed(across))
+    more = confirmed(across)
     if groups is None or not more.isEmpty():
         groups = connected_components(more if links is None else links.union(more))
     scratch.clear()
