@@ -69,6 +69,15 @@ def test_lines_of_no_documents_and_of_repeated_rows(spark):
         (0, text, 0), (1, "other", 1), (2, "a b c d e", 0), (2, "a b c d e", 0), (3, "", 1)]
 
 
+def test_a_text_of_many_lines_is_split_once(spark):
+    text = "\n".join(f"line{i} a{i}" for i in range(30_000))
+    docs = spark.createDataFrame([(1, text + "\nline1 a1")], SCHEMA)
+    start = time.monotonic()
+    assert [tuple(r) for r in lines.remove_repeated_lines(docs).collect()] == [(1, text, 1)]
+    # A split for each line takes minutes.
+    assert time.monotonic() - start < 30
+
+
 def _without_repeats(rows):
     seen, out = set(), {}
     for doc_id, text in rows:

@@ -156,13 +156,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = sets.join(near, "set", "left").where("near or n > 1").select("set", "first", "near")
     removed = (lines.join(repeated, "set").where("near or place > first")
                .groupBy("_id", "_text").agg(F.collect_set("line").alias("_removed")))
-    all_lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_removed")
-    cut = F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
+    cut = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     return (keyed.join(removed, ["_id", "_text"], "left")
+            # A column of its own, so that a text is split once and not for each of its lines.
+            .withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split("text", "\n")))
             .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cut))
             .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
-            .drop("_id", "_text", "_removed"))
+            .drop("_id", "_text", "_removed", "_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
